@@ -31,9 +31,14 @@ def _col(c: Column | str) -> Column:
 
 
 def first_dimension(dims: Column | str, index: int) -> Column:
-    """Value of the first entry with ``index`` in list order; NULL if none or the list is NULL."""
-    matches = F.filter(_col(dims), lambda d: d["index"] == F.lit(index))
-    return F.get(matches, 0)["value"]
+    """Value of the first entry with ``index`` in list order; NULL if none or the list is NULL.
+
+    Uses the list's ``index`` and ``value`` field arrays with
+    ``array_position``, which stays inside generated code (no lambda).
+    """
+    d = _col(dims)
+    position = F.array_position(d["index"], F.lit(index))
+    return F.get(d["value"], (position - 1).cast("int"))
 
 
 def dimension_values(dims: Column | str, indexes: Iterable[int]) -> Column:

@@ -10,13 +10,18 @@ the session's checkpoint folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitpath.operators import hits as hit_ops
 from hitpath.operators.journey import user_journey as _user_journey
 from hitpath.plans import conversion, locations, orders, quality, visitors, visits
-from hitpath.sources.tables import Tables
+from hitpath.sources import ingest
+from hitpath.sources.tables import SESSIONS_SCHEMA, Tables, table_path
+from hitpath.streaming import merge, streams
+from hitpath.streaming.changelog import Changelog
 
 
 def _t(spark: SparkSession, base_dir: str) -> Tables:
@@ -315,3 +320,106 @@ def hourly_hits_by_screen(spark: SparkSession, base_dir: str) -> DataFrame:
 def top_search_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.top_search_terms(_t(spark, base_dir).sessions, k=20)
 
+
+
+# --- jobs that write: ingestion, quarantine, merges and streams ---------------
+
+
+def work_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` under the session's checkpoint folder.
+
+    The checkpoint folder (``spark.checkpoint.dir``) is the shared location
+    every executor can reach; each run gets its own sub-folder, so runs never
+    overwrite one another.
+    """
+    root = spark.sparkContext.getCheckpointDir()
+    if root is None:
+        raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
+    return f"{root.rstrip('/')}/hitpath/{job}/{uuid.uuid4().hex}"
+
+
+def ingest_backend_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean backend orders table: declared schema, no NULL ids (quarantined), no copies."""
+    run_dir = ingest.ingest_backend_orders(spark, table_path(base_dir, "backend_orders"), work_dir(spark, "ingest"))
+    return ingest.read_ingested_orders(spark, run_dir)
+
+
+def validate_lookup_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classify every summary request; requests that are not ``ok`` are also written to a quarantine."""
+    t = _t(spark, base_dir)
+    out = work_dir(spark, "validate_lookup_requests")
+    visitors.classify_lookup_requests(t.lookup_requests, t.sessions).write.parquet(f"{out}/classified")
+    classified = spark.read.parquet(f"{out}/classified")
+    classified.where(F.col("status") != "ok").write.parquet(f"{out}/quarantine")
+    return classified
+
+
+def upsert_visitor_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge session files one by one, in arrival order, into the per-visitor summary table."""
+    t = _t(spark, base_dir)
+    out = work_dir(spark, "upsert_visitor_summaries")
+    query = merge.merge_stream(
+        streams.table_stream(spark, base_dir, "app_sessions", SESSIONS_SCHEMA, max_files_per_trigger=1),
+        f"{out}/table",
+        f"{out}/checkpoint",
+    )
+    query.awaitTermination()
+    return merge.summaries(spark, f"{out}/table", t.backend_orders)
+
+
+def _run_stream(df: DataFrame, out: str, schema, mode: str) -> Changelog:
+    log = Changelog(f"{out}/log", schema)
+    streams.start(df, log, f"{out}/checkpoint", mode).awaitTermination()
+    return log
+
+
+def stream_sessions_per_visitor(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = work_dir(spark, "stream_sessions_per_visitor")
+    df = streams.sessions_per_visitor_stream(streams.session_stream(spark, base_dir))
+    log = _run_stream(df, out, streams.SESSIONS_PER_VISITOR_SCHEMA, "update")
+    return log.read_latest(spark, ["fullvisitorid"])
+
+
+def stream_daily_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = work_dir(spark, "stream_daily_sessions")
+    df = streams.daily_sessions_stream(streams.session_stream(spark, base_dir))
+    log = _run_stream(df, out, streams.DAILY_SESSIONS_LOG_SCHEMA, "update")
+    return streams.read_daily_sessions(spark, log)
+
+
+def stream_order_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = work_dir(spark, "stream_order_status")
+    df = streams.order_status_stream(streams.backend_stream(spark, base_dir))
+    log = _run_stream(df, out, streams.ORDER_STATUS_SCHEMA, "update")
+    return log.read_latest(spark, ["frontendOrderId"])
+
+
+def stream_address_change_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = work_dir(spark, "stream_address_change_alerts")
+    df = streams.address_change_alert_stream(streams.session_stream(spark, base_dir))
+    log = _run_stream(df, out, streams.ALERT_SCHEMA, "append")
+    return log.read_all(spark).drop("_batch")
+
+
+def stream_location_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = work_dir(spark, "stream_location_changes")
+    df = streams.location_change_stream(streams.session_stream(spark, base_dir))
+    log = _run_stream(df, out, streams.LOCATION_CHANGE_LOG_SCHEMA, "update")
+    return streams.read_location_changes(spark, log)
+
+
+def stream_visitor_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = work_dir(spark, "stream_visitor_summary")
+    latest = _run_stream(
+        streams.latest_visit_stream(streams.session_stream(spark, base_dir)),
+        f"{out}/latest",
+        streams.LATEST_VISIT_SCHEMA,
+        "update",
+    )
+    status = _run_stream(
+        streams.backend_status_stream(streams.backend_stream(spark, base_dir)),
+        f"{out}/status",
+        streams.BACKEND_STATUS_SCHEMA,
+        "update",
+    )
+    return streams.read_visitor_summary(spark, latest, status)

@@ -215,3 +215,16 @@ SELECT transactionid, make_timestamptz(ms * 1000) AS app_time, backend_time,
        (epoch_us(backend_time) - ms * 1000) / 1000000.0 AS lag_seconds
 FROM app JOIN backend USING (transactionid)
 """
+
+STREAM_ORDER_STATUS = with_ctes(_ATTEMPTS) + """
+SELECT frontendOrderId, count(*) AS attempts, bool_and(declinereason_code IS NOT NULL) AS declined,
+       bool_or(geopointDropoff IS NOT NULL) AS delivered, max(createdAt) AS last_created
+FROM attempts
+WHERE frontendOrderId IS NOT NULL
+GROUP BY frontendOrderId
+"""
+
+INGESTED_BACKEND_ORDERS = with_ctes(_ATTEMPTS) + """
+SELECT backendOrderId, frontendOrderId, declinereason_code, geopointCustomer, geopointDropoff, createdAt
+FROM attempts
+"""

@@ -86,3 +86,9 @@ SELECT fullvisitorid, list_sort(list(c)) AS cities, CAST(count(*) AS BIGINT) AS
 FROM cities
 GROUP BY fullvisitorid
 """
+
+ADDRESS_CHANGE_ALERTS = with_ctes(SESSION_DETAILS) + """
+SELECT DISTINCT fullvisitorid, visitId, visitStartTime, transactionid
+FROM details
+WHERE address_changed
+"""

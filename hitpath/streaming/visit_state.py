@@ -1,0 +1,72 @@
+"""Per-visit state for the streaming location-change job.
+
+Self-contained (only pandas), because it is shipped by value to Python
+workers: it keeps the journey rows of one visit seen so far and re-derives
+the visit's consecutive-step pairs whenever more rows arrive.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+
+# Flag values of a consecutive-step pair.
+CHANGED = "Changed"
+UNCHANGED = "Unchanged"
+
+
+def pairs_of_visit(rows: pd.DataFrame) -> pd.DataFrame:
+    """Flagged consecutive-step pairs of one visit's journey rows (rank with ties, join on step + 1)."""
+    rows = rows.copy()
+    order = rows["time"].astype("float64").fillna(float("-inf"))
+    rows["step"] = order.rank(method="min").astype("int64")
+    nxt = rows[["step", "lon", "lat"]].rename(columns={"lon": "next_lon", "lat": "next_lat"})
+    nxt["step"] = nxt["step"] - 1
+    pairs = rows.merge(nxt, on="step", how="inner")
+    full = pairs[["lon", "lat", "next_lon", "next_lat"]].notna().all(axis=1)
+    differ = (pairs["lon"] != pairs["next_lon"]) | (pairs["lat"] != pairs["next_lat"])
+    pairs["change_flag"] = (full & differ).map({True: CHANGED, False: UNCHANGED})
+    return pairs
+
+
+def replay_visit(
+    key: tuple, batches: Iterator[pd.DataFrame], state
+) -> Iterator[pd.DataFrame]:
+    """Add newly arrived journey rows of one visit to its state and re-emit all of its pairs.
+
+    A visit with no pairs emits one marker row (NULL ``change_flag``) so that
+    pairs emitted earlier are replaced by nothing.
+    """
+    fresh = pd.concat(list(batches), ignore_index=True)
+    if state.exists:
+        old = state.get
+        prior = pd.DataFrame(
+            {"time": old[0], "screen": old[1], "lon": old[2], "lat": old[3], "txid": old[4]}
+        )
+        rows = pd.concat([prior, fresh[["time", "screen", "lon", "lat", "txid"]]], ignore_index=True)
+    else:
+        rows = fresh[["time", "screen", "lon", "lat", "txid"]].reset_index(drop=True)
+    state.update(
+        (
+            rows["time"].tolist(),
+            rows["screen"].tolist(),
+            [None if pd.isna(v) else float(v) for v in rows["lon"]],
+            [None if pd.isna(v) else float(v) for v in rows["lat"]],
+            rows["txid"].tolist(),
+        )
+    )
+    pairs = pairs_of_visit(rows)
+    fv, visit_id, start_time = key
+    if pairs.empty:
+        out = pd.DataFrame(
+            {"screen": [None], "change_flag": [None], "transactionid": [None]}
+        )
+    else:
+        out = pd.DataFrame(
+            {"screen": pairs["screen"], "change_flag": pairs["change_flag"], "transactionid": pairs["txid"]}
+        )
+    out.insert(0, "visitStartTime", start_time)
+    out.insert(0, "visitId", visit_id)
+    out.insert(0, "fullvisitorid", fv)
+    yield out[["fullvisitorid", "visitId", "visitStartTime", "screen", "change_flag", "transactionid"]]
