@@ -111,36 +111,41 @@ def changed_step_keys(journey: DataFrame, scope: str = "session") -> DataFrame:
     """Distinct visitors with at least one ``Changed`` consecutive-step pair.
 
     Linear alternative to materialising the pairs: per (scope key, step)
-    keep the smallest and largest complete point. Some pair of steps ``n``
-    and ``n + 1`` has two different complete points unless both steps hold
-    exactly one and the same point. Every group is pre-aggregated before the
+    keep the smallest and largest latitude and longitude of its complete
+    points. Some pair of steps ``n`` and ``n + 1`` has two different complete
+    points unless both steps hold exactly one and the same point, which is
+    when all four ranges collapse onto the same values. Every group is pre-aggregated before the
     shuffle, so hot visitors cost no more than other visitors, and the
     step join then matches one row per key on each side.
     """
     if scope not in SCOPES:
         raise ValueError(f"scope must be one of {SCOPES}")
     key = SESSION_KEY if scope == "session" else ["fullvisitorid"]
-    pt = F.struct(F.col("locationLat").alias("lat"), F.col("locationLon").alias("lon"))
+    lat, lon = F.col("locationLat"), F.col("locationLon")
 
-    def complete_points(rows: DataFrame) -> DataFrame:
-        full = rows.where(F.col("locationLat").isNotNull() & F.col("locationLon").isNotNull())
-        return full.groupBy(*key, "step").agg(F.min(pt).alias("lo"), F.max(pt).alias("hi"))
+    def complete_points(rows: DataFrame, prefix: str) -> DataFrame:
+        full = rows.where(lat.isNotNull() & lon.isNotNull())
+        return full.groupBy(*key, "step").agg(
+            F.min(lat).alias(f"{prefix}lat_lo"),
+            F.max(lat).alias(f"{prefix}lat_hi"),
+            F.min(lon).alias(f"{prefix}lon_lo"),
+            F.max(lon).alias(f"{prefix}lon_hi"),
+        )
 
     successors = journey
     if scope == "visitor":
         successors = successors.where(F.col("visitStartTime").isNotNull())
-    per_step = complete_points(journey)
-    nxt = complete_points(successors).select(
-        *key,
-        (F.col("step") - 1).alias("step"),
-        F.col("lo").alias("next_lo"),
-        F.col("hi").alias("next_hi"),
-    )
+    per_step = complete_points(journey, "")
+    nxt = complete_points(successors, "next_").withColumn("step", F.col("step") - 1)
     paired = per_step.join(nxt, [*key, "step"], "inner")
+    # The complete points of both steps are one and the same point.
     one_point = (
-        (F.col("lo") == F.col("hi"))
-        & (F.col("next_lo") == F.col("next_hi"))
-        & (F.col("lo") == F.col("next_lo"))
+        (F.col("lat_lo") == F.col("lat_hi"))
+        & (F.col("lon_lo") == F.col("lon_hi"))
+        & (F.col("next_lat_lo") == F.col("next_lat_hi"))
+        & (F.col("next_lon_lo") == F.col("next_lon_hi"))
+        & (F.col("lat_lo") == F.col("next_lat_lo"))
+        & (F.col("lon_lo") == F.col("next_lon_lo"))
     )
     return paired.where(~one_point).select("fullvisitorid").distinct()
 

@@ -44,14 +44,20 @@ def backend_order_status(backend_orders: DataFrame) -> DataFrame:
     )
 
 
-def attach_order_status(df: DataFrame, backend_orders: DataFrame, id_column: str = "transactionid") -> DataFrame:
+def attach_order_status(
+    df: DataFrame,
+    backend_orders: DataFrame,
+    id_column: str = "transactionid",
+    ids_may_be_null: bool = True,
+) -> DataFrame:
     """Add ``is_order_placed`` and ``is_order_delivered`` for the order id in ``id_column``.
 
     Placed: the id is a backend ``frontendOrderId`` (exact text). Delivered:
     placed and some matching attempt has a NULL decline code. A NULL or
     unknown id gives (false, false). Keeps the input's row count.
     """
-    joined = left_join_nonnull_keys(df, backend_order_status(backend_orders), id_column, "_order_id")
+    status = backend_order_status(backend_orders)
+    joined = left_join_nonnull_keys(df, status, id_column, "_order_id", left_key_may_be_null=ids_may_be_null)
     return joined.withColumn("is_order_placed", F.coalesce(F.col("_placed"), F.lit(False))).withColumn(
         "is_order_delivered", F.coalesce(F.col("_placed") & F.col("_not_declined"), F.lit(False))
     ).drop("_order_id", "_placed", "_not_declined")
@@ -161,13 +167,13 @@ def app_order_ids(sessions: DataFrame) -> DataFrame:
 
 def order_status(sessions: DataFrame, backend_orders: DataFrame) -> DataFrame:
     """Per distinct app order id: placed in the backend, and placed with a non-declined attempt."""
-    return attach_order_status(app_order_ids(sessions), backend_orders)
+    return attach_order_status(app_order_ids(sessions), backend_orders, ids_may_be_null=False)
 
 
 def visitor_order_outcomes(sessions: DataFrame, backend_orders: DataFrame) -> DataFrame:
     """Per visitor with order ids: how many, how many placed and how many delivered."""
     ids = session_order_ids(sessions, ["fullvisitorid"]).distinct()
-    status = attach_order_status(ids, backend_orders)
+    status = attach_order_status(ids, backend_orders, ids_may_be_null=False)
     return status.groupBy("fullvisitorid").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if("is_order_placed").alias("placed"),
@@ -277,10 +283,11 @@ def reconcile_orders(changed_orders: DataFrame, backend_orders: DataFrame) -> Da
     drop-off point. ``location_matched``: the app point equals the drop-off
     exactly; NULL when unmatched or a coordinate or the drop-off is missing.
     """
-    backend = backend_orders.select(
+    backend = backend_orders.where(F.col("frontendOrderId").isNotNull()).select(
         F.col("frontendOrderId").alias("_order_id"), "backendOrderId", "geopointDropoff"
     )
-    joined = left_join_nonnull_keys(changed_orders, backend, "transactionid", "_order_id")
+    # Order locations always carry an order id, so no NULL key reaches this join.
+    joined = changed_orders.join(backend, F.col("transactionid") == F.col("_order_id"), "left")
     return joined.select(
         *ORDER_LOCATION_COLUMNS,
         "backendOrderId",
