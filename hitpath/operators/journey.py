@@ -114,30 +114,48 @@ def changed_step_keys(journey: DataFrame, scope: str = "session") -> DataFrame:
     keep the smallest and largest latitude and longitude of its complete
     points. Some pair of steps ``n`` and ``n + 1`` has two different complete
     points unless both steps hold exactly one and the same point, which is
-    when all four ranges collapse onto the same values. Every group is pre-aggregated before the
-    shuffle, so hot visitors cost no more than other visitors, and the
-    step join then matches one row per key on each side.
+    when all four ranges collapse onto the same values. Every group is
+    pre-aggregated before any shuffle, so hot visitors cost no more than
+    other visitors. Step ``n + 1`` is then found with ``lead`` over the
+    per-step rows of the key (the next distinct step, kept only when it is
+    ``n + 1``), so the journey is computed once; in session scope the
+    grouping and the ``lead`` reuse the partitioning of the step numbering.
+    In visitor scope the successor side only counts visits with a start
+    time, so those ranges are aggregated separately. As in the pair join,
+    rows with a NULL key part never pair.
     """
     if scope not in SCOPES:
         raise ValueError(f"scope must be one of {SCOPES}")
     key = SESSION_KEY if scope == "session" else ["fullvisitorid"]
     lat, lon = F.col("locationLat"), F.col("locationLon")
-
-    def complete_points(rows: DataFrame, prefix: str) -> DataFrame:
-        full = rows.where(lat.isNotNull() & lon.isNotNull())
-        return full.groupBy(*key, "step").agg(
-            F.min(lat).alias(f"{prefix}lat_lo"),
-            F.max(lat).alias(f"{prefix}lat_hi"),
-            F.min(lon).alias(f"{prefix}lon_lo"),
-            F.max(lon).alias(f"{prefix}lon_hi"),
+    # Steps pair on equal keys, so a NULL key part never pairs.
+    full = journey.where(lat.isNotNull() & lon.isNotNull())
+    for part in key:
+        full = full.where(F.col(part).isNotNull())
+    ranges = {"lat_lo": F.min(lat), "lat_hi": F.max(lat), "lon_lo": F.min(lon), "lon_hi": F.max(lon)}
+    if scope == "session":
+        successor = {name: name for name in ranges}
+        per_step = full.groupBy(*key, "step").agg(*[agg.alias(name) for name, agg in ranges.items()])
+    else:
+        starts = F.col("visitStartTime").isNotNull()
+        succ_ranges = {
+            "succ_lat_lo": F.min(F.when(starts, lat)),
+            "succ_lat_hi": F.max(F.when(starts, lat)),
+            "succ_lon_lo": F.min(F.when(starts, lon)),
+            "succ_lon_hi": F.max(F.when(starts, lon)),
+        }
+        successor = {name: f"succ_{name}" for name in ranges}
+        per_step = full.groupBy(*key, "step").agg(
+            *[agg.alias(name) for name, agg in {**ranges, **succ_ranges}.items()]
         )
-
-    successors = journey
-    if scope == "visitor":
-        successors = successors.where(F.col("visitStartTime").isNotNull())
-    per_step = complete_points(journey, "")
-    nxt = complete_points(successors, "next_").withColumn("step", F.col("step") - 1)
-    paired = per_step.join(nxt, [*key, "step"], "inner")
+    following = Window.partitionBy(*key).orderBy("step")
+    paired = per_step.select(
+        "fullvisitorid",
+        "step",
+        *ranges,
+        F.lead("step").over(following).alias("next_step"),
+        *[F.lead(src).over(following).alias(f"next_{name}") for name, src in successor.items()],
+    ).where((F.col("next_step") == F.col("step") + 1) & F.col("next_lat_lo").isNotNull())
     # The complete points of both steps are one and the same point.
     one_point = (
         (F.col("lat_lo") == F.col("lat_hi"))

@@ -9,11 +9,13 @@ from __future__ import annotations
 import datetime as dt
 
 from hitpath.operators.hits import hit_dimensions
-from hitpath.operators.journey import step_pairs, user_journey
+from hitpath.operators.journey import changed_step_keys, flagged_pairs, step_pairs, user_journey
 from hitpath.operators.sessions import session_details
 from hitpath.plans import conversion, locations, orders, visitors, visits
 from hitpath.plans.quality import top_search_terms
-from hitpath.sources.tables import BACKEND_ORDERS_SCHEMA, SESSIONS_SCHEMA
+from hitpath.sources.tables import BACKEND_ORDERS_SCHEMA, SESSIONS_SCHEMA, Tables
+
+from conftest import data_dir
 
 P = ("-73.5581377", "45.5046338")
 Q = ("-73.55813599", "45.50463486")
@@ -248,3 +250,49 @@ def test_search_terms_ignore_case_and_blanks(spark):
     hits = [search_hit(0, "  Pizza  Margherita "), search_hit(1, "pizza margherita"), search_hit(2, "  ")]
     rows = [tuple(r) for r in top_search_terms(sessions_df(spark, [session(hits=hits)])).collect()]
     assert rows == [(1, "pizza margherita", 2, 1)]
+
+
+# --- changed visitors from step ranges against the materialised pairs ----------------
+
+R = ("-73.6", "45.6")
+
+
+def pairwise_changed(journey, scope):
+    pairs = flagged_pairs(step_pairs(journey, scope=scope))
+    return {r["fullvisitorid"] for r in pairs.where("changed").select("fullvisitorid").distinct().collect()}
+
+
+def assert_changed_keys_match_pairs(journey):
+    for scope in ("session", "visitor"):
+        fast = {r["fullvisitorid"] for r in changed_step_keys(journey, scope).collect()}
+        assert fast == pairwise_changed(journey, scope), scope
+
+
+def test_changed_keys_match_pairs_on_ties_gaps_and_missing_starts(spark):
+    s = sessions_df(
+        spark,
+        [
+            # Ties at 10: step 2 holds P and Q, step 3 is skipped, so step 2 pairs with nothing.
+            session("tie", 1, 10, [hit(0, "home", P), hit(10, "home", P), hit(10, "checkout", Q), hit(20, "home", Q)]),
+            # One point repeated in every step: unchanged in both scopes.
+            session("same", 1, 10, [hit(0, "home", P), hit(5, "checkout", P), hit(5, "checkout", P)]),
+            session("same", 2, 20, [hit(0, "home", P), hit(5, "checkout", P)]),
+            # The second visit has no start time: its rows never follow a step in visitor scope.
+            session("nostart", 1, 10, [hit(0, "home", P), hit(5, "checkout", P)]),
+            session("nostart", 2, None, [hit(0, "home", Q), hit(5, "checkout", R)]),
+            # Half points and a NULL dimension list between two equal points.
+            session("half", 1, 10, [hit(0, "home", P), hit(5, "checkout", (None, Q[1])), hit(9, "home", P)]),
+            session("gap", 1, 10, [hit(0, "home", P), hit(3, dims_null=True), hit(7, "checkout", Q)]),
+            # Steps differ only across visits: changed in visitor scope alone.
+            session("across", 1, 10, [hit(0, "home", P), hit(5, "checkout", P)]),
+            session("across", 2, 20, [hit(0, "home", Q), hit(5, "checkout", Q)]),
+        ],
+    )
+    journey = user_journey(s)
+    assert_changed_keys_match_pairs(journey)
+    assert {r["fullvisitorid"] for r in changed_step_keys(journey, "visitor").collect()} >= {"across", "tie"}
+    assert "across" not in {r["fullvisitorid"] for r in changed_step_keys(journey, "session").collect()}
+
+
+def test_changed_keys_match_pairs_on_odd_tables(spark):
+    assert_changed_keys_match_pairs(user_journey(Tables(spark, data_dir("odd")).sessions))
