@@ -83,6 +83,36 @@ def _successors(journey: DataFrame, scope: str) -> DataFrame:
     )
 
 
+def _session_step_pairs(journey: DataFrame, how: str) -> DataFrame:
+    """Session-scope pairs from one pass over the journey.
+
+    The rows of step ``n + 1`` are gathered with a range frame over ``step``
+    in the session's own window partition, which the step numbering has
+    already shuffled, and exploded into pairs. No second copy of the journey
+    and no join shuffle are needed, and the output is the equi-join's: a row
+    pairs with every row of the next step, and a NULL key part never pairs.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    following_step = Window.partitionBy(*SESSION_KEY).orderBy("step").rangeBetween(1, 1)
+    successor = F.struct(
+        F.col("time").alias("next_time"),
+        F.col("locationLon").alias("next_locationLon"),
+        F.col("locationLat").alias("next_locationLat"),
+    )
+    keyed = F.lit(True)
+    for part in SESSION_KEY:
+        keyed = keyed & F.col(part).isNotNull()
+    rows = journey if how == "left" else journey.where(keyed)
+    nexts = F.when(keyed, F.collect_list(successor).over(following_step))
+    explode = F.explode_outer if how == "left" else F.explode
+    others = [c for c in journey.columns if c not in (*SESSION_KEY, "step")]
+    gathered = rows.select(*SESSION_KEY, "step", *others, nexts.alias("_nexts"))
+    return gathered.select(*SESSION_KEY, "step", *others, explode("_nexts").alias("_next")).select(
+        *SESSION_KEY, "step", *others, "_next.*"
+    )
+
+
 def step_pairs(journey: DataFrame, scope: str = "session", how: str = "inner") -> DataFrame:
     """Pair each journey row with every row of the next step.
 
@@ -95,8 +125,7 @@ def step_pairs(journey: DataFrame, scope: str = "session", how: str = "inner") -
     if scope not in SCOPES:
         raise ValueError(f"scope must be one of {SCOPES}")
     if scope == "session":
-        key = [*SESSION_KEY, "step"]
-        return journey.join(_successors(journey, scope), key, how)
+        return _session_step_pairs(journey, how)
     key = ["fullvisitorid", "step"]
     return salted_equi_join(
         journey,

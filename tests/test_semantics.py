@@ -296,3 +296,30 @@ def test_changed_keys_match_pairs_on_ties_gaps_and_missing_starts(spark):
 
 def test_changed_keys_match_pairs_on_odd_tables(spark):
     assert_changed_keys_match_pairs(user_journey(Tables(spark, data_dir("odd")).sessions))
+
+
+def test_session_pairs_equal_the_step_join(spark):
+    s = sessions_df(
+        spark,
+        [
+            session("tie", 1, 10, [hit(0, "home", P), hit(10, "home", P), hit(10, "checkout", Q), hit(20, "home", R)]),
+            session("run", 1, 10, [hit(0, "home", P), hit(5, "checkout", Q), hit(7, "checkout", R), hit(7, "home", P)]),
+            session("nostart", 2, None, [hit(0, "home", Q), hit(5, "checkout", R)]),
+        ],
+    )
+    journey = user_journey(s)
+    key = ["fullvisitorid", "visitId", "visitStartTime", "step"]
+    nxt = journey.selectExpr(
+        "fullvisitorid",
+        "visitId",
+        "visitStartTime",
+        "step - 1 AS step",
+        "time AS next_time",
+        "locationLon AS next_locationLon",
+        "locationLat AS next_locationLat",
+    )
+    for how in ("inner", "left"):
+        expected = journey.join(nxt, key, how)
+        got = step_pairs(journey, how=how)
+        assert got.columns == expected.columns
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr), how
