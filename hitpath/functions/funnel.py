@@ -15,6 +15,7 @@ FUNNEL_STAGES: Mapping[str, str] = {
     "order_confirmation": "Order Confirmation",
 }
 
+HOME_SCREEN = "home"
 CONFIRMATION_SCREEN = "order_confirmation"
 CHECKOUT_SCREEN = "checkout"
 SEARCH_SCREEN = "search"

@@ -79,6 +79,10 @@ def time_between_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     return visits.time_between_visits(_t(spark, base_dir).sessions)
 
 
+def visitor_weekly_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return visits.visitor_weekly_retention(_t(spark, base_dir).sessions)
+
+
 # --- hits and journeys ------------------------------------------------------
 
 
@@ -177,6 +181,10 @@ def payment_provider_conversion(spark: SparkSession, base_dir: str) -> DataFrame
     return conversion.payment_provider_conversion(_t(spark, base_dir).sessions)
 
 
+def funnel_order_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    return conversion.funnel_order_reach(_t(spark, base_dir).sessions)
+
+
 # --- orders ---------------------------------------------------------------------
 
 

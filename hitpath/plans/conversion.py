@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hitpath.functions import dimensions as dim
-from hitpath.functions.funnel import CHECKOUT_SCREEN, CONFIRMATION_SCREEN
+from hitpath.functions.funnel import CHECKOUT_SCREEN, CONFIRMATION_SCREEN, HOME_SCREEN
 from hitpath.functions.timeparts import utc_day_of_epoch_seconds
 from hitpath.operators.hits import SESSION_KEY
 from hitpath.operators.joins import broadcast_if_small
@@ -155,3 +157,73 @@ def payment_provider_conversion(sessions: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("visits"), F.count_if("converted").alias("converted"))
         .withColumn("conversion_rate", F.col("converted") / F.col("visits"))
     )
+
+
+def _screen_times(screen: str) -> Column:
+    """Times of the row's hits whose screen is exactly ``screen`` (an array, in hit order)."""
+    hits = hit_view(["time", "customDimensions"])
+    on_screen = F.filter(
+        hits, lambda h: dim.first_dimension(h["customDimensions"], dim.SCREEN) == F.lit(screen)
+    )
+    return F.transform(on_screen, lambda h: h["time"])
+
+
+def funnel_order_reach(sessions: DataFrame) -> DataFrame:
+    """Per UTC start day and platform: visits, and those passing home, checkout and confirmation in order.
+
+    A visit is a platform and session key, pooled over all its rows.
+    ``reached_home``: it has a home hit. ``reached_checkout``: some checkout
+    hit is at or after its first home hit. ``reached_confirmation``: some
+    order confirmation hit is at or after such a checkout hit, that is, a
+    checkout hit lies between the first home hit and the last confirmation
+    hit. Equal times count as in order.
+
+    Each row is reduced in place to its first home time and last checkout
+    and confirmation times, and the rows of a visit combine map-side, so
+    hit arrays never cross the network. Only the checkout times of visits
+    that can still reach the confirmation are joined to their visit's
+    bounds, and the two day-and-platform tallies are small.
+    """
+    visit = ["operatingSystem", *SESSION_KEY]
+    per_row = sessions.select(
+        *visit,
+        F.array_min(_screen_times(HOME_SCREEN)).alias("home"),
+        F.array_max(_screen_times(CHECKOUT_SCREEN)).alias("checkout"),
+        F.array_max(_screen_times(CONFIRMATION_SCREEN)).alias("confirmation"),
+    )
+    visits = per_row.groupBy(*visit).agg(
+        F.min("home").alias("first_home"),
+        F.max("checkout").alias("last_checkout"),
+        F.max("confirmation").alias("last_confirmation"),
+    )
+    day = utc_day_of_epoch_seconds(F.col("visitStartTime")).alias("day")
+    tally = visits.groupBy(day, "operatingSystem").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count("first_home").alias("reached_home"),
+        F.count_if(F.col("last_checkout") >= F.col("first_home")).alias("reached_checkout"),
+    )
+
+    bounds = visits.where(
+        (F.col("last_checkout") >= F.col("first_home")) & (F.col("last_confirmation") >= F.col("first_home"))
+    ).select(*[F.col(c).alias(f"_{c}") for c in visit], "first_home", "last_confirmation")
+    checkouts = sessions.select(*visit, F.explode(_screen_times(CHECKOUT_SCREEN)).alias("checkout_time"))
+    same_visit = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in visit])
+    between = F.col("checkout_time").between(F.col("first_home"), F.col("last_confirmation"))
+    confirmed = checkouts.join(bounds, same_visit).where(between).select(*visit).distinct()
+    completed = confirmed.groupBy(day.alias("_day"), F.col("operatingSystem").alias("_os")).agg(
+        F.count(F.lit(1)).alias("reached_confirmation")
+    )
+
+    joined = tally.join(
+        completed,
+        F.col("day").eqNullSafe(F.col("_day")) & F.col("operatingSystem").eqNullSafe(F.col("_os")),
+        "left",
+    )
+    return joined.select(
+        "day",
+        "operatingSystem",
+        "visits",
+        "reached_home",
+        "reached_checkout",
+        F.coalesce("reached_confirmation", F.lit(0)).cast("bigint").alias("reached_confirmation"),
+    )

@@ -101,3 +101,51 @@ FROM providers p
 LEFT JOIN converted c USING (fullvisitorid, visitId, visitStartTime)
 GROUP BY p.provider
 """
+
+FUNNEL_ORDER_REACH = _SCREENS + """,
+visits AS (
+    SELECT DISTINCT operatingSystem, fullvisitorid, visitId, visitStartTime FROM app_sessions
+),
+first_home AS (
+    SELECT operatingSystem, fullvisitorid, visitId, visitStartTime, min(time) AS t
+    FROM screens WHERE screen = 'home'
+    GROUP BY ALL
+),
+first_checkout AS (
+    SELECT s.operatingSystem, s.fullvisitorid, s.visitId, s.visitStartTime, min(s.time) AS t
+    FROM screens s JOIN first_home f
+      ON s.operatingSystem IS NOT DISTINCT FROM f.operatingSystem
+     AND s.fullvisitorid IS NOT DISTINCT FROM f.fullvisitorid
+     AND s.visitId IS NOT DISTINCT FROM f.visitId
+     AND s.visitStartTime IS NOT DISTINCT FROM f.visitStartTime
+    WHERE s.screen = 'checkout' AND s.time >= f.t
+    GROUP BY ALL
+),
+first_confirmation AS (
+    SELECT s.operatingSystem, s.fullvisitorid, s.visitId, s.visitStartTime, min(s.time) AS t
+    FROM screens s JOIN first_checkout c
+      ON s.operatingSystem IS NOT DISTINCT FROM c.operatingSystem
+     AND s.fullvisitorid IS NOT DISTINCT FROM c.fullvisitorid
+     AND s.visitId IS NOT DISTINCT FROM c.visitId
+     AND s.visitStartTime IS NOT DISTINCT FROM c.visitStartTime
+    WHERE s.screen = 'order_confirmation' AND s.time >= c.t
+    GROUP BY ALL
+)
+SELECT CAST(DATE '1970-01-01' + CAST(floor(v.visitStartTime / 86400) AS INTEGER) AS DATE) AS day,
+       v.operatingSystem,
+       count(*) AS visits,
+       count(h.t) AS reached_home,
+       count(c.t) AS reached_checkout,
+       count(x.t) AS reached_confirmation
+FROM visits v
+LEFT JOIN first_home h
+  ON v.operatingSystem IS NOT DISTINCT FROM h.operatingSystem AND v.fullvisitorid IS NOT DISTINCT FROM h.fullvisitorid
+ AND v.visitId IS NOT DISTINCT FROM h.visitId AND v.visitStartTime IS NOT DISTINCT FROM h.visitStartTime
+LEFT JOIN first_checkout c
+  ON v.operatingSystem IS NOT DISTINCT FROM c.operatingSystem AND v.fullvisitorid IS NOT DISTINCT FROM c.fullvisitorid
+ AND v.visitId IS NOT DISTINCT FROM c.visitId AND v.visitStartTime IS NOT DISTINCT FROM c.visitStartTime
+LEFT JOIN first_confirmation x
+  ON v.operatingSystem IS NOT DISTINCT FROM x.operatingSystem AND v.fullvisitorid IS NOT DISTINCT FROM x.fullvisitorid
+ AND v.visitId IS NOT DISTINCT FROM x.visitId AND v.visitStartTime IS NOT DISTINCT FROM x.visitStartTime
+GROUP BY 1, 2
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitpath.functions import dimensions as dim
@@ -188,3 +188,38 @@ def time_between_visits(sessions: DataFrame, bucket_s: int = 3600) -> DataFrame:
         F.col("min_gap_s").cast("bigint").alias("min_gap_s"),
         F.col("max_gap_s").cast("bigint").alias("max_gap_s"),
     )
+
+
+def utc_week_start(day: Column) -> Column:
+    """Monday that starts the week of a date (computed on the date, so the time zone does not matter)."""
+    return F.date_sub(day, F.pmod(F.dayofweek(day) + F.lit(5), F.lit(7)))
+
+
+def visitor_weekly_retention(sessions: DataFrame) -> DataFrame:
+    """Weekly cohorts: visitors whose first visit starts in a week, and how many visit again k weeks later.
+
+    Weeks are UTC weeks starting on Monday, taken from ``visitStartTime``;
+    rows without a visitor id or start time are left out. Per visitor, the
+    set of weeks with a visit is built with a map-side combined
+    ``collect_set``: its size is bounded by the number of weeks the data
+    spans, not by the visitor's rows, so a visitor holding a large share of
+    all rows costs no more than others. ``weeks_since`` 0 is the cohort
+    itself, so its ``visitors`` equals ``cohort_visitors``.
+    """
+    week = utc_week_start(utc_day_of_epoch_seconds(F.col("visitStartTime")))
+    known = sessions.where(F.col("fullvisitorid").isNotNull() & F.col("visitStartTime").isNotNull())
+    weeks = known.groupBy("fullvisitorid").agg(F.collect_set(week).alias("weeks"))
+    active = weeks.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    counts = active.groupBy(
+        "cohort_week", (F.datediff("week", "cohort_week") / F.lit(7)).cast("int").alias("weeks_since")
+    ).agg(F.count(F.lit(1)).alias("visitors"))
+    # Tiny per-cohort frame (weeks squared rows at most): the cohort size is its week-0 count.
+    cohort = Window.partitionBy("cohort_week")
+    size = F.max(F.when(F.col("weeks_since") == 0, F.col("visitors"))).over(cohort)
+    return counts.select(
+        "cohort_week",
+        "weeks_since",
+        "visitors",
+        size.alias("cohort_visitors"),
+        (F.col("visitors") / size).alias("retention"),
+    )

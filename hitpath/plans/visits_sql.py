@@ -124,3 +124,23 @@ SELECT fullvisitorid, visitId, visitNumber, visitStartTime, operatingSystem,
        h.transactionId AS transactionId
 FROM hits
 """
+
+VISITOR_WEEKLY_RETENTION = """
+WITH weeks AS (
+    SELECT DISTINCT fullvisitorid,
+           CAST(date_trunc('week', CAST(DATE '1970-01-01' + CAST(floor(visitStartTime / 86400) AS INTEGER) AS DATE))
+                AS DATE) AS week
+    FROM app_sessions
+    WHERE fullvisitorid IS NOT NULL AND visitStartTime IS NOT NULL
+), cohorts AS (
+    SELECT fullvisitorid, min(week) AS cohort_week FROM weeks GROUP BY fullvisitorid
+), counts AS (
+    SELECT c.cohort_week, CAST((w.week - c.cohort_week) / 7 AS INTEGER) AS weeks_since, count(*) AS visitors
+    FROM weeks w JOIN cohorts c USING (fullvisitorid)
+    GROUP BY 1, 2
+), sizes AS (
+    SELECT cohort_week, count(*) AS cohort_visitors FROM cohorts GROUP BY 1
+)
+SELECT k.cohort_week, k.weeks_since, k.visitors, s.cohort_visitors, k.visitors / s.cohort_visitors AS retention
+FROM counts k JOIN sizes s USING (cohort_week)
+"""

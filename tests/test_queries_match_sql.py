@@ -20,6 +20,7 @@ CASES = {
     "split_visits": (jobs.split_visits, visits_sql.SPLIT_VISITS),
     "duplicate_session_rows": (jobs.duplicate_session_rows, visits_sql.DUPLICATE_SESSION_ROWS),
     "time_between_visits": (jobs.time_between_visits, visits_sql.TIME_BETWEEN_VISITS),
+    "visitor_weekly_retention": (jobs.visitor_weekly_retention, visits_sql.VISITOR_WEEKLY_RETENTION),
     "flatten_hits": (jobs.flatten_hits, visits_sql.FLATTEN_HITS),
     "first_confirmation_hit": (jobs.first_confirmation_hit, conversion_sql.FIRST_CONFIRMATION_HIT),
     "avg_minutes_to_confirmation": (jobs.avg_minutes_to_confirmation, conversion_sql.AVG_MINUTES_TO_CONFIRMATION),
@@ -29,6 +30,7 @@ CASES = {
     ),
     "conversion_rate_by_os": (jobs.conversion_rate_by_os, conversion_sql.CONVERSION_RATE_BY_OS),
     "funnel_stage_reach": (jobs.funnel_stage_reach, conversion_sql.FUNNEL_STAGE_REACH),
+    "funnel_order_reach": (jobs.funnel_order_reach, conversion_sql.FUNNEL_ORDER_REACH),
     "checkout_abandonment_by_day": (jobs.checkout_abandonment_by_day, conversion_sql.CHECKOUT_ABANDONMENT_BY_DAY),
     "payment_provider_conversion": (jobs.payment_provider_conversion, conversion_sql.PAYMENT_PROVIDER_CONVERSION),
     "hit_dimensions": (jobs.hit_dimensions, locations_sql.HIT_DIMENSIONS_SQL),

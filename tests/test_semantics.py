@@ -323,3 +323,57 @@ def test_session_pairs_equal_the_step_join(spark):
         got = step_pairs(journey, how=how)
         assert got.columns == expected.columns
         assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr), how
+
+
+# --- ordered funnel and weekly cohorts ---------------------------------------------
+
+
+def test_funnel_order_reach_needs_time_order(spark):
+    day1 = 1_772_323_200  # 2026-03-01 00:00 UTC
+    s = sessions_df(
+        spark,
+        [
+            # In order, with the checkout at the same millisecond as the home hit.
+            session("a", 1, day1, [hit(0, "home"), hit(0, "checkout"), hit(9, "order_confirmation")]),
+            # Confirmation before the checkout: home and checkout only.
+            session("b", 1, day1, [hit(0, "home"), hit(5, "order_confirmation"), hit(7, "checkout")]),
+            # Checkout only before home: home only.
+            session("c", 1, day1, [hit(0, "checkout"), hit(5, "home"), hit(9, "order_confirmation")]),
+            # One visit split over two rows: home in the first, the rest in the second.
+            session("d", 1, day1, [hit(0, "home")], number=1),
+            session("d", 1, day1, [hit(4, "checkout"), hit(6, "order_confirmation")], number=2),
+            # A visit without hits still counts as a visit.
+            session("e", 1, day1, None),
+        ],
+    )
+    rows = conversion.funnel_order_reach(s).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r["visits"], r["reached_home"], r["reached_checkout"], r["reached_confirmation"]) == (5, 4, 3, 2)
+
+
+def test_weekly_retention_counts_later_weeks_per_cohort(spark):
+    sunday = 1_772_323_200  # 2026-03-01 is a Sunday
+    monday = sunday + 86_400
+    s = sessions_df(
+        spark,
+        [
+            session("x", 1, sunday),
+            session("x", 2, monday),  # next week already
+            session("x", 3, monday + 14 * 86_400),
+            session("y", 1, monday + 3600),
+            session("y", 2, monday + 7200),  # same week twice
+            session(None, 9, monday),  # no visitor id: left out
+            session("z", 1, None),  # no start time: left out
+        ],
+    )
+    got = sorted(
+        (str(r["cohort_week"]), r["weeks_since"], r["visitors"], r["cohort_visitors"])
+        for r in visits.visitor_weekly_retention(s).collect()
+    )
+    assert got == [
+        ("2026-02-23", 0, 1, 1),
+        ("2026-02-23", 1, 1, 1),
+        ("2026-02-23", 3, 1, 1),
+        ("2026-03-02", 0, 1, 1),
+    ]
