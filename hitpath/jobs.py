@@ -137,6 +137,10 @@ def stage_change_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return locations.stage_change_rates(_t(spark, base_dir).sessions)
 
 
+def location_change_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    return locations.location_change_by_city(_t(spark, base_dir).sessions)
+
+
 def location_move_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     return locations.location_move_distance(_t(spark, base_dir).sessions)
 

@@ -136,8 +136,8 @@ def step_pairs(journey: DataFrame, scope: str = "session", how: str = "inner") -
     )
 
 
-def changed_step_keys(journey: DataFrame, scope: str = "session") -> DataFrame:
-    """Distinct visitors with at least one ``Changed`` consecutive-step pair.
+def _changed_steps(journey: DataFrame, scope: str) -> DataFrame:
+    """Per-step rows (scope key and ``step``) whose pair with step ``n + 1`` holds a ``Changed`` pair.
 
     Linear alternative to materialising the pairs: per (scope key, step)
     keep the smallest and largest latitude and longitude of its complete
@@ -179,7 +179,7 @@ def changed_step_keys(journey: DataFrame, scope: str = "session") -> DataFrame:
         )
     following = Window.partitionBy(*key).orderBy("step")
     paired = per_step.select(
-        "fullvisitorid",
+        *key,
         "step",
         *ranges,
         F.lead("step").over(following).alias("next_step"),
@@ -194,7 +194,17 @@ def changed_step_keys(journey: DataFrame, scope: str = "session") -> DataFrame:
         & (F.col("lat_lo") == F.col("next_lat_lo"))
         & (F.col("lon_lo") == F.col("next_lon_lo"))
     )
-    return paired.where(~one_point).select("fullvisitorid").distinct()
+    return paired.where(~one_point).select(*key, "step")
+
+
+def changed_step_keys(journey: DataFrame, scope: str = "session") -> DataFrame:
+    """Distinct visitors with at least one ``Changed`` consecutive-step pair (see ``_changed_steps``)."""
+    return _changed_steps(journey, scope).select("fullvisitorid").distinct()
+
+
+def changed_sessions(journey: DataFrame) -> DataFrame:
+    """Distinct session keys with at least one ``Changed`` consecutive-step pair within the session."""
+    return _changed_steps(journey, "session").select(*SESSION_KEY).distinct()
 
 
 def flagged_pairs(pairs: DataFrame) -> DataFrame:

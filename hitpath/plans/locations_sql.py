@@ -60,3 +60,37 @@ FROM pairs
 WHERE locationLon IS NOT NULL AND locationLat IS NOT NULL
   AND next_locationLon IS NOT NULL AND next_locationLat IS NOT NULL
 """
+
+# Per city: visits (session keys without NULL parts), those with a Changed pair, and the share.
+LOCATION_CHANGE_BY_CITY = with_ctes(SESSION_PAIRS) + """,
+visit_city AS (
+    SELECT fullvisitorid, visitId, visitStartTime,
+           min(CASE WHEN c <> '' THEN c END) AS city
+    FROM (
+        SELECT fullvisitorid, visitId, visitStartTime,
+               list_filter(h.customDimensions, lambda d: d.index = 16)[1].value AS c
+        FROM hits
+    ) t
+    GROUP BY fullvisitorid, visitId, visitStartTime
+),
+keys AS (
+    SELECT DISTINCT fullvisitorid, visitId, visitStartTime
+    FROM app_sessions
+    WHERE fullvisitorid IS NOT NULL AND visitId IS NOT NULL AND visitStartTime IS NOT NULL
+),
+changed AS (
+    SELECT DISTINCT fullvisitorid, visitId, visitStartTime FROM pairs WHERE change_flag = 'Changed'
+),
+visits AS (
+    SELECT k.fullvisitorid, k.visitId, k.visitStartTime, vc.city, ch.fullvisitorid IS NOT NULL AS changed
+    FROM keys k
+    LEFT JOIN visit_city vc
+      ON k.fullvisitorid = vc.fullvisitorid AND k.visitId = vc.visitId AND k.visitStartTime = vc.visitStartTime
+    LEFT JOIN changed ch
+      ON k.fullvisitorid = ch.fullvisitorid AND k.visitId = ch.visitId AND k.visitStartTime = ch.visitStartTime
+)
+SELECT city, count(*) AS visits, count(*) FILTER (WHERE changed) AS changed_visits,
+       count(*) FILTER (WHERE changed) / count(*) AS changed_share
+FROM visits
+GROUP BY city
+"""

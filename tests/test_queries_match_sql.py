@@ -44,6 +44,7 @@ CASES = {
         locations_sql.LOCATION_CHANGES_VISITOR_SCOPE,
     ),
     "stage_change_rates": (jobs.stage_change_rates, locations_sql.STAGE_CHANGE_RATES),
+    "location_change_by_city": (jobs.location_change_by_city, locations_sql.LOCATION_CHANGE_BY_CITY),
     "location_move_distance": (jobs.location_move_distance, locations_sql.LOCATION_MOVE_DISTANCE),
     "order_locations": (jobs.order_locations, orders_sql.ORDER_LOCATIONS),
     "changed_visitor_orders": (jobs.changed_visitor_orders, orders_sql.CHANGED_VISITOR_ORDERS),

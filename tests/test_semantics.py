@@ -377,3 +377,42 @@ def test_weekly_retention_counts_later_weeks_per_cohort(spark):
         ("2026-02-23", 3, 1, 1),
         ("2026-03-02", 0, 1, 1),
     ]
+
+
+# --- location changes per city ---------------------------------------------------
+
+
+def _in_city(h, city):
+    """The same hit with its city dimension (index 16) set to ``city``, ahead of the default one."""
+    return (*h[:-1], [(16, city), *h[-1]])
+
+
+def test_location_change_by_city_counts_each_visit_once(spark):
+    moved = [hit(1, "home", P), hit(2, "checkout", Q)]
+    stayed = [hit(1, "home", P), hit(2, "checkout", P)]
+    s = sessions_df(
+        spark,
+        [
+            session("a", 1, 1000, moved),
+            # Two copies of a moved row: one visit, and the tied times give steps 1, 1, 3, 3,
+            # so no step follows step 1 and the visit is not changed.
+            session("f", 1, 1000, moved),
+            session("f", 1, 1000, moved),
+            session("b", 1, 1000, stayed),
+            # The smallest non-empty city of the visit wins; an empty city is ignored.
+            session("c", 1, 1000, [_in_city(hit(1, "home", P), "Zagreb"), _in_city(hit(2, "home", Q), "")]),
+            session("d", 1, 1000, [_in_city(hit(1, "home", P), "Lyon"), _in_city(hit(2, "home", P), "Zagreb")]),
+            session("e", 1, 1000, [hit(1, "home", dims_null=True)]),  # no dimensions: no city
+            session(None, 1, 1000, moved),  # NULL key part: not a visit
+        ],
+    )
+    got = {
+        r["city"]: (r["visits"], r["changed_visits"], r["changed_share"])
+        for r in locations.location_change_by_city(s).collect()
+    }
+    assert got == {
+        "Montreal": (3, 1, 1 / 3),
+        "Zagreb": (1, 1, 1.0),
+        "Lyon": (1, 0, 0.0),
+        None: (1, 0, 0.0),
+    }
