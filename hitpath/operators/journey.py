@@ -143,39 +143,58 @@ def _changed_steps(journey: DataFrame, scope: str) -> DataFrame:
     keep the smallest and largest latitude and longitude of its complete
     points. Some pair of steps ``n`` and ``n + 1`` has two different complete
     points unless both steps hold exactly one and the same point, which is
-    when all four ranges collapse onto the same values. Every group is
-    pre-aggregated before any shuffle, so hot visitors cost no more than
-    other visitors. Step ``n + 1`` is then found with ``lead`` over the
-    per-step rows of the key (the next distinct step, kept only when it is
-    ``n + 1``), so the journey is computed once; in session scope the
-    grouping and the ``lead`` reuse the partitioning of the step numbering.
-    In visitor scope the successor side only counts visits with a start
-    time, so those ranges are aggregated separately. As in the pair join,
-    rows with a NULL key part never pair.
+    when all four ranges collapse onto the same values.
+
+    Only the journey's session key, ``time`` and coordinates are used; the
+    step is numbered here, so its row-level window is never run. Journey
+    rows are first combined map-side into one row per (session key, time)
+    holding the row count and the point ranges, so copies of a visit and
+    rows sharing a time collapse before any shuffle. Each such row is one
+    step: its number is one plus the rows at earlier times (what ``rank``
+    over time gives), a running sum whose window only sees the visit's
+    distinct times. A hot visit or a visit loaded many times therefore
+    costs no more than its distinct hit times. Step ``n + 1`` is then found
+    with ``lead`` over the per-step rows of the key (the next step with a
+    complete point, kept only when it is ``n + 1``). In visitor scope the
+    per-session steps are combined per (visitor, step), and the successor
+    side only counts visits with a start time. As in the pair join, rows
+    with a NULL key part never pair.
     """
     if scope not in SCOPES:
         raise ValueError(f"scope must be one of {SCOPES}")
     key = SESSION_KEY if scope == "session" else ["fullvisitorid"]
     lat, lon = F.col("locationLat"), F.col("locationLon")
+    complete = lat.isNotNull() & lon.isNotNull()
+    per_time = journey.groupBy(*SESSION_KEY, "time").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min(F.when(complete, lat)).alias("lat_lo"),
+        F.max(F.when(complete, lat)).alias("lat_hi"),
+        F.min(F.when(complete, lon)).alias("lon_lo"),
+        F.max(F.when(complete, lon)).alias("lon_hi"),
+    )
+    ranges = ["lat_lo", "lat_hi", "lon_lo", "lon_hi"]
+    earlier = Window.partitionBy(*SESSION_KEY).orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
+    step = (F.coalesce(F.sum("rows").over(earlier), F.lit(0)) + F.lit(1)).cast("bigint")
+    stepped = per_time.select(*SESSION_KEY, step.alias("step"), *ranges)
     # Steps pair on equal keys, so a NULL key part never pairs.
-    full = journey.where(lat.isNotNull() & lon.isNotNull())
+    stepped = stepped.where(F.col("lat_lo").isNotNull())
     for part in key:
-        full = full.where(F.col(part).isNotNull())
-    ranges = {"lat_lo": F.min(lat), "lat_hi": F.max(lat), "lon_lo": F.min(lon), "lon_hi": F.max(lon)}
+        stepped = stepped.where(F.col(part).isNotNull())
     if scope == "session":
         successor = {name: name for name in ranges}
-        per_step = full.groupBy(*key, "step").agg(*[agg.alias(name) for name, agg in ranges.items()])
+        per_step = stepped
     else:
         starts = F.col("visitStartTime").isNotNull()
-        succ_ranges = {
-            "succ_lat_lo": F.min(F.when(starts, lat)),
-            "succ_lat_hi": F.max(F.when(starts, lat)),
-            "succ_lon_lo": F.min(F.when(starts, lon)),
-            "succ_lon_hi": F.max(F.when(starts, lon)),
-        }
         successor = {name: f"succ_{name}" for name in ranges}
-        per_step = full.groupBy(*key, "step").agg(
-            *[agg.alias(name) for name, agg in {**ranges, **succ_ranges}.items()]
+        per_step = stepped.groupBy(*key, "step").agg(
+            F.min("lat_lo").alias("lat_lo"),
+            F.max("lat_hi").alias("lat_hi"),
+            F.min("lon_lo").alias("lon_lo"),
+            F.max("lon_hi").alias("lon_hi"),
+            F.min(F.when(starts, F.col("lat_lo"))).alias("succ_lat_lo"),
+            F.max(F.when(starts, F.col("lat_hi"))).alias("succ_lat_hi"),
+            F.min(F.when(starts, F.col("lon_lo"))).alias("succ_lon_lo"),
+            F.max(F.when(starts, F.col("lon_hi"))).alias("succ_lon_hi"),
         )
     following = Window.partitionBy(*key).orderBy("step")
     paired = per_step.select(

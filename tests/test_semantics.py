@@ -294,6 +294,48 @@ def test_changed_keys_match_pairs_on_ties_gaps_and_missing_starts(spark):
     assert "across" not in {r["fullvisitorid"] for r in changed_step_keys(journey, "session").collect()}
 
 
+def test_changed_keys_match_pairs_on_copies_and_null_times(spark):
+    moved = [hit(0, "home", P), hit(5, "checkout", Q)]
+    s = sessions_df(
+        spark,
+        [
+            # A visit loaded twice: steps 1, 1, 3, 3, so no step follows another.
+            session("copies", 1, 10, moved),
+            session("copies", 1, 10, moved),
+            # One visit split over two rows: steps 1 and 2, changed.
+            session("split", 1, 10, [hit(0, "home", P)], number=1),
+            session("split", 1, 10, [hit(5, "checkout", Q)], number=2),
+            # A hit without a time ranks first and ties with the other timeless hit.
+            session("notime", 1, 10, [hit(None, "home", P), hit(None, "home", P), hit(1, "checkout", Q)]),
+            session("notime1", 1, 10, [hit(None, "home", P), hit(1, "checkout", Q)]),
+        ],
+    )
+    journey = user_journey(s)
+    assert_changed_keys_match_pairs(journey)
+    assert {r["fullvisitorid"] for r in changed_step_keys(journey, "session").collect()} == {"split", "notime1"}
+
+
+def test_changed_keys_match_pairs_on_random_visits(spark):
+    import random
+
+    rng = random.Random(7)
+    points = [P, Q, R, (None, P[1]), (P[0], None), None]
+    rows = []
+    for v in range(40):
+        visitor = f"v{v % 12}"
+        start = rng.choice([10, 20, 30, None])
+        hits = [
+            hit(rng.choice([None, 0, 1, 2, 3, 4]), rng.choice(["home", "checkout", "search"]), rng.choice(points))
+            for _ in range(rng.randint(0, 5))
+        ]
+        for _ in range(rng.choice([1, 1, 1, 2, 3])):
+            rows.append(session(visitor, v % 5, start, hits))
+    journey = user_journey(sessions_df(spark, rows))
+    assert_changed_keys_match_pairs(journey)
+    for scope in ("session", "visitor"):
+        assert 0 < changed_step_keys(journey, scope).count() < 12, scope
+
+
 def test_changed_keys_match_pairs_on_odd_tables(spark):
     assert_changed_keys_match_pairs(user_journey(Tables(spark, data_dir("odd")).sessions))
 
