@@ -144,11 +144,12 @@ def payment_provider_conversion(sessions: DataFrame) -> DataFrame:
     )
     per_row = sessions.select(
         *SESSION_KEY,
-        F.filter(providers, lambda p: p.isNotNull()).alias("providers"),
+        F.array_sort(F.filter(providers, lambda p: p.isNotNull())).alias("providers"),
         has_screen(CONFIRMATION_SCREEN).alias("converted"),
     )
+    # A set of sorted per-row arrays: copies of a row collapse in the map-side buffer.
     per_visit = per_row.groupBy(*SESSION_KEY).agg(
-        F.array_distinct(F.flatten(F.collect_list("providers"))).alias("providers"),
+        F.array_distinct(F.flatten(F.collect_set("providers"))).alias("providers"),
         F.bool_or("converted").alias("converted"),
     )
     return (
