@@ -181,9 +181,10 @@ def funnel_order_reach(sessions: DataFrame) -> DataFrame:
 
     Each row is reduced in place to its first home time and last checkout
     and confirmation times, and the rows of a visit combine map-side, so
-    hit arrays never cross the network. Only the checkout times of visits
-    that can still reach the confirmation are joined to their visit's
-    bounds, and the two day-and-platform tallies are small.
+    hit arrays never cross the network. Only rows with a checkout hit are
+    joined, as one array of checkout times per row, to the bounds of visits
+    that can still reach the confirmation, and the two day-and-platform
+    tallies are small.
     """
     visit = ["operatingSystem", *SESSION_KEY]
     per_row = sessions.select(
@@ -207,9 +208,12 @@ def funnel_order_reach(sessions: DataFrame) -> DataFrame:
     bounds = visits.where(
         (F.col("last_checkout") >= F.col("first_home")) & (F.col("last_confirmation") >= F.col("first_home"))
     ).select(*[F.col(c).alias(f"_{c}") for c in visit], "first_home", "last_confirmation")
-    checkouts = sessions.select(*visit, F.explode(_screen_times(CHECKOUT_SCREEN)).alias("checkout_time"))
+    checkout_times = _screen_times(CHECKOUT_SCREEN)
+    checkouts = sessions.where(F.size(checkout_times) > 0).select(*visit, checkout_times.alias("checkout_times"))
     same_visit = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in visit])
-    between = F.col("checkout_time").between(F.col("first_home"), F.col("last_confirmation"))
+    between = F.exists(
+        "checkout_times", lambda t: t.between(F.col("first_home"), F.col("last_confirmation"))
+    )
     confirmed = checkouts.join(bounds, same_visit).where(between).select(*visit).distinct()
     completed = confirmed.groupBy(day.alias("_day"), F.col("operatingSystem").alias("_os")).agg(
         F.count(F.lit(1)).alias("reached_confirmation")
