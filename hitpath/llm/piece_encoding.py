@@ -181,8 +181,8 @@ def encode_pieces(
 ) -> DataFrame:
     """Piece ids of every document, their source byte spans, and the text decoded from the ids.
 
-    Returns the id, ``ids``, ``starts`` and ``ends`` (byte offsets, end exclusive; null without ``spans``) and
-    ``decoded``. Null texts count as empty and have no pieces. Repeated rows and null ids keep their rows;
+    Returns the id, ``ids``, ``starts`` and ``ends`` (byte offsets, end exclusive; null without ``spans``),
+    ``decoded`` and ``lossless``, whether that is the text again. Null texts count as empty and have no pieces. Repeated rows and null ids keep their rows;
     other columns are ignored.
     """
     store, inside = file_system(model_file)
@@ -193,8 +193,10 @@ def encode_pieces(
         encoder = PieceEncoder(model)
         for key, text in rows:
             ids, starts, ends = encoder.encode(text)
-            yield key, ids.astype(np.int32), starts if spans else None, ends if spans else None, encoder.decode(ids)
+            decoded = encoder.decode(ids)
+            where = (starts, ends) if spans else (None, None)
+            yield key, ids.astype(np.int32), *where, decoded, decoded == (text or "")
 
     kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"`{id_col}` {kind}, ids array<int>, starts array<long>, ends array<long>, decoded string"
+    schema = f"`{id_col}` {kind}, ids array<int>, starts array<long>, ends array<long>, decoded string, lossless boolean"
     return map_rows(docs.select(F.col(id_col), F.col(text_col)), run, schema)

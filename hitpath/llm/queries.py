@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from hitpath.llm import (
     decontamination,
     license_scan,
+    line_dedup,
+    near_duplicates,
+    personal_data,
     piece_encoding,
     quality_classifier,
     quality_rules,
@@ -45,6 +48,11 @@ def joined(values: Column) -> Column:
     return F.array_join(F.array_sort(values.cast("array<string>")), ",")
 
 
+def near_duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles are at least 90 % alike."""
+    return near_duplicates.find_components(table(spark, base_dir, "documents"), size=3, threshold="0.9")
+
+
 def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score and prediction of every document; the held-out fifth of the labels is never learned from."""
     labels = table(spark, base_dir, "labels")
@@ -130,3 +138,23 @@ def token_file_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write all documents to token files and read every document's ids back."""
     index = token_files.write_token_files(table(spark, base_dir, "documents"), tokenizer_path(BYTE_TOKENIZER))
     return token_files.read_token_documents(index)
+
+
+def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's text without the passages that earlier documents hold."""
+    found = line_dedup.deduplicate_lines(table(spark, base_dir, "documents"))
+    return found.select("doc_id", "text", "removed_lines", "removed_words")
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts, digest and places of the personal data in each document."""
+    found = personal_data.find_personal_data(table(spark, base_dir, "documents"))
+    base = F.filter("spans", lambda s: s["strict"])
+    line = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.withColumn("base", base).select(
+        "doc_id",
+        *map(count, personal_data.KINDS),
+        F.sha2(line(F.col("base")), 256).alias("base_sha256"),
+        line(F.col("spans")).alias("spans"),
+    )
