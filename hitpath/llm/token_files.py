@@ -16,6 +16,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -61,31 +62,61 @@ def unpack_block(data: bytes, at: int = 0) -> tuple[np.ndarray, int]:
     return rest + head["minimum"], at + 6 * patched
 
 
-class TextEncoder:
+class TextEncoder(dict):
     """Ids of whole texts by the tokenizers library, which sees each distinct word once.
 
-    Byte-level vocabularies split texts before every single space and around single line breaks,
-    so a text's ids are those of its words in a row. Other white space goes to the library in one piece.
+    Byte-level vocabularies split texts before every single space and around single line breaks, so a text's
+    ids are those of its words in a row. A word of letters, with at most one full stop or comma, is a piece for
+    the library's merge model; everything else goes through the whole tokenizer. The dictionary maps words
+    to their ids as bytes. Other kinds of tokenizers get whole texts.
     """
 
-    def __init__(self, tokenizer_file: str, words: int = 500_000):
-        from tokenizers import Tokenizer
+    def __init__(self, tokenizer_file: str, words: int = 1_000_000):
+        from tokenizers import Tokenizer, models, pre_tokenizers
 
+        super().__init__()
         self.library = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes] = {}
+        self.model, split = self.library.model, self.library.pre_tokenizer
+        self.by_word = (
+            self.library.normalizer is None
+            and isinstance(self.model, models.BPE)
+            and isinstance(split, pre_tokenizers.ByteLevel)
+            and split.use_regex
+            and not split.add_prefix_space
+        )
         self.most = words
+        # byte-level vocabularies write printable bytes as themselves and the others from code point 256 on
+        printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        others = (b for b in range(256) if b not in printable)
+        self.letters = {b: 256 + i for i, b in enumerate(others)}
+
+    def __missing__(self, word: str) -> bytes:
+        if word.removeprefix(" ").isalpha():
+            pieces = self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
+            ids = np.array([piece.id for piece in pieces], "<u4").tobytes()
+        elif word[-1:] in (".", ",") and word[:-1].removeprefix(" ").isalpha():
+            ids = self[word[:-1]] + self[word[-1]]
+        else:
+            ids = np.array(self.library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids
+        return ids
 
     def encode(self, text: str) -> np.ndarray:
+        if not self.by_word:
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4")
         if _TWO_SPACES.search(text):
             words = _CHUNKS.split(text)
         else:
             words = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-        if len(self.known) > self.most:
-            self.known.clear()
-        if new := list(set(words).difference(self.known)):
-            for word, found in zip(new, self.library.encode_batch(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+        if len(self) > self.most:
+            self.clear()
+        return np.frombuffer(b"".join([self[word] for word in words]), "<u4")
+
+
+@cache
+def text_encoder(tokenizer_file: str) -> TextEncoder:
+    """One encoder per process, so that later tasks find the words of earlier ones."""
+    return TextEncoder(tokenizer_file)
 
 
 class FileWriter:
@@ -149,7 +180,7 @@ def write_token_files(
     )
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder, writer, number, part = TextEncoder(tokenizer_file), None, 0, 0
+        encoder, writer, number, part = text_encoder(tokenizer_file), None, 0, 0
         end = np.array([end_id], "<u4")
         for part, key, text in rows:
             if writer is None:
