@@ -26,6 +26,9 @@ ORDER_ID = 36
 COORDINATE_SENTINELS = ("", "N", "A", "NA")
 
 
+#: A decimal number with an optional sign and exponent, and nothing else.
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -53,10 +56,11 @@ def dimension_values(dims: Column | str, indexes: Iterable[int]) -> Column:
 def parse_coordinate(text: Column | str) -> Column:
     """Read a coordinate text as a double.
 
-    Surrounding blanks are ignored; text that is not a number (``NA``,
-    ``N/A``, ``null``, empty) becomes NULL instead of failing the job.
+    Surrounding blanks are ignored; text that is not a decimal number (``NA``, ``null``, ``NaN``, ``1.5d``,
+    empty) becomes NULL instead of failing the job.
     """
-    return F.trim(_col(text)).try_cast("double")
+    number = F.trim(_col(text))
+    return F.when(number.rlike(DECIMAL_NUMBER), number.try_cast("double"))
 
 
 def session_dimensions(dim_lists: Column | str = "hit.customDimensions") -> Column:

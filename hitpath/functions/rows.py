@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 
 def row_fingerprint(columns: Sequence[str]) -> Column:
-    """A 96-bit fingerprint (xxhash64 and murmur3) of the given columns, nested values included.
+    """SHA-256 of the given columns written as JSON, nested values and NULLs included.
 
-    Rows are de-duplicated on their natural key plus this fingerprint, so
-    only the key and fingerprint travel through the shuffle instead of the
-    whole row with its hit array. Two different rows of the same key share a
-    fingerprint with probability about 2^-96.
+    JSON keeps field names, array bounds and NULLs apart from empty values, so only
+    identical rows share a fingerprint. Rows are de-duplicated on their natural key plus
+    the fingerprint, which travels through the shuffle instead of the hit array.
     """
-    cols = [F.col(c) for c in columns]
-    return F.struct(F.xxhash64(*cols).alias("h64"), F.hash(*cols).alias("h32"))
+    row = F.struct(*[F.col(c) for c in columns])
+    return F.sha2(F.to_json(row, {"ignoreNullFields": "false"}), 256)
 
 
 def with_fingerprint(df: DataFrame, name: str = "_fp") -> DataFrame:

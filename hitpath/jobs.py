@@ -3,9 +3,11 @@
 ``base_dir`` holds ``app_sessions.parquet``, ``backend_orders.parquet``,
 ``lookup_requests.parquet``, ``screen_stages.parquet`` and
 ``dimension_indexes.parquet`` (files or folders). Each job reads the whole
-tables lazily and returns the result DataFrame; nothing is collected.
-Jobs that must write (ingestion, quarantine, merges, streams) write under
-the session's checkpoint folder (``spark.checkpoint.dir``).
+tables lazily and returns the result DataFrame. Instead of a folder, every
+batch job also takes :class:`~hitpath.sources.tables.CatalogTables`.
+Jobs that must write (ingestion, quarantine, merges, streams) write to the
+folder ``out``; streams and merges resume from what it holds. Without one
+they use a new folder under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -24,8 +26,8 @@ from hitpath.streaming import merge, streams
 from hitpath.streaming.changelog import Changelog
 
 
-def _t(spark: SparkSession, base_dir: str) -> Tables:
-    return Tables(spark, base_dir)
+def _t(spark: SparkSession, base_dir: str | Tables) -> Tables:
+    return base_dir if isinstance(base_dir, Tables) else Tables(spark, base_dir)
 
 
 # --- visits -------------------------------------------------------------------
@@ -101,14 +103,11 @@ def located_hits(spark: SparkSession, base_dir: str) -> DataFrame:
 def dimension_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hit dimensions as named columns, names taken from the index lookup table.
 
-    The lookup has one row per index and does not grow with the export;
-    its rows become the projection list, so it is read on the driver after
-    a size check.
+    The lookup has one row per index and does not grow with the export; its
+    rows become column names, so they are read on the driver.
     """
     t = _t(spark, base_dir)
-    lookup = t.dimension_indexes.select("dim_index", "dim_name").limit(10_001).collect()
-    if len(lookup) > 10_000:
-        raise ValueError("dimension_indexes holds more than 10000 indexes")
+    lookup = t.dimension_indexes.select("dim_index", "dim_name").collect()
     names = sorted((int(r.dim_index), r.dim_name) for r in lookup)
     return hit_ops.dimension_pivot(t.sessions, names)
 
@@ -129,6 +128,27 @@ def location_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return locations.location_changes(_t(spark, base_dir).sessions, scope="session")
 
 
+def cross_visit_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per funnel step, how many next steps across all the visitor's visits were at another location."""
+    return locations.cross_visit_change_counts(_t(spark, base_dir).sessions)
+
+
+def screen_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Steps from screen to screen within visits, per platform; a null next screen is where visits end."""
+    return visits.screen_transitions(_t(spark, base_dir).sessions)
+
+
+def order_delivery_duration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seconds from the backend receiving an order to its first drop-off scan."""
+    t = _t(spark, base_dir)
+    return orders.order_delivery_duration(t.backend_orders, t.order_dropoffs)
+
+
+def repeat_order_interval(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Time between a visitor's successive confirmed orders."""
+    return orders.repeat_order_interval(_t(spark, base_dir).sessions)
+
+
 def location_changes_visitor_scope(spark: SparkSession, base_dir: str) -> DataFrame:
     return locations.location_changes(_t(spark, base_dir).sessions, scope="visitor")
 
@@ -366,10 +386,10 @@ def validate_lookup_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return classified
 
 
-def upsert_visitor_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
+def upsert_visitor_summaries(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
     """Merge session files one by one, in arrival order, into the per-visitor summary table."""
     t = _t(spark, base_dir)
-    out = work_dir(spark, "upsert_visitor_summaries")
+    out = out or work_dir(spark, "upsert_visitor_summaries")
     query = merge.merge_stream(
         streams.table_stream(spark, base_dir, "app_sessions", SESSIONS_SCHEMA, max_files_per_trigger=1),
         f"{out}/table",
@@ -385,43 +405,43 @@ def _run_stream(df: DataFrame, out: str, schema, mode: str) -> Changelog:
     return log
 
 
-def stream_sessions_per_visitor(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = work_dir(spark, "stream_sessions_per_visitor")
+def stream_sessions_per_visitor(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    out = out or work_dir(spark, "stream_sessions_per_visitor")
     df = streams.sessions_per_visitor_stream(streams.session_stream(spark, base_dir))
     log = _run_stream(df, out, streams.SESSIONS_PER_VISITOR_SCHEMA, "update")
     return log.read_latest(spark, ["fullvisitorid"])
 
 
-def stream_daily_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = work_dir(spark, "stream_daily_sessions")
+def stream_daily_sessions(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    out = out or work_dir(spark, "stream_daily_sessions")
     df = streams.daily_sessions_stream(streams.session_stream(spark, base_dir))
     log = _run_stream(df, out, streams.DAILY_SESSIONS_LOG_SCHEMA, "update")
     return streams.read_daily_sessions(spark, log)
 
 
-def stream_order_status(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = work_dir(spark, "stream_order_status")
+def stream_order_status(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    out = out or work_dir(spark, "stream_order_status")
     df = streams.order_status_stream(streams.backend_stream(spark, base_dir))
     log = _run_stream(df, out, streams.ORDER_STATUS_SCHEMA, "update")
     return log.read_latest(spark, ["frontendOrderId"])
 
 
-def stream_address_change_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = work_dir(spark, "stream_address_change_alerts")
+def stream_address_change_alerts(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    out = out or work_dir(spark, "stream_address_change_alerts")
     df = streams.address_change_alert_stream(streams.session_stream(spark, base_dir))
     log = _run_stream(df, out, streams.ALERT_SCHEMA, "append")
     return log.read_all(spark).drop("_batch")
 
 
-def stream_location_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = work_dir(spark, "stream_location_changes")
+def stream_location_changes(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    out = out or work_dir(spark, "stream_location_changes")
     df = streams.location_change_stream(streams.session_stream(spark, base_dir))
     log = _run_stream(df, out, streams.LOCATION_CHANGE_LOG_SCHEMA, "update")
     return streams.read_location_changes(spark, log)
 
 
-def stream_visitor_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = work_dir(spark, "stream_visitor_summary")
+def stream_visitor_summary(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    out = out or work_dir(spark, "stream_visitor_summary")
     latest = _run_stream(
         streams.latest_visit_stream(streams.session_stream(spark, base_dir)),
         f"{out}/latest",

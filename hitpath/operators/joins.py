@@ -1,27 +1,10 @@
-"""Join helpers that keep hot keys, NULL keys and small lookups cheap at scale."""
+"""A left join that keeps NULL keys out of the shuffle."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup table (in rows) that is broadcast instead of shuffled.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger table is left
-    to the planner, which shuffles it (or broadcasts it itself when AQE
-    measures it as small).
-    """
-    if len(df.limit(max_rows + 1).take(max_rows + 1)) <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def left_join_nonnull_keys(
     left: DataFrame,
@@ -52,58 +35,3 @@ def left_join_nonnull_keys(
         if field.name not in missing.columns:
             missing = missing.withColumn(field.name, F.lit(None).cast(field.dataType))
     return matched.unionByName(missing.select(*matched.columns))
-
-
-def hot_keys(
-    df: DataFrame,
-    keys: Sequence[str],
-    rows_per_task: int,
-    max_keys: int = 10_000,
-) -> DataFrame:
-    """Keys holding more than ``rows_per_task`` rows, with the number of salts each needs.
-
-    At most ``max_keys`` of the heaviest keys are returned, so the result
-    has a fixed size bound and may be broadcast.
-    """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    return (
-        counts.where(F.col("_rows") > rows_per_task)
-        .orderBy(F.desc("_rows"))
-        .limit(max_keys)
-        .select(*keys, F.ceil(F.col("_rows") / F.lit(rows_per_task)).cast("int").alias("_salts"))
-    )
-
-
-def salted_equi_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    rows_per_task: int = 200_000,
-    max_hot_keys: int = 10_000,
-    salt_columns: Sequence[str] | None = None,
-) -> DataFrame:
-    """Equi-join on ``keys`` that splits hot keys of ``left`` over several tasks.
-
-    Keys of ``left`` with more than ``rows_per_task`` rows get ``n`` salts:
-    each left row of such a key takes one salt from a hash of its own
-    columns (deterministic, so a recomputed task gives the same split), and
-    the right rows of that key are replicated once per salt. Other keys keep
-    salt 0 and are joined as usual. The hot-key table is bounded by
-    ``max_hot_keys`` rows and is broadcast.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError("salted_equi_join supports inner and left joins")
-    hot = F.broadcast(hot_keys(left, keys, rows_per_task, max_hot_keys))
-    hash_cols: list[Column] = [F.col(c) for c in (salt_columns or left.columns)]
-    left_salted = left.join(hot, list(keys), "left").withColumn(
-        "_salt",
-        F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(*hash_cols), F.col("_salts")).cast("int")
-        ),
-    ).drop("_salts")
-    right_salted = right.join(hot, list(keys), "left").withColumn(
-        "_salt",
-        F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)),
-    ).drop("_salts")
-    return left_salted.join(right_salted, [*keys, "_salt"], how).drop("_salt")

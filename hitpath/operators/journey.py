@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from hitpath.functions.funnel import FUNNEL_STAGES, points_differ, stage_of
 from hitpath.operators.hits import SESSION_KEY, hit_dimensions, located_hits
-from hitpath.operators.joins import salted_equi_join
 
 JOURNEY_COLUMNS = [
     *SESSION_KEY,
@@ -118,21 +117,38 @@ def step_pairs(journey: DataFrame, scope: str = "session", how: str = "inner") -
 
     ``scope="session"`` pairs within one session key. ``scope="visitor"``
     takes the successor from any session of the same visitor (a cross-visit
-    pairing whose size grows with the square of a visitor's sessions); hot
-    visitors are spread over several tasks by a salted join. ``how="left"``
+    pairing whose size grows with the square of a visitor's sessions;
+    :func:`successor_changes` counts the same pairs in linear size). ``how="left"``
     keeps rows without a successor, with NULL ``next_*`` columns.
     """
     if scope not in SCOPES:
         raise ValueError(f"scope must be one of {SCOPES}")
     if scope == "session":
         return _session_step_pairs(journey, how)
-    key = ["fullvisitorid", "step"]
-    return salted_equi_join(
-        journey,
-        _successors(journey, scope),
-        key,
-        how=how,
-        salt_columns=[*SESSION_KEY, "time", "screen", "locationLon", "locationLat", "transactionid"],
+    return journey.join(_successors(journey, scope), ["fullvisitorid", "step"], how)
+
+
+def successor_changes(journey: DataFrame) -> DataFrame:
+    """Each journey row with its numbers of ``changed`` and ``unchanged`` successors in any of the visitor's visits.
+
+    Successors are the visitor's rows of the next step, in visits with a start time. They are counted per (visitor,
+    step) and per (visitor, step, point) first, so the work grows with the rows and not with their pairs.
+    """
+    point = ["locationLon", "locationLat"]
+    complete = F.col("locationLon").isNotNull() & F.col("locationLat").isNotNull()
+    following = journey.where(F.col("visitStartTime").isNotNull()).withColumn("step", F.col("step") - 1)
+    per_point = following.groupBy("fullvisitorid", "step", *point).agg(F.count(F.lit(1)).alias("_same"))
+    per_step = per_point.groupBy("fullvisitorid", "step").agg(
+        F.sum("_same").alias("_all"), F.coalesce(F.sum(F.when(complete, F.col("_same"))), F.lit(0)).alias("_complete")
+    )
+    rows = journey.join(per_step, ["fullvisitorid", "step"], "left").join(
+        per_point.where(complete), ["fullvisitorid", "step", *point], "left"
+    )
+    changed = F.when(complete, F.col("_complete") - F.coalesce("_same", F.lit(0)))
+    return (
+        rows.withColumn("changed", F.coalesce(changed, F.lit(0)))
+        .withColumn("unchanged", F.coalesce("_all", F.lit(0)) - F.col("changed"))
+        .drop("_all", "_complete", "_same")
     )
 
 

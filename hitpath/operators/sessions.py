@@ -35,7 +35,7 @@ def distinct_rows(sessions: DataFrame, keep: Sequence[Column | str]) -> DataFram
     heavy hit fields that ``keep`` does not use never enter the shuffle.
     """
     fp = with_fingerprint(sessions)
-    return fp.select(*SESSION_KEY, "_fp", *keep).dropDuplicates([*SESSION_KEY, "_fp"]).drop("_fp")
+    return fp.select(*SESSION_KEY, "_fp", *keep).distinct().drop("_fp")
 
 
 def first_screen_time_per_row(screen: str) -> Column:

@@ -11,7 +11,6 @@ from hitpath.functions import dimensions as dim
 from hitpath.functions.funnel import CHECKOUT_SCREEN, CONFIRMATION_SCREEN, HOME_SCREEN
 from hitpath.functions.timeparts import utc_day_of_epoch_seconds
 from hitpath.operators.hits import SESSION_KEY
-from hitpath.operators.joins import broadcast_if_small
 from hitpath.operators.sessions import first_screen_time_per_row, has_screen, hit_view
 
 MS_PER_MINUTE = 60000
@@ -87,8 +86,7 @@ def conversion_rate_by_os(sessions: DataFrame) -> DataFrame:
 def funnel_stage_reach(sessions: DataFrame, screen_stages: DataFrame) -> DataFrame:
     """Visits reaching each stage of the ``screen_stages`` lookup; 0 for stages never reached.
 
-    Each row contributes its distinct screens; the lookup is broadcast after
-    a size check.
+    Each row contributes its distinct screens.
     """
     screens = F.array_distinct(
         F.transform(
@@ -98,10 +96,9 @@ def funnel_stage_reach(sessions: DataFrame, screen_stages: DataFrame) -> DataFra
     seen = sessions.select(*SESSION_KEY, F.explode(screens).alias("screen")).where(
         F.col("screen").isNotNull()
     )
-    lookup = broadcast_if_small(screen_stages.select("screen", "stage"))
-    reached = seen.join(lookup, "screen").select("stage", *SESSION_KEY).distinct()
+    reached = seen.join(screen_stages.select("screen", "stage"), "screen").select("stage", *SESSION_KEY).distinct()
     counts = reached.groupBy("stage").agg(F.count(F.lit(1)).alias("sessions"))
-    stages = broadcast_if_small(screen_stages.select("stage").distinct())
+    stages = screen_stages.select("stage").distinct()
     return stages.join(counts, "stage", "left").select(
         "stage", F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions")
     )

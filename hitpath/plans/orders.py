@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitpath.functions import dimensions as dim
+from hitpath.functions.funnel import CONFIRMATION_SCREEN
 from hitpath.functions.geo import haversine_m, points_equal
 from hitpath.functions.timeparts import seconds_between, utc_day_of_timestamp
-from hitpath.operators.hits import SESSION_KEY, explode_hits, session_order_ids
+from hitpath.operators.hits import SESSION_KEY, explode_hits, hit_dimensions, session_order_ids
 from hitpath.operators.joins import left_join_nonnull_keys
 from hitpath.operators.journey import changed_step_keys, user_journey
 
@@ -198,9 +199,9 @@ def backend_orders_without_session(backend_orders: DataFrame, sessions: DataFram
     """Backend attempts whose app order id is NULL or appears in no session."""
     ids = app_order_ids(sessions).select(F.col("transactionid").alias("frontendOrderId"))
     rows = distinct_attempts(backend_orders).select("backendOrderId", "frontendOrderId", "createdAt")
-    return rows.join(ids, "frontendOrderId", "left_anti").select(
-        "backendOrderId", "frontendOrderId", "createdAt"
-    )
+    # rows without an id can't match and would all meet in one task of the join
+    known = rows.where(F.col("frontendOrderId").isNotNull()).join(ids, "frontendOrderId", "left_anti")
+    return known.select(*rows.columns).unionAll(rows.where(F.col("frontendOrderId").isNull()))
 
 
 def repeat_orderers(sessions: DataFrame) -> DataFrame:
@@ -322,3 +323,47 @@ def dropoff_distance_match(
         "backendOrderId",
         distance.alias("distance_m"),
     ).withColumn("within_radius", F.col("distance_m") <= F.lit(radius_m))
+
+
+def order_delivery_duration(backend_orders: DataFrame, order_dropoffs: DataFrame) -> DataFrame:
+    """Each backend order with a drop-off scan, its earliest scan, and the seconds between the two."""
+    scans = order_dropoffs.groupBy("backendOrderId").agg(F.min("droppedOffAt").alias("dropped_off_at"))
+    received = distinct_attempts(backend_orders).select("backendOrderId", "frontendOrderId", "createdAt")
+    between = F.unix_micros("dropped_off_at") - F.unix_micros("createdAt")
+    joined = received.join(scans.where(F.col("dropped_off_at").isNotNull()), "backendOrderId")
+    return joined.withColumn("duration_seconds", between / 1e6)
+
+
+def repeat_order_interval(sessions: DataFrame) -> DataFrame:
+    """Per visitor, each confirmed order from the second on with the time since the order before.
+
+    Orders are numbered within days and days within visitors, so no task orders all orders of one visitor.
+    """
+    hits = hit_dimensions(sessions).where((F.col("screen") == CONFIRMATION_SCREEN) & F.col("time").isNotNull())
+    instant = F.col("visitStartTime") * 1_000_000 + F.col("time") * 1_000
+    named = F.col("transactionid").isNotNull() & (F.col("transactionid") != "NA")
+    found = hits.select("fullvisitorid", instant.alias("at"), F.when(named, F.col("transactionid")).alias("order"))
+    alone = F.when(F.col("order").isNull(), F.col("at")).alias("alone")
+    found = found.groupBy("fullvisitorid", "order", alone).agg(F.min("at").alias("at"))
+    found = found.withColumn("day", F.floor(F.col("at") / 86_400_000_000))
+
+    days = Window.partitionBy("fullvisitorid").orderBy("day")
+    per_day = found.groupBy("fullvisitorid", "day").agg(F.count(F.lit(1)).alias("n"), F.max("at").alias("last"))
+    per_day = per_day.select(
+        "fullvisitorid",
+        "day",
+        F.coalesce(F.sum("n").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
+        F.lag("last").over(days).alias("last_before"),
+    )
+    within = Window.partitionBy("fullvisitorid", "day").orderBy("at")
+    numbered = found.select(
+        "fullvisitorid", "day", "at", F.row_number().over(within).alias("number"), F.lag("at").over(within).alias("previous")
+    ).join(per_day, ["fullvisitorid", "day"])
+    previous = F.coalesce("previous", "last_before")
+    return numbered.where(previous.isNotNull()).select(
+        "fullvisitorid",
+        (F.col("before") + F.col("number")).cast("bigint").alias("order_number"),
+        F.timestamp_micros(previous).alias("previous_at"),
+        F.timestamp_micros("at").alias("ordered_at"),
+        ((F.col("at") - previous) / 1e6).alias("interval_seconds"),
+    )

@@ -119,7 +119,7 @@ def top_search_terms(sessions: DataFrame, k: int = 20) -> DataFrame:
     labels = F.transform(searches, lambda h: h["eventLabel"])
     fp = with_fingerprint(sessions)
     per_row = fp.select(*SESSION_KEY, "_fp", labels.alias("labels")).where(F.size("labels") > 0)
-    rows = per_row.dropDuplicates([*SESSION_KEY, "_fp"])
+    rows = per_row.distinct()
     terms = rows.select("fullvisitorid", F.explode("labels").alias("label")).select(
         "fullvisitorid", normalise_search_term(F.col("label")).alias("term")
     ).where(F.col("term") != "")

@@ -223,3 +223,29 @@ def visitor_weekly_retention(sessions: DataFrame) -> DataFrame:
         size.alias("cohort_visitors"),
         (F.col("visitors") / size).alias("retention"),
     )
+
+
+def screen_transitions(sessions: DataFrame) -> DataFrame:
+    """Steps between the screens of a visit's hits in time order, per platform, with exits to NULL.
+
+    Each visit is ordered on its own; counts are combined per visit before they meet per pair of screens.
+    """
+    fields = F.transform(
+        hit_view(["time", "hitNumber", "customDimensions"]),
+        lambda h: F.struct(
+            h["time"].alias("time"),
+            h["hitNumber"].alias("hitNumber"),
+            dim.first_dimension(h["customDimensions"], dim.SCREEN).alias("screen"),
+        ),
+    )
+    visit = ["operatingSystem", *SESSION_KEY]
+    rows = distinct_rows(sessions, ["operatingSystem", fields.alias("steps")])
+    steps = rows.select(*visit, F.inline("steps")).where(F.col("screen").isNotNull())
+    order = Window.partitionBy(*visit).orderBy("time", "hitNumber", "screen")
+    pairs = steps.select(*visit, F.col("screen").alias("from_screen"), F.lead("screen").over(order).alias("to_screen"))
+    per_visit = pairs.groupBy(*visit, "from_screen", "to_screen").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_visit.groupBy("operatingSystem", "from_screen", "to_screen").agg(
+        F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("visits")
+    )
+    total = F.sum("transitions").over(Window.partitionBy("operatingSystem", "from_screen"))
+    return counts.withColumn("share", F.col("transitions") / total)

@@ -74,6 +74,13 @@ LOOKUP_REQUESTS_SCHEMA = T.StructType(
     ]
 )
 
+ORDER_DROPOFFS_SCHEMA = T.StructType(
+    [
+        T.StructField("backendOrderId", T.LongType()),
+        T.StructField("droppedOffAt", T.TimestampType()),
+    ]
+)
+
 SCREEN_STAGES_SCHEMA = T.StructType(
     [
         T.StructField("screen", T.StringType()),
@@ -91,6 +98,7 @@ DIMENSION_INDEXES_SCHEMA = T.StructType(
 SCHEMAS = {
     "app_sessions": SESSIONS_SCHEMA,
     "backend_orders": BACKEND_ORDERS_SCHEMA,
+    "order_dropoffs": ORDER_DROPOFFS_SCHEMA,
     "lookup_requests": LOOKUP_REQUESTS_SCHEMA,
     "screen_stages": SCREEN_STAGES_SCHEMA,
     "dimension_indexes": DIMENSION_INDEXES_SCHEMA,
@@ -125,7 +133,7 @@ def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 class Tables:
-    """The five tables of one export, read lazily from ``<base_dir>/<name>.parquet``."""
+    """The tables of one export, read lazily from ``<base_dir>/<name>.parquet``."""
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
@@ -142,6 +150,10 @@ class Tables:
     def backend_orders(self) -> DataFrame:
         return self._read("backend_orders")
 
+    @property
+    def order_dropoffs(self) -> DataFrame:
+        return self._read("order_dropoffs")
+
     @property
     def lookup_requests(self) -> DataFrame:
         return self._read("lookup_requests")
@@ -153,3 +165,13 @@ class Tables:
     @property
     def dimension_indexes(self) -> DataFrame:
         return self._read("dimension_indexes")
+
+
+class CatalogTables(Tables):
+    """The same tables registered in the session catalog, in database ``database`` or the current one."""
+
+    def __init__(self, spark: SparkSession, database: str | None = None):
+        super().__init__(spark, database or "")
+
+    def _read(self, name: str) -> DataFrame:
+        return read_catalog_table(self.spark, f"{self.base_dir}.{name}" if self.base_dir else name)

@@ -1,33 +1,18 @@
 """Append-only change logs for micro-batch output, read back as "latest row per key".
 
-A streaming query in update mode emits, per micro-batch, the new value of
-every key it touched. ``Changelog.writer`` stores each micro-batch under
-``_batch=<id>/_attempt=<uuid>`` with an append, so a batch replayed after a
-restart adds a second complete attempt instead of deleting anything; Spark's
-file commit protocol publishes an attempt's files only when its write job
-commits. Readers keep one attempt per batch (the smallest id among the
-committed ones) and, per key, the row of the highest batch.
+A streaming query in update mode emits, per micro-batch, the new value of every key it touched. The log keeps each
+micro-batch as a batch of its own, so a stop during a write or a replay after a restart changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BATCH = "_batch"
-ATTEMPT = "_attempt"
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(conf).exists(p))
+from hitpath.streaming.batches import BATCH, read_batches, write_batch
 
 
 class Changelog:
@@ -38,31 +23,17 @@ class Changelog:
         self.schema = schema
 
     def writer(self) -> Callable[[DataFrame, int], None]:
-        """A ``foreachBatch`` function appending each micro-batch as one attempt."""
+        """A ``foreachBatch`` function that stores each micro-batch."""
         path = self.path
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            (
-                batch.withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-                .withColumn(ATTEMPT, F.lit(uuid.uuid4().hex))
-                .write.mode("append")
-                .partitionBy(BATCH, ATTEMPT)
-                .parquet(path)
-            )
+            write_batch(batch, path, batch_id)
 
         return write
 
     def read_all(self, spark: SparkSession) -> DataFrame:
-        """Every committed row, one attempt per batch, with its ``_batch`` column."""
-        full = T.StructType(
-            list(self.schema.fields)
-            + [T.StructField(BATCH, T.LongType()), T.StructField(ATTEMPT, T.StringType())]
-        )
-        if not path_exists(spark, self.path):
-            return spark.createDataFrame([], full).drop(ATTEMPT)
-        rows = spark.read.schema(full).parquet(self.path)
-        chosen = rows.groupBy(BATCH).agg(F.min(ATTEMPT).alias(ATTEMPT))
-        return rows.join(chosen, [BATCH, ATTEMPT], "left_semi").drop(ATTEMPT)
+        """Every stored row with its ``_batch`` column, each batch once."""
+        return read_batches(spark, self.path, self.schema)
 
     def read_latest(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
         """Per key, the rows written by the highest batch that wrote that key.

@@ -1,19 +1,13 @@
-"""Batch merges of newly arrived sessions into a per-visitor summary table.
-
-The table is a series of snapshots, one per merged batch, stored as
-``version=<batch>/attempt=<uuid>`` partitions of one Parquet dataset. A
-merge reads the newest snapshot older than its batch, folds in the batch's
-latest visit per visitor, and appends the result as the batch's snapshot.
-Re-running a batch (after a stop, or twice) appends an identical attempt
-instead of rewriting anything, and readers take one attempt per version, so
-nothing is lost or counted twice. Each snapshot is a written table, which
-also cuts the lineage between batches.
+"""Merges of newly arrived sessions into a per-visitor summary table.
+
+A merge appends the latest visit of each visitor in its batch, so it costs as much as the batch, not the table. Readers take each
+visitor's latest visit over all batches, which makes the order of arrival irrelevant. Every ``COMPACT_EVERY`` batches the
+merged table is written too, and readers start from there. Batches survive a stop during a write, see
+:mod:`hitpath.streaming.batches`.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,10 +15,10 @@ from pyspark.sql import types as T
 from hitpath.operators.joins import left_join_nonnull_keys
 from hitpath.plans.orders import backend_order_status
 from hitpath.plans.visitors import latest_session_details
-from hitpath.streaming.changelog import path_exists
+from hitpath.streaming.batches import BATCH, complete_batches, read_batches, write_batch
 
-VERSION = "version"
-ATTEMPT = "attempt"
+#: Batches between two copies of the merged table.
+COMPACT_EVERY = 50
 
 LATEST_VISIT_FIELDS = T.StructType(
     [
@@ -37,56 +31,29 @@ LATEST_VISIT_FIELDS = T.StructType(
     ]
 )
 
-_STORED = T.StructType(
-    list(LATEST_VISIT_FIELDS.fields)
-    + [T.StructField(VERSION, T.LongType()), T.StructField(ATTEMPT, T.StringType())]
-)
-
-
-def _versions(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    if not path_exists(spark, table_dir):
-        return None
-    return spark.read.schema(_STORED).parquet(table_dir)
 
+def latest_visits(visits: DataFrame) -> DataFrame:
+    """Per visitor the visit with the larger (visitStartTime, visitId)."""
+    cols = [f.name for f in LATEST_VISIT_FIELDS.fields]
+    return visits.groupBy("fullvisitorid").agg(F.max(F.struct(*cols[1:])).alias("s")).select("fullvisitorid", "s.*")
 
-def snapshot(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame:
-    """The newest committed snapshot (optionally the newest older than version ``before``)."""
-    stored = _versions(spark, table_dir)
-    empty = spark.createDataFrame([], LATEST_VISIT_FIELDS)
-    if stored is None:
-        return empty
-    if before is not None:
-        stored = stored.where(F.col(VERSION) < before)
-    pick = stored.select(VERSION, ATTEMPT).distinct().orderBy(F.desc(VERSION), F.asc(ATTEMPT)).limit(1).collect()
-    if not pick:
-        return empty
-    version, attempt = pick[0][VERSION], pick[0][ATTEMPT]
-    return stored.where((F.col(VERSION) == version) & (F.col(ATTEMPT) == attempt)).drop(VERSION, ATTEMPT)
 
+def snapshot(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The latest visit per visitor over all merged batches."""
+    start = max(complete_batches(spark, f"{table_dir}/merged"), default=-1)
+    merged = read_batches(spark, f"{table_dir}/merged", LATEST_VISIT_FIELDS, after=start - 1)
+    later = read_batches(spark, f"{table_dir}/changes", LATEST_VISIT_FIELDS, after=start)
+    return latest_visits(merged.unionByName(later).drop(BATCH))
 
-def merge_batch(spark: SparkSession, batch_sessions: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Fold one batch of session rows into the summary table as snapshot ``batch_id``.
 
-    Per visitor the larger (visitStartTime, visitId) wins, so a late batch
-    holding an older visit never replaces a later one.
-    """
-    incoming = latest_session_details(batch_sessions)
-    current = snapshot(spark, table_dir, before=batch_id)
+def merge_batch(
+    spark: SparkSession, batch_sessions: DataFrame, table_dir: str, batch_id: int, compact_every: int = COMPACT_EVERY
+) -> None:
+    """Fold one batch of session rows into the summary table; repeating a batch changes nothing."""
     cols = [f.name for f in LATEST_VISIT_FIELDS.fields]
-    merged = (
-        current.select(*cols)
-        .unionByName(incoming.select(*cols))
-        .groupBy("fullvisitorid")
-        .agg(F.max(F.struct(*cols[1:])).alias("s"))
-        .select("fullvisitorid", "s.*")
-    )
-    (
-        merged.withColumn(VERSION, F.lit(batch_id).cast("bigint"))
-        .withColumn(ATTEMPT, F.lit(uuid.uuid4().hex))
-        .write.mode("append")
-        .partitionBy(VERSION, ATTEMPT)
-        .parquet(table_dir)
-    )
+    write_batch(latest_session_details(batch_sessions).select(*cols), f"{table_dir}/changes", batch_id)
+    if batch_id % compact_every == compact_every - 1:
+        write_batch(snapshot(spark, table_dir), f"{table_dir}/merged", batch_id)
 
 
 def summaries(spark: SparkSession, table_dir: str, backend_orders: DataFrame) -> DataFrame:

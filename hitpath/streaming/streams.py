@@ -31,7 +31,8 @@ from hitpath.operators.journey import funnel_hits
 from hitpath.operators.sessions import hit_count
 from hitpath.sources.tables import BACKEND_ORDERS_SCHEMA, SESSIONS_SCHEMA, table_path
 from hitpath.streaming import visit_state
-from hitpath.streaming.changelog import Changelog, path_exists
+from hitpath.streaming.batches import path_exists
+from hitpath.streaming.changelog import Changelog
 
 # The per-visit state function runs in Python workers, which may not have this
 # package installed; ship its module by value with the function.

@@ -1,7 +1,7 @@
 """Hand-built sessions for the rules that are easy to get wrong.
 
 All ids, points and order numbers below are made up for the tests. Points
-P and Q are about 0.18 m apart and written as text, as the app sends them.
+P and Q are about 0.2 m apart and written as text, as the app sends them.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from hitpath.sources.tables import BACKEND_ORDERS_SCHEMA, SESSIONS_SCHEMA, Table
 
 from conftest import data_dir
 
-P = ("-73.5581377", "45.5046338")
-Q = ("-73.55813599", "45.50463486")
+P = ("5.1214201", "52.0907374")
+Q = ("5.1214215", "52.0907388")
 
 
 def hit(time, screen=None, point=None, order=None, extra=(), dims_null=False, number=None):
@@ -31,13 +31,13 @@ def hit(time, screen=None, point=None, order=None, extra=(), dims_null=False, nu
                 dims.append((18, lon))
             if lat is not None:
                 dims.append((19, lat))
-        dims += [(16, "Montreal"), (15, "CA")]
+        dims += [(16, "Utrecht"), (15, "NL")]
         if screen is not None:
             dims.append((11, screen))
         if order is not None:
             dims.append((36, order))
         dims += list(extra)
-    return (number, time, 17, True, None, None, "EVENT", None, None, None, None, None, None, None, dims)
+    return (number, time, 9, True, None, None, "EVENT", None, None, None, None, None, None, None, dims)
 
 
 def session(visitor="v1", visit_id=100, start=1000, hits=(), os_name="iOS", number=1):
@@ -62,7 +62,7 @@ def details(spark, hits):
     return row["address_changed"], row["transactionid"]
 
 
-# --- the four session cases and three order cases of the original script ---------
+# --- sessions with and without a move and an order, and their order status ---------
 
 
 def test_same_point_with_order(spark):
@@ -453,7 +453,7 @@ def test_location_change_by_city_counts_each_visit_once(spark):
         for r in locations.location_change_by_city(s).collect()
     }
     assert got == {
-        "Montreal": (3, 1, 1 / 3),
+        "Utrecht": (3, 1, 1 / 3),
         "Zagreb": (1, 1, 1.0),
         "Lyon": (1, 0, 0.0),
         None: (1, 0, 0.0),
