@@ -27,7 +27,6 @@ from hitpath.llm.common import file_system, map_rows, saved, shared_folder
 BLOCK = 1024
 PERCENTILE = 95
 HEADER = np.dtype([("minimum", "<u4"), ("width", "u1"), ("ids", "<u2"), ("exceptions", "<u2")])
-_TWO_SPACES = re.compile(r"\s\s|\x00")
 _CHUNKS = re.compile(r"(?<=\S)(?= \S)")
 
 
@@ -62,6 +61,13 @@ def unpack_block(data: bytes, at: int = 0) -> tuple[np.ndarray, int]:
     return rest + head["minimum"], at + 6 * patched
 
 
+def singly_spaced(text: str) -> bool:
+    """True if no two white-space characters meet and those between words are spaces and line breaks."""
+    body = text.strip()
+    gaps = body.count(" ") + body.count("\n")
+    return gaps == max(0, len(body.split()) - 1) and len(text) - len(body) <= 1 and "\0" not in text
+
+
 class TextEncoder(dict):
     """Ids of whole texts by the tokenizers library, which sees each distinct word once.
 
@@ -93,7 +99,7 @@ class TextEncoder(dict):
     def __missing__(self, word: str) -> bytes:
         if word.removeprefix(" ").isalpha():
             pieces = self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
-            ids = np.array([piece.id for piece in pieces], "<u4").tobytes()
+            ids = b"".join([piece.id.to_bytes(4, "little") for piece in pieces])
         elif word[-1:] in (".", ",") and word[:-1].removeprefix(" ").isalpha():
             ids = self[word[:-1]] + self[word[-1]]
         else:
@@ -104,10 +110,10 @@ class TextEncoder(dict):
     def encode(self, text: str) -> np.ndarray:
         if not self.by_word:
             return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4")
-        if _TWO_SPACES.search(text):
-            words = _CHUNKS.split(text)
-        else:
+        if singly_spaced(text):
             words = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+        else:
+            words = _CHUNKS.split(text)
         if len(self) > self.most:
             self.clear()
         return np.frombuffer(b"".join([self[word] for word in words]), "<u4")
