@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -95,7 +96,7 @@ class CharacterMap:
 class PieceEncoder:
     """Encodes and decodes texts with one model, keeping the source span of every piece."""
 
-    def __init__(self, model: bytes, words: int = 300_000):
+    def __init__(self, model: bytes, words: int = 1_000_000):
         from sentencepiece import SentencePieceProcessor
 
         spec = dict(read_fields(dict(read_fields(model)).get(3, b"")))
@@ -156,6 +157,11 @@ class PieceEncoder:
         lengths = self.lengths[ids]
         return ids, lengths, lengths > 0
 
+    def ids(self, text: str | None) -> np.ndarray:
+        """The ids alone, which is faster."""
+        normal = self.normalise(text or "")[0]
+        return self._ids(normal) if self.by_word else np.array(self.plain.encode(normal), "<u4")
+
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids, and the first and last + 1 byte of the original text that each piece stands for."""
         text = text or ""
@@ -176,6 +182,12 @@ class PieceEncoder:
         return self.library.decode(ids.tolist())
 
 
+@cache
+def piece_encoder(model: bytes) -> PieceEncoder:
+    """One encoder per process, so that later tasks find the words of earlier ones."""
+    return PieceEncoder(model)
+
+
 def encode_pieces(
     docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", spans: bool = True
 ) -> DataFrame:
@@ -190,11 +202,10 @@ def encode_pieces(
         model = file.read()
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoder = PieceEncoder(model)
+        encoder = piece_encoder(model)
         for key, text in rows:
-            ids, starts, ends = encoder.encode(text)
+            ids, *where = encoder.encode(text) if spans else (encoder.ids(text), None, None)
             decoded = encoder.decode(ids)
-            where = (starts, ends) if spans else (None, None)
             yield key, ids.astype(np.int32), *where, decoded, decoded == (text or "")
 
     kind = docs.schema[id_col].dataType.simpleString()
