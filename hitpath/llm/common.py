@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hitpath.sources.folders import checkpoint_root
+
 #: ASCII letters in lower case, digits and all bytes of other scripts stay; the rest separates words.
 _ALNUM = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
@@ -61,10 +63,7 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
 
 def shared_folder(spark: SparkSession, job: str) -> str:
     """A new folder name for one run of ``job`` below the checkpoint folder all executors share."""
-    root = spark.sparkContext.getCheckpointDir()
-    if root is None:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    return f"{root.rstrip('/')}/llm/{job}-{uuid.uuid4().hex}"
+    return f"{checkpoint_root(spark)}/llm/{job}-{uuid.uuid4().hex}"
 
 
 def saved(df: DataFrame, job: str) -> DataFrame:
