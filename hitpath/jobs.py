@@ -21,6 +21,7 @@ from hitpath.operators import hits as hit_ops
 from hitpath.operators.journey import user_journey as _user_journey
 from hitpath.plans import conversion, locations, orders, quality, visitors, visits
 from hitpath.sources import ingest
+from hitpath.sources.folders import checkpoint_root
 from hitpath.sources.tables import SESSIONS_SCHEMA, Tables, table_path
 from hitpath.streaming import merge, streams
 from hitpath.streaming.changelog import Changelog
@@ -364,10 +365,7 @@ def work_dir(spark: SparkSession, job: str) -> str:
     every executor can reach; each run gets its own sub-folder, so runs never
     overwrite one another.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if root is None:
-        raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
-    return f"{root.rstrip('/')}/hitpath/{job}/{uuid.uuid4().hex}"
+    return f"{checkpoint_root(spark)}/hitpath/{job}/{uuid.uuid4().hex}"
 
 
 def ingest_backend_orders(spark: SparkSession, base_dir: str) -> DataFrame:
