@@ -152,6 +152,17 @@ def successor_changes(journey: DataFrame) -> DataFrame:
     )
 
 
+def distinct_journey_points(journey: DataFrame) -> DataFrame:
+    """Distinct (visit, time, order id, point) of journey rows, with ``rows``, the number of rows each stands for.
+
+    All columns are made to depend on the count. Filters on them then stay above the grouping, so that
+    several results derived from it share one scan and one shuffle.
+    """
+    keys = [*SESSION_KEY, "time", "transactionid", "locationLon", "locationLat"]
+    counted = journey.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+    return counted.select(*(F.when(F.col("rows") > 0, F.col(key)).alias(key) for key in keys), "rows")
+
+
 def _changed_steps(journey: DataFrame, scope: str) -> DataFrame:
     """Per-step rows (scope key and ``step``) whose pair with step ``n + 1`` holds a ``Changed`` pair.
 
@@ -174,7 +185,8 @@ def _changed_steps(journey: DataFrame, scope: str) -> DataFrame:
     complete point, kept only when it is ``n + 1``). In visitor scope the
     per-session steps are combined per (visitor, step), and the successor
     side only counts visits with a start time. As in the pair join, rows
-    with a NULL key part never pair.
+    with a NULL key part never pair. ``journey`` may also be the result of
+    :func:`distinct_journey_points`.
     """
     if scope not in SCOPES:
         raise ValueError(f"scope must be one of {SCOPES}")
@@ -182,7 +194,7 @@ def _changed_steps(journey: DataFrame, scope: str) -> DataFrame:
     lat, lon = F.col("locationLat"), F.col("locationLon")
     complete = lat.isNotNull() & lon.isNotNull()
     per_time = journey.groupBy(*SESSION_KEY, "time").agg(
-        F.count(F.lit(1)).alias("rows"),
+        (F.sum("rows") if "rows" in journey.columns else F.count(F.lit(1))).alias("rows"),
         F.min(F.when(complete, lat)).alias("lat_lo"),
         F.max(F.when(complete, lat)).alias("lat_hi"),
         F.min(F.when(complete, lon)).alias("lon_lo"),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -176,56 +174,28 @@ def funnel_order_reach(sessions: DataFrame) -> DataFrame:
     checkout hit lies between the first home hit and the last confirmation
     hit. Equal times count as in order.
 
-    Each row is reduced in place to its first home time and last checkout
-    and confirmation times, and the rows of a visit combine map-side, so
-    hit arrays never cross the network. Only rows with a checkout hit are
-    joined, as one array of checkout times per row, to the bounds of visits
-    that can still reach the confirmation, and the two day-and-platform
-    tallies are small.
+    Each row is reduced in place to its first home time, last confirmation
+    time and distinct checkout times. One grouping pools them per visit, where
+    copies of a row add nothing, so hit arrays never cross the network.
     """
-    visit = ["operatingSystem", *SESSION_KEY]
+    checkouts = F.array_sort(F.array_distinct(_screen_times(CHECKOUT_SCREEN)))
     per_row = sessions.select(
-        *visit,
+        "operatingSystem",
+        *SESSION_KEY,
         F.array_min(_screen_times(HOME_SCREEN)).alias("home"),
-        F.array_max(_screen_times(CHECKOUT_SCREEN)).alias("checkout"),
+        F.when(F.size(checkouts) > 0, checkouts).alias("checkouts"),
         F.array_max(_screen_times(CONFIRMATION_SCREEN)).alias("confirmation"),
     )
-    visits = per_row.groupBy(*visit).agg(
-        F.min("home").alias("first_home"),
-        F.max("checkout").alias("last_checkout"),
-        F.max("confirmation").alias("last_confirmation"),
+    visits = per_row.groupBy("operatingSystem", *SESSION_KEY).agg(
+        F.min("home").alias("home"),
+        F.flatten(F.collect_set("checkouts")).alias("checkouts"),
+        F.max("confirmation").alias("confirmation"),
     )
-    day = utc_day_of_epoch_seconds(F.col("visitStartTime")).alias("day")
-    tally = visits.groupBy(day, "operatingSystem").agg(
+    return visits.groupBy(utc_day_of_epoch_seconds(F.col("visitStartTime")).alias("day"), "operatingSystem").agg(
         F.count(F.lit(1)).alias("visits"),
-        F.count("first_home").alias("reached_home"),
-        F.count_if(F.col("last_checkout") >= F.col("first_home")).alias("reached_checkout"),
-    )
-
-    bounds = visits.where(
-        (F.col("last_checkout") >= F.col("first_home")) & (F.col("last_confirmation") >= F.col("first_home"))
-    ).select(*[F.col(c).alias(f"_{c}") for c in visit], "first_home", "last_confirmation")
-    checkout_times = _screen_times(CHECKOUT_SCREEN)
-    checkouts = sessions.where(F.size(checkout_times) > 0).select(*visit, checkout_times.alias("checkout_times"))
-    same_visit = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in visit])
-    between = F.exists(
-        "checkout_times", lambda t: t.between(F.col("first_home"), F.col("last_confirmation"))
-    )
-    confirmed = checkouts.join(bounds, same_visit).where(between).select(*visit).distinct()
-    completed = confirmed.groupBy(day.alias("_day"), F.col("operatingSystem").alias("_os")).agg(
-        F.count(F.lit(1)).alias("reached_confirmation")
-    )
-
-    joined = tally.join(
-        completed,
-        F.col("day").eqNullSafe(F.col("_day")) & F.col("operatingSystem").eqNullSafe(F.col("_os")),
-        "left",
-    )
-    return joined.select(
-        "day",
-        "operatingSystem",
-        "visits",
-        "reached_home",
-        "reached_checkout",
-        F.coalesce("reached_confirmation", F.lit(0)).cast("bigint").alias("reached_confirmation"),
+        F.count("home").alias("reached_home"),
+        F.count_if(F.exists("checkouts", lambda t: t >= F.col("home"))).alias("reached_checkout"),
+        F.count_if(F.exists("checkouts", lambda t: t.between(F.col("home"), F.col("confirmation")))).alias(
+            "reached_confirmation"
+        ),
     )

@@ -11,7 +11,7 @@ from hitpath.functions.geo import haversine_m, points_equal
 from hitpath.functions.timeparts import seconds_between, utc_day_of_timestamp
 from hitpath.operators.hits import SESSION_KEY, explode_hits, hit_dimensions, session_order_ids
 from hitpath.operators.joins import left_join_nonnull_keys
-from hitpath.operators.journey import changed_step_keys, user_journey
+from hitpath.operators.journey import changed_step_keys, distinct_journey_points, user_journey
 
 ORDER_LOCATION_COLUMNS = ["fullvisitorid", "transactionid", "locationLat", "locationLon"]
 
@@ -272,9 +272,12 @@ def order_locations(journey: DataFrame) -> DataFrame:
 
 
 def changed_visitor_orders(journey: DataFrame, scope: str = "session") -> DataFrame:
-    """Order locations of visitors with a ``Changed`` consecutive-step pair (in ``scope``)."""
-    changed = changed_step_keys(journey, scope)
-    return order_locations(journey).join(changed, "fullvisitorid", "left_semi")
+    """Order locations of visitors with a ``Changed`` consecutive-step pair (in ``scope``).
+
+    Both the order locations and the changed visitors come from one grouping of the journey.
+    """
+    points = distinct_journey_points(journey)
+    return order_locations(points).join(changed_step_keys(points, scope), "fullvisitorid", "left_semi")
 
 
 def reconcile_orders(changed_orders: DataFrame, backend_orders: DataFrame) -> DataFrame:

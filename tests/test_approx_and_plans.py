@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from hitpath import jobs
-from hitpath.plans import conversion_sql, visits_sql
+from hitpath.plans import conversion_sql, orders, visits_sql
+from hitpath.sources.tables import Tables
 
 from conftest import data_dir, duck_for
 
@@ -88,3 +89,12 @@ def test_scans_read_only_the_hit_fields_they_use(spark, name):
     plan = getattr(jobs, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "eventLabel" not in plan
     assert "landingScreenName" not in plan
+
+
+@pytest.mark.parametrize("scope", ["session", "visitor"])
+def test_changed_address_outcomes_read_the_sessions_once(spark, scope):
+    t = Tables(spark, data_dir("sf0.001"))
+    result = orders.changed_address_outcomes(t.sessions, t.backend_orders, scope)
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("FileScan") == 2, plan  # sessions and backend orders
