@@ -75,10 +75,11 @@ SELECT fullvisitorid, order_placed, order_delivered, location_matched FROM recon
 DROPOFF_DISTANCE_MATCH = with_ctes(SESSION_PAIRS, _RECONCILED) + """,
 measured AS (
     SELECT *,
+           CASE WHEN dropoff.lat + dropoff.lon + locationLat + locationLon IS NOT NULL THEN
            2 * 6371008.8 * asin(sqrt(least(1.0, greatest(0.0,
                pow(sin(radians(dropoff.lat - locationLat) / 2), 2)
                + cos(radians(locationLat)) * cos(radians(dropoff.lat))
-                 * pow(sin(radians(dropoff.lon - locationLon) / 2), 2))))) AS distance_m
+                 * pow(sin(radians(dropoff.lon - locationLon) / 2), 2))))) END AS distance_m
     FROM reconciled
 )
 SELECT fullvisitorid, transactionid, locationLat, locationLon, backendOrderId, distance_m,
@@ -176,10 +177,11 @@ FROM firsts f JOIN recovered r USING (frontendOrderId)
 CUSTOMER_DROPOFF_MISMATCH = with_ctes(_ATTEMPTS) + """
 SELECT backendOrderId, frontendOrderId,
        geopointCustomer.lon = geopointDropoff.lon AND geopointCustomer.lat = geopointDropoff.lat AS exact_match,
+       CASE WHEN geopointDropoff.lat + geopointDropoff.lon + geopointCustomer.lat + geopointCustomer.lon IS NOT NULL THEN
        2 * 6371008.8 * asin(sqrt(least(1.0, greatest(0.0,
            pow(sin(radians(geopointDropoff.lat - geopointCustomer.lat) / 2), 2)
            + cos(radians(geopointCustomer.lat)) * cos(radians(geopointDropoff.lat))
-             * pow(sin(radians(geopointDropoff.lon - geopointCustomer.lon) / 2), 2))))) AS distance_m
+             * pow(sin(radians(geopointDropoff.lon - geopointCustomer.lon) / 2), 2))))) END AS distance_m
 FROM attempts
 WHERE geopointCustomer IS NOT NULL AND geopointDropoff IS NOT NULL
 """

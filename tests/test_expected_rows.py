@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from hitpath.operators.hits import dimension_pivot, explode_hits, hit_dimensions
+from hitpath.operators.hits import dimension_pivot, explode_hits, flatten_hits, hit_dimensions, located_hits
 from hitpath.operators.journey import user_journey
 from hitpath.plans import conversion, locations, orders, quality, visitors, visits
 from hitpath.sources.tables import BACKEND_ORDERS_SCHEMA, LOOKUP_REQUESTS_SCHEMA, SCREEN_STAGES_SCHEMA
@@ -187,3 +187,21 @@ def test_order_ids_of_hit_and_dimension_are_compared(spark):
     rows = sessions_df(spark, [session(hits=[*(named(*pair) for pair in pairs), named(None, None)])])
     got = orders.order_id_source_mismatch(rows).collect()
     assert {(r.transactionId, r.dim_order_id): r.agreement for r in got} == pairs and len(got) == 4
+
+
+def test_flat_and_located_hits(spark):
+    rows = sessions_df(spark, [UNSORTED, NO_HITS])
+    flat = flatten_hits(rows).select("fullvisitorid", "visitNumber", "operatingSystem", "hitNumber", "time", "hour", "type")
+    expect(flat, [("b", 1, None, n, at, 9, "EVENT") for n, at in ((2, 50), (1, 20), (3, 20))])
+    expect(located_hits(hit_dimensions(rows)), [("b", 3, 2000, 50, "search", None, 0.0, None)])
+
+
+def test_drop_offs_within_a_radius(spark):
+    near = (float(Q[0]), float(Q[1]) + 0.0001)
+    attempts = [(1, "o1", "late", None, None, NOON), (2, "o1", None, None, near, NOON), (3, "o1", None, None, DOOR, NOON)]
+    found = orders.dropoff_distance_match(
+        sessions_df(spark, [MOVED, NEXT_DAY, UNSORTED]), spark.createDataFrame(attempts, BACKEND_ORDERS_SCHEMA)
+    )
+    got = {r.backendOrderId: (r.transactionid, r.distance_m and round(r.distance_m), r.within_radius) for r in found.collect()}
+    assert got[1] == ("o1", None, None) and got[2] == ("o1", 11, True)
+    assert got[3][1] > 10_000 and got[3][2] is False and len(got) == 3
