@@ -1,18 +1,23 @@
 """Removes passages that earlier documents already hold, by aligning documents line by line.
 
-Every line points to its earliest holder only, so a line in millions of documents finds as few partners as a
-rare one. A document is aligned with each holder of its shared lines by a patience diff: lines that occur in
-both anchor the alignment, the longest ordered run of anchors aligns the documents, and neighbouring anchors
-form common blocks. Anchors out of order form moved blocks. Blocks of at least ``min_words`` words are deleted
-from the later document.
+Every line, and every shortest run of neighbouring lines with ``min_words`` words, points to its earliest holder
+only, so a line in millions of documents finds as few partners as a rare one. A document is aligned with each
+holder by a patience diff: lines that occur in both anchor the alignment, the longest ordered run of anchors
+aligns the documents, and neighbouring anchors form common blocks. Anchors out of order form moved blocks.
+Blocks of at least ``min_words`` words are deleted from the later document, and so are runs that both hold.
+
+The shortest runs from each line on and up to each line cover every longer passage, so a passage of short lines
+is found in whichever earlier document holds it, also where its single lines are older or repeat.
 """
 
 from __future__ import annotations
 
 import hashlib
-from bisect import bisect_left
+from array import array
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,10 +77,31 @@ def common_blocks(new: list, old: list) -> list[list[int]]:
     return blocks
 
 
-def repeated_lines(new: list, sizes: list[int], old: list, min_words: int) -> list[int]:
-    """Numbers of the lines of ``new`` to delete: long enough common blocks, and later repeats of their lines."""
+def line_runs(lines: list, sizes: list[int], min_words: int) -> Iterator[tuple[int, list[int]]]:
+    """Hash and line numbers of the shortest runs of two or more lines with ``min_words`` words; they skip blank lines."""
+    solid = [i for i, line in enumerate(lines) if line is not None]
+    words = [0, *accumulate(sizes[i] for i in solid)]
+    runs = {(a, bisect_left(words, words[a] + min_words)) for a in range(len(solid))}
+    runs |= {(bisect_right(words, words[b] - min_words) - 1, b) for b in range(1, len(words))}
+    for a, b in sorted(runs):
+        if a >= 0 and b < len(words) and b - a > 1:
+            run = array("q", [lines[i] for i in solid[a:b]]).tobytes()
+            yield int.from_bytes(hashlib.blake2b(run, digest_size=8).digest(), "little", signed=True), solid[a:b]
+
+
+def repeated_lines(new: list, sizes: list[int], old: list, old_runs: list[int], min_words: int) -> list[int]:
+    """Numbers of the lines of ``new`` to delete: long enough common blocks and runs, and later repeats of their lines.
+
+    A long line's second copy within ``new`` takes its short neighbours along only if ``old`` has a second copy too.
+    """
     solid = [i for i, line in enumerate(new) if line is not None]
     found: set = set()
+    if shared := set(old_runs):
+        first: dict = {}
+        copies = {i for i in solid if first.setdefault(new[i], i) != i and sizes[i] >= min_words}
+        for run, places in line_runs(new, sizes, min_words):
+            if run in shared and copies.isdisjoint(places):
+                found.update(places)
     for block in common_blocks(new, old):
         if sum(sizes[solid[a]] for a in block) >= min_words:
             found.update(solid[a] for a in block)
@@ -98,24 +124,26 @@ def deduplicate_lines(
     def split(rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, text_id, text in rows:
             lines = text.split("\n")
-            yield key, text_id, [line_hash(line) for line in lines], [len(line.split()) for line in lines]
+            hashes, sizes = [line_hash(line) for line in lines], [len(line.split()) for line in lines]
+            yield key, text_id, hashes, sizes, [run for run, _ in line_runs(hashes, sizes, min_words)]
 
     known = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull())
-    schema = f"id {kind}, text_id long, lines array<long>, sizes array<int>"
+    schema = f"id {kind}, text_id long, lines array<long>, sizes array<int>, runs array<long>"
     table = saved(map_rows(known.select(id_col, mark, text_col), split, schema, batch=500), "lines")
 
-    lines = table.select("id", F.explode(F.array_distinct("lines")).alias("line")).where("line is not null")
+    lines = table.select("id", F.explode(F.array_union("lines", "runs")).alias("line")).where("line is not null")
     holders = lines.groupBy("line").agg(F.min("id").alias("holder"), F.max("id").alias("last"))
     holders = holders.where("holder < last").select("line", "holder")
     pairs = saved(lines.join(holders, "line").where("holder < id").select("id", "holder").distinct(), "line-pairs")
 
     def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for key, text_id, new, sizes, old in rows:
-            if gone := repeated_lines(new, sizes, old, min_words):
+        for key, text_id, new, sizes, *old in rows:
+            if gone := repeated_lines(new, sizes, *old, min_words):
                 yield key, text_id, len(new), gone, [sizes[i] for i in gone]
 
-    old = table.select(F.col("id").alias("holder"), F.col("lines").alias("old")).distinct()
-    both = pairs.join(table.distinct(), "id").join(old, "holder").select("id", "text_id", "lines", "sizes", "old")
+    old = table.select(F.col("id").alias("holder"), F.col("lines").alias("old"), F.col("runs").alias("old_runs")).distinct()
+    both = pairs.join(table.distinct(), "id").join(old, "holder")
+    both = both.select("id", "text_id", "lines", "sizes", "old", "old_runs")
     gone = map_rows(both, compare, f"id {kind}, text_id long, n int, gone array<int>, words array<int>")
     gone = gone.groupBy("id", "text_id", "n").agg(F.flatten(F.collect_list(F.arrays_zip("gone", "words"))).alias("gone"))
 

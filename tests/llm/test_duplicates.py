@@ -135,6 +135,25 @@ def test_passages_stay_only_in_the_earliest_document(spark):
     assert texts == sorted(want, key=str)
 
 
+def test_passages_of_short_lines_go_whichever_document_holds_them(spark):
+    notice = "Licensed under the terms that the file beside this one gives"
+    docs = [
+        (1, f"one two three\nalpha\n{notice}"),
+        (2, "four five six\nbeta"),
+        (3, "seven eight nine ten\ngamma"),
+        (4, f"delta\none two three\n\nfour five six\nseven eight nine ten\nepsilon\n{notice}\nSee there."),
+        (5, "zeta\none two three\nfour five six\nseven eight nine ten\neta"),
+        (6, f"theta\n{notice}\nSee there.\nalpha"),
+        (7, "beta\nbeta\none two three\nfour five six\nbeta\nseven eight nine ten"),
+        (8, "beta\niota\nbeta\nkappa\nbeta\none two three\nfour five six\nbeta\nseven eight nine ten"),
+    ]
+    got = line_dedup.deduplicate_lines(spark.createDataFrame(docs, "doc_id long, text string").repartition(3))
+    texts = {r.doc_id: r.text for r in got.collect()}
+    assert [texts[i] for i in (1, 2, 3, 7)] == [dict(docs)[i] for i in (1, 2, 3, 7)]
+    assert texts[4] == "delta\none two three\n\nfour five six\nseven eight nine ten\nepsilon\nSee there."
+    assert (texts[5], texts[6], texts[8]) == ("zeta\neta", "theta\nalpha", "beta\niota\nbeta\nkappa")
+
+
 def test_every_long_repeated_line_goes(spark):
     folder = data_dir("sf0.001")
     before = {r.doc_id: r.text or "" for r in queries.table(spark, folder, "documents").collect()}
