@@ -47,9 +47,9 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Piece ids of every document, and whether decoding them gives the text again."""
-    pieces = piece_encoding.encode_pieces(docs, queries.tokenizer_path(queries.PIECE_MODEL), spans=False)
-    return pieces.select("doc_id", "ids", F.size("ids").alias("n_tokens"), "lossless")
+    """Piece ids of every document with their source byte spans, and whether decoding them gives the text again."""
+    pieces = piece_encoding.encode_pieces(docs, queries.tokenizer_path(queries.PIECE_MODEL))
+    return pieces.select("doc_id", "ids", F.size("ids").alias("n_tokens"), "lossless", "starts", "ends")
 
 
 STAGES = [

@@ -157,11 +157,6 @@ class PieceEncoder:
         lengths = self.lengths[ids]
         return ids, lengths, lengths > 0
 
-    def ids(self, text: str | None) -> np.ndarray:
-        """The ids alone, which is faster."""
-        normal = self.normalise(text or "")[0]
-        return self._ids(normal) if self.by_word else np.array(self.plain.encode(normal), "<u4")
-
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids, and the first and last + 1 byte of the original text that each piece stands for."""
         text = text or ""
@@ -188,14 +183,12 @@ def piece_encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
-def encode_pieces(
-    docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", spans: bool = True
-) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Piece ids of every document, their source byte spans, and the text decoded from the ids.
 
-    Returns the id, ``ids``, ``starts`` and ``ends`` (byte offsets, end exclusive; null without ``spans``),
-    ``decoded`` and ``lossless``, whether that is the text again. Null texts count as empty and have no pieces. Repeated rows and null ids keep their rows;
-    other columns are ignored.
+    Returns the id, ``ids``, ``starts`` and ``ends`` (byte offsets, end exclusive), ``decoded`` and
+    ``lossless``, whether that is the text again. Null texts count as empty and have no pieces. Repeated rows
+    and null ids keep their rows; other columns are ignored.
     """
     store, inside = file_system(model_file)
     with store.open_input_stream(inside) as file:
@@ -204,9 +197,9 @@ def encode_pieces(
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
         encoder = piece_encoder(model)
         for key, text in rows:
-            ids, *where = encoder.encode(text) if spans else (encoder.ids(text), None, None)
+            ids, starts, ends = encoder.encode(text)
             decoded = encoder.decode(ids)
-            yield key, ids.astype(np.int32), *where, decoded, decoded == (text or "")
+            yield key, ids.astype(np.int32), starts, ends, decoded, decoded == (text or "")
 
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"`{id_col}` {kind}, ids array<int>, starts array<long>, ends array<long>, decoded string, lossless boolean"

@@ -100,13 +100,15 @@ def benchmark_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def piece_digests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Piece count of each document with digests of its ids and of the text decoded from them."""
-    pieces = piece_encoding.encode_pieces(table(spark, base_dir, "documents"), tokenizer_path(PIECE_MODEL), spans=False)
+    """Piece count and source byte spans of each document, with digests of its ids and of the text decoded from them."""
+    pieces = piece_encoding.encode_pieces(table(spark, base_dir, "documents"), tokenizer_path(PIECE_MODEL))
     return pieces.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        "starts",
+        "ends",
     )
 
 

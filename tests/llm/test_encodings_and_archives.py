@@ -42,6 +42,17 @@ def test_piece_digests_match_the_library(spark, folder):
     assert sorted((str(r.doc_id), r.n_tokens, r.ids_sha256, r.decoded_sha256) for r in got) == sorted(want)
 
 
+def test_piece_digests_come_with_the_source_of_every_piece(spark):
+    library = SentencePieceProcessor(model_file=queries.tokenizer_path(queries.PIECE_MODEL))
+    texts = {r.doc_id: r.text or "" for r in queries.table(spark, data_dir("sf0.001"), "documents").collect()}
+    for r in queries.piece_digests(spark, data_dir("sf0.001")).collect():
+        raw, ids = texts[r.doc_id].encode(), library.encode(texts[r.doc_id])
+        assert len(r.starts) == len(r.ends) == r.n_tokens
+        for piece, start, end in zip(ids, r.starts, r.ends):
+            if not library.is_byte(piece):
+                assert raw[start:end].decode().replace(" ", "▁") in (name := library.id_to_piece(piece), name[1:])
+
+
 def test_pieces_of_odd_texts_and_their_spans(odd_docs, no_docs):
     path = queries.tokenizer_path(queries.PIECE_MODEL)
     library = SentencePieceProcessor(model_file=path)

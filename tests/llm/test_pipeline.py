@@ -32,6 +32,8 @@ def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path):
     assert set(docs) <= set(got) and 2002 in got
     assert not set(got) & {*junk, 2000, 2001, 3000}
     assert all(r.lossless and r.n_tokens == len(r.ids) for r in got.values())
+    assert all(len(r.starts) == len(r.ends) == r.n_tokens for r in got.values())
+    assert all(r.ends[-1] == len(docs[k].encode()) for k, r in got.items() if k in docs)
 
 
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
