@@ -3,8 +3,8 @@
 Emails, IP addresses, card and phone numbers that pass their checks are the seeds. The one or two words
 before a seed are lexical patterns. Patterns and the values they precede form a graph: a pattern's confidence is
 the share of its distinct values that are known for a kind, and values behind confident patterns become known in
-turn, for a few rounds. Numbers of a fitting length that no strict pattern accepts are found this way, such as
-phone numbers without a country code after words that usually precede phone numbers.
+turn, for a few rounds. Values of a fitting form that no strict pattern accepts are found this way, such as
+phone numbers without a country code after words that usually precede phone numbers, or spelled-out emails.
 
 Everything is made of Spark's own functions. Texts are read once; only matches with a little context move on.
 """
@@ -26,6 +26,22 @@ PATTERNS = {
     "card": r"(?=[0-9](?:[ -]?[0-9]){6})[0-9]++(?:[ -][0-9]++)*+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+_BYTE = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])(?![0-9])"
+_HEX = "[0-9A-Fa-f]"
+_NAME = "[A-Za-z0-9-]++"
+_DIGITS = r"(?:[0-9]++|\([0-9]++\)(?=[ ./-]?[0-9]))"
+#: Forms that count only in a fitting context, tried in this order.
+LOOSE = "|".join([
+    # IP addresses of version 6, and of version 4 with bracketed dots or a masked part
+    rf"(?<![0-9A-Za-z:.])(?=:*{_HEX})(?={_HEX}{{0,4}}(?::{_HEX}{{1,4}}){{0,6}}::|(?:{_HEX}{{1,4}}:){{7}}{_HEX})[0-9A-Fa-f:]{{3,39}}+(?![0-9A-Za-z:])",
+    rf"(?<![0-9.])(?=[0-9.]{{1,12}}+[\[(xX*]){_BYTE}(?:(?:\.|\[\.\]|\(\.\))(?:{_BYTE}|[xX*]{{1,3}}+)){{3}}",
+    # emails without a dot, or with "at" and "dot" spelled out
+    rf"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++(?:@{_NAME}(?:\.{_NAME})*+"
+    rf"| ?[\[(](?i:at)[\])] ?{_NAME}(?:(?:\.| ?[\[(](?i:dot)[\])] ?){_NAME})++| (?i:at) {_NAME}(?: (?i:dot) {_NAME})++)",
+    # numbers with brackets, dots and slashes
+    rf"(?=(?:[ (]{{0,2}}[0-9][) ./-]{{0,3}}){{7}}){_DIGITS}(?:(?: / |[ ./-])?+{_DIGITS})*+",
+])
+PATTERNS["loose"] = LOOSE
 #: Digits that a number found by its context may have.
 DIGITS = {"card": (12, 19), "phone": (7, 15)}
 CONTEXT = 48
@@ -42,7 +58,7 @@ def passes_check(kind: str) -> Column:
         return F.forall(F.split("value", r"\."), lambda part: part.cast("double") <= 255)
     if kind == "card":
         return size.between(12, 19) & F.call_function("luhn_check", digits("value"))
-    return size.between(9, 15) if kind == "phone" else F.lit(True)
+    return size.between(9, 15) if kind == "phone" else F.lit(kind == "email")
 
 
 def matches(text: Column, kind: str) -> Column:
@@ -83,9 +99,41 @@ def with_patterns(spans: DataFrame) -> DataFrame:
     return spans.withColumn("pattern", F.explode(found.when(F.size(words) == 1, F.array(F.array_join(one, " ")))))
 
 
+def item() -> Column:
+    """One spelling for all forms of a value: the digits of a number, or an address in lower case with @ and dots."""
+    address = F.regexp_replace(F.lower("value"), r" ?[\[(]at[\])] ?| at ", "@")
+    address = F.regexp_replace(address, r" ?[\[(](?:dot|\.)[\])] ?| dot ", ".")
+    number = F.col("kind").isin("card", "phone") | ((F.col("kind") == "loose") & ~F.col("value").rlike(r"[^0-9 ()./-]|\(\.\)"))
+    return F.when(number, digits("value")).otherwise(address)
+
+
 def fits(kind: str) -> Column:
-    low, high = DIGITS[kind]
-    return F.length("item").between(low, high)
+    """True if the text in column ``item`` has the form of the kind."""
+    if kind in DIGITS:
+        low, high = DIGITS[kind]
+        return F.col("item").rlike(f"^[0-9]{{{low},{high}}}$")
+    return F.col("item").contains("@") if kind == "email" else F.col("item").rlike("^[^@]*[.:][^@]*$")
+
+
+def fits_column(name: str) -> Column:
+    """True if ``item`` has the form of the kind in the column ``name``."""
+    found = F.lit(False)
+    for kind in KINDS:
+        found = found | ((F.col(name) == kind) & fits(kind))
+    return found
+
+
+def apart(spans: DataFrame, better: Column) -> DataFrame:
+    """``spans`` without those that overlap a ``better`` one and are not ``better`` themselves."""
+    until = lambda *order: Window.partitionBy("row").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    marked = spans.select(
+        "*",
+        better.alias("better"),
+        F.max(F.when(better, F.col("end"))).over(until("start", "kind")).alias("end_before"),
+        F.min(F.when(better, F.col("start"))).over(until(F.desc("start"), F.desc("kind"))).alias("start_after"),
+    )
+    free = (F.coalesce("end_before", "start") <= F.col("start")) & (F.coalesce("start_after", "end") >= F.col("end"))
+    return marked.where(F.col("better") | free).select(spans.columns)
 
 
 def confident_patterns(edges: DataFrame, confidence: float, support: int, rounds: int) -> DataFrame:
@@ -103,10 +151,7 @@ def confident_patterns(edges: DataFrame, confidence: float, support: int, rounds
         good = hits.join(total, "pattern").where((F.col("hits") >= support) & (F.col("hits") >= confidence * F.col("total")))
         good = saved(good.select("pattern", "kind"), "patterns")
         if turn + 1 < rounds:
-            fitting = F.lit(False)
-            for kind in DIGITS:
-                fitting = fitting | ((F.col("kind") == kind) & fits(kind))
-            more = plain.join(good, "pattern").where(fitting).select("item", "kind")
+            more = plain.join(good, "pattern").where(fits_column("kind")).select("item", "kind")
             known = saved(known.unionAll(more).distinct(), "known-items")
     return good
 
@@ -128,33 +173,31 @@ def find_personal_data(
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = saved(
         docs.select(
-            F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), *(matches(text, k).alias(k) for k in KINDS)
+            F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), *(matches(text, k).alias(k) for k in PATTERNS)
         ),
         "matches",
     )
     spans = located(found, KINDS[0])
-    for kind in KINDS[1:]:
+    for kind in [*KINDS[1:], "loose"]:
         spans = spans.unionAll(located(found, kind))
-    spans = saved(spans.where("strict or kind = 'card'"), "spans")
-
-    item = F.when(F.col("kind").isin("card", "phone"), digits("value")).otherwise(F.lower("value"))
-    near = saved(with_patterns(spans.withColumn("item", item)), "contexts")
+    spans = spans.withColumn("item", item())
+    possible = fits("email") | fits("ip") | fits("card") | fits("phone")
+    spans = spans.where(F.col("strict") | (F.col("kind").isin("card", "loose") & possible))
+    # a loose form replaces the parts of it that look like a card number
+    spans = apart(apart(spans, F.col("strict")), F.col("strict") | (F.col("kind") == "loose"))
+    spans = saved(spans, "spans")
+
+    near = saved(with_patterns(spans), "contexts")
     edges = near.select("pattern", "item", F.when(F.col("strict"), F.col("kind")).alias("kind")).distinct()
     good = confident_patterns(edges, confidence, support, rounds).withColumnRenamed("kind", "guess")
-    fitting = F.lit(False)
-    for kind in DIGITS:
-        fitting = fitting | ((F.col("guess") == kind) & fits(kind))
-    new = near.where("not strict").join(good, "pattern").where(fitting)
+    new = near.where("not strict").join(good, "pattern").where(fits_column("guess"))
     new = new.groupBy("row", "start", "end").agg(F.min("guess").alias("kind"), F.lit(False).alias("strict"))
 
     columns = ["row", "start", "end", "kind", "strict"]
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     every = spans.where("strict").select(columns).unionAll(new.select(columns))
     every = every.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", rank.alias("rank"), "kind", "end", "strict"))).alias("spans"))
-    strict = F.filter("spans", lambda s: s["strict"])
-    free = lambda s: ~F.exists("fixed", lambda x: (x["start"] < s["end"]) & (s["start"] < x["end"]))
-    every = every.withColumn("fixed", strict).withColumn("spans", F.filter("spans", lambda s: s["strict"] | free(s)))
     none = F.array().cast(every.schema["spans"].dataType)
-    return found.select("row", "id").join(every.drop("fixed"), "row", "left").select(
+    return found.select("row", "id").join(every, "row", "left").select(
         F.col("id").alias(id_col), F.coalesce("spans", none).alias("spans")
     )

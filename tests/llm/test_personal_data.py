@@ -90,3 +90,25 @@ def test_contexts_discover_numbers_without_country_code(spark):
     assert all([(k, s) for k, s, _ in spans[100 + i]] == [("phone", False)] for i in range(10))
     assert all(re.fullmatch(r"[0-9]{3}-[0-9]{3}-[0-9]{4}", spans[100 + i][0][2]) for i in range(10))
     assert all(spans[200 + i] == [] for i in range(30))
+
+
+def test_contexts_discover_other_forms(spark):
+    seeds = {
+        "phone me at": [f"+1 555 010 {i:04}" for i in range(40)],
+        "write to": [f"user{i}@example.org" for i in range(40)],
+        "server address": [f"10.0.{i}.7" for i in range(40)],
+    }
+    forms = {
+        "phone me at": ["(555) 123-4567", "555.123.4567", "(030) 12 34 56", "030 / 123456", "555-123-4567"],
+        "write to": ["jane [at] example [dot] org", "jane at example dot org", "jane@localhost", "jane(at)example.org"],
+        "server address": ["2001:db8::17", "10[.]0[.]0[.]9", "192.168.1.x"],
+    }
+    kinds = dict(zip(seeds, ["phone", "email", "ip"]))
+    texts = [(f"Please {words} {value}, thanks", None) for words in seeds for value in seeds[words]]
+    texts += [(f"Please {words} {value}. 20 more", (kinds[words], value)) for words in forms for value in forms[words]]
+    texts += [(f"The part {value} is sold out", ()) for words in forms for value in forms[words]]
+    df = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(texts)], "doc_id long, text string")
+    for r in personal_data.find_personal_data(df).collect():
+        text, want = texts[r.doc_id]
+        got = [(s.kind, text[s.start : s.end]) for s in r.spans if not s.strict]
+        assert got == ([want] if want else []), text
