@@ -10,6 +10,9 @@ words are ordered by their document frequency in the whole corpus, rarest first,
 
 Blocks are runs of words twice as long as the template, one starting every template length, so
 every notice lies whole in some block, however its lines are wrapped.
+
+Some notices differ in one word only. A matching block is ``decisive`` when it also holds a word that similar
+notices lack, and the version that the label names.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,9 +50,12 @@ NOTICES = [
     ("cc-by-sa", "This work is licensed under a Creative Commons Attribution ShareAlike 4.0 International License"),
 ]
 
+#: Words that a version number follows.
+VERSION_WORDS = {b"version", b"v", b"license", b"licence"}
+
 SCHEMA = (
     "n_words long, phrases array<struct<label: string, first_word: long>>, "
-    "blocks array<struct<label: string, first_word: long, last_word: long, containment: double>>"
+    "blocks array<struct<label: string, first_word: long, last_word: long, containment: double, decisive: boolean>>"
 )
 
 
@@ -61,9 +68,26 @@ class Template:
         self.order = {w: i for i, w in enumerate(sorted(set(words), key=lambda w: (frequency.get(w, 0), w)))}
         self.need = max(1, math.ceil(threshold * len(self.order) - 1e-9))
         self.prefix = frozenset(w for w, i in self.order.items() if i <= len(self.order) - self.need)
-
-    def blocks(self, words: list[bytes]) -> Iterator[tuple[str, int, int, float]]:
-        """(label, first word, last word, containment) of the matching stretches, overlapping blocks merged."""
+        self.versions = {w for w in plain_words(label) if w.isdigit() and w in self.order}
+        #: for each similar notice, the words that it lacks
+        self.own: list[set[bytes]] = []
+
+    def set_apart(self, others: list[Template]) -> None:
+        """Note what tells this notice from those whose full text would match it too."""
+        for other in others:
+            own = self.order.keys() - other.order.keys()
+            if other.label != self.label and own and len(self.order) - len(own) >= self.need:
+                self.own.append(own)
+
+    def decisive(self, words: list[bytes]) -> bool:
+        """Whether the words can't be a similar notice or another version; words may be split, as in "share alike"."""
+        pairs = list(pairwise(words))
+        held = {*words, *(a + b for a, b in pairs)}
+        versions = {b for a, b in pairs if a in VERSION_WORDS} | {w[1:] for w in words if w[:1] == b"v"}
+        return self.versions <= versions and not any(held.isdisjoint(own) for own in self.own)
+
+    def blocks(self, words: list[bytes]) -> Iterator[tuple[str, int, int, float, bool]]:
+        """(label, first word, last word, containment, decisive) of the matching stretches, overlapping blocks merged."""
         if len(words) < self.need or self.prefix.isdisjoint(words):
             return
         places: dict[int, list[tuple[int, int]]] = defaultdict(list)
@@ -76,9 +100,10 @@ class Template:
             ranks = {rank for _, rank in places[block]}
             if len(self.order) - min(ranks) < self.need or len(ranks) < self.need:
                 continue
-            found = (places[block][0][0], places[block][-1][0], len(ranks) / len(self.order))
+            held = words[block * self.length : (block + 2) * self.length]
+            found = (places[block][0][0], places[block][-1][0], len(ranks) / len(self.order), self.decisive(held))
             if last and found[0] <= last[1]:
-                last = (min(last[0], found[0]), max(last[1], found[1]), max(last[2], found[2]))
+                last = (min(last[0], found[0]), max(last[1], found[1]), max(last[2], found[2]), last[3] or found[3])
             else:
                 if last:
                     yield self.label, *last
@@ -130,13 +155,15 @@ def scan_licenses(
     """
     frequency = notice_word_frequencies(docs, text_col, notices)
     templates = [Template(label, notice, frequency, threshold) for label, notice in notices]
+    for template in templates:
+        template.set_apart(templates)
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, text in rows:
             words = plain_words(text)
             named = [{"label": label, "first_word": at} for label, at in phrase_places(words, phrases)]
             blocks = [
-                dict(zip(("label", "first_word", "last_word", "containment"), block))
+                dict(zip(("label", "first_word", "last_word", "containment", "decisive"), block))
                 for template in templates
                 for block in template.blocks(words)
             ]

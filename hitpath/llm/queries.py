@@ -70,6 +70,7 @@ def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     found = license_scan.scan_licenses(table(spark, base_dir, "documents"))
     base = F.array_distinct("phrases.label")
     starts = F.col("phrases.first_word")
+    noticed = F.filter("blocks", lambda b: b["decisive"])["label"]
     return found.select(
         "doc_id",
         "n_words",
@@ -77,7 +78,7 @@ def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
         F.array_min(starts).alias("first_word"),
         F.array_max(starts).alias("last_word"),
         joined(base).alias("base_labels"),
-        joined(F.array_union(base, F.col("blocks.label"))).alias("labels"),
+        joined(F.array_union(base, noticed)).alias("labels"),
         F.when(F.size("phrases") > 0, 1.0)
         .otherwise(F.coalesce(F.array_max("blocks.containment"), F.lit(0.0)))
         .alias("score"),

@@ -174,6 +174,26 @@ def test_notice_blocks_match_unfiltered_search(spark):
     assert total > 40
 
 
+def test_similar_notices_get_their_own_labels(spark, tmp_path):
+    creative = "This work is licensed under a Creative Commons Attribution{} 4.0 International License"
+    gnu = "This work is licensed under the GNU General Public License, {}"
+    texts = {
+        creative.format(" NonCommercial"): "cc-by-nc",
+        creative.format("-Non-Commercial"): "cc-by-nc",
+        creative.format("-ShareAlike"): "cc-by-sa",
+        creative.format("-Share Alike"): "cc-by-sa",
+        creative.format("-NonCommercial-ShareAlike"): "cc-by-nc,cc-by-sa",
+        creative.format(""): "",
+        gnu.format("version 3"): "gpl-3",
+        gnu.format("v3"): "gpl-3",
+        gnu.format("version 2"): "",
+    }
+    rows = list(enumerate(texts))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r.labels for r in queries.license_notices(spark, str(tmp_path)).collect()}
+    assert {text: got[i] for i, text in rows} == texts
+
+
 # --- benchmark windows -----------------------------------------------------------------
 
 
