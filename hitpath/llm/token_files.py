@@ -62,10 +62,9 @@ def unpack_block(data: bytes, at: int = 0) -> tuple[np.ndarray, int]:
 
 
 def singly_spaced(text: str) -> bool:
-    """True if no two white-space characters meet and those between words are spaces and line breaks."""
+    """True if every gap between words is one space or one line break, with at most one more character around."""
     body = text.strip()
-    gaps = body.count(" ") + body.count("\n")
-    return gaps == max(0, len(body.split()) - 1) and len(text) - len(body) <= 1 and "\0" not in text
+    return len(text) - len(body) <= 1 and " ".join(body.split()) == body.replace("\n", " ") and "\0" not in text
 
 
 class TextEncoder(dict):
@@ -74,14 +73,16 @@ class TextEncoder(dict):
     Byte-level vocabularies split texts before every single space and around single line breaks, so a text's
     ids are those of its words in a row. A word of letters, with at most one full stop or comma, is a piece for
     the library's merge model; everything else goes through the whole tokenizer. The dictionary maps words
-    to their ids as bytes. Other kinds of tokenizers get whole texts.
+    to their ids as bytes and is emptied after ``words`` words, some 100 MB by default. Other kinds of tokenizers
+    get whole texts. With ``plain_specials``, the strings of special tokens in a text are ordinary text.
     """
 
-    def __init__(self, tokenizer_file: str, words: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, words: int = 500_000, plain_specials: bool = False):
         from tokenizers import Tokenizer, models, pre_tokenizers
 
         super().__init__()
         self.library = Tokenizer.from_file(tokenizer_file)
+        self.library.encode_special_tokens = plain_specials
         self.model, split = self.library.model, self.library.pre_tokenizer
         self.by_word = (
             self.library.normalizer is None
