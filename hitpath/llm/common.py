@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -28,12 +29,16 @@ def plain_words(text: str | None) -> list[bytes]:
 
 
 def map_rows(
-    df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str, batch: int = 2000
+    df: DataFrame,
+    function: Callable[[Iterator[tuple]], Iterable[tuple]],
+    schema: str,
+    batch: int = 2000,
+    batch_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Apply ``function`` to the rows of each partition, as tuples in the order of ``df``'s columns.
 
-    Rows are read lazily and results leave in batches of at most ``batch`` rows, so a
-    partition is never held in memory as a whole.
+    Rows are read lazily. Results leave in batches of at most ``batch`` rows, and a batch that has reached
+    ``batch_bytes`` leaves at once, so a worker holds one row more than that at most, however long texts are.
     """
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
@@ -45,17 +50,28 @@ def map_rows(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[tuple] = []
+        held = 0
         for row in function(rows(batches)):
             out.append(row)
-            if len(out) == batch:
+            held += sum(map(_size, row))
+            if len(out) == batch or held >= batch_bytes:
                 yield _batch(out, arrow)
-                out = []
+                out, held = [], 0
         if out:
             yield _batch(out, arrow)
 
     return df.mapInArrow(run, schema)
 
 
+def _size(value: object) -> int:
+    """About the bytes that a result value takes."""
+    if isinstance(value, np.ndarray):
+        return value.nbytes
+    if isinstance(value, (str, bytes)):
+        return len(value)
+    return 8 * len(value) if isinstance(value, list) else 8
+
+
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     columns = [pa.array(values, type=field.type) for values, field in zip(zip(*rows), schema)]
     return pa.RecordBatch.from_arrays(columns, schema=schema)
