@@ -94,9 +94,12 @@ class CharacterMap:
 
 
 class PieceEncoder:
-    """Encodes and decodes texts with one model, keeping the source span of every piece."""
+    """Encodes and decodes texts with one model, keeping the source span of every piece.
 
-    def __init__(self, model: bytes, words: int = 1_000_000):
+    It remembers the pieces of up to ``words`` words, some 15 MB by default.
+    """
+
+    def __init__(self, model: bytes, words: int = 1 << 16):
         from sentencepiece import SentencePieceProcessor
 
         spec = dict(read_fields(dict(read_fields(model)).get(3, b"")))
@@ -157,6 +160,9 @@ class PieceEncoder:
         lengths = self.lengths[ids]
         return ids, lengths, lengths > 0
 
+    def ids(self, text: str) -> np.ndarray:
+        return self._pieces(self.normalise(text)[0])[0]
+
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids, and the first and last + 1 byte of the original text that each piece stands for."""
         text = text or ""

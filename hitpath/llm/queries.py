@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hitpath.llm import (
     decontamination,
+    fill_in_middle,
     license_scan,
     line_dedup,
     near_duplicates,
@@ -20,6 +21,8 @@ from hitpath.llm import (
     piece_encoding,
     quality_classifier,
     quality_rules,
+    source_mix,
+    token_alignment,
     token_files,
     web_archive,
 )
@@ -161,3 +164,33 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(line(F.col("base")), 256).alias("base_sha256"),
         line(F.col("spans")).alias("spans"),
     )
+
+
+def middle_filling_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document cut at two line ends with its middle moved last, and digests of the result and of the text restored from it."""
+    outputs = fill_in_middle.fill_in_middle(table(spark, base_dir, "documents"))
+    return fill_in_middle.restore_texts(outputs).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2("text", 256).alias("restored_sha256"),
+    )
+
+
+def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document the mix of all sources takes, with the target of its source."""
+    documents, mix = source_mix.mix_sources(table(spark, base_dir, "documents"))
+    taken = mix.groupBy("row").agg(F.sum("words").alias("taken"))
+    return documents.join(taken, "row", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")
+    )
+
+
+def aligned_tokenizers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common its links are in all documents."""
+    files = tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_MODEL)
+    documents, _ = token_alignment.align_tokenizers(table(spark, base_dir, "documents"), *files)
+    return documents

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from odd_rows import no_docs, odd_docs
 
 from hitpath.llm import piece_encoding, queries, token_files, web_archive
-from hitpath.llm.common import file_system
+from hitpath.llm.common import file_system, map_rows
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -126,6 +126,27 @@ def test_token_files_of_odd_texts(odd_docs, no_docs):
     assert token_files.read_token_documents(token_files.write_token_files(no_docs, path)).count() == 0
 
 
+@pytest.mark.parametrize("plain_specials", [False, True])
+def test_ids_of_random_texts_are_the_librarys(plain_specials):
+    path = queries.tokenizer_path(queries.BYTE_TOKENIZER)
+    library, known = Tokenizer.from_file(path), token_files.TextEncoder(path, 500, plain_specials)
+    library.encode_special_tokens = plain_specials
+    draw = random.Random(5)
+    words = ["Total", "é", "5", "it's", "漢字", "end.", "a,b", "<|endoftext|>", "x\x1cy", "'tis", "٣", "…", "\0", "\u200b", "I'll,"]
+    gaps = [*" " * 12, *"\n" * 6, "\t", "\xa0", "  ", "\n\n", "\n\n\n", " \n", "\n ", "\x1c", "\u2003", "\r\n", "", "\x85"]
+    for _ in range(5000):
+        text = "".join(draw.choice(words) + draw.choice(gaps) for _ in range(draw.randrange(1, 8)))
+        text = draw.choice([*gaps, "", "", ""]) + text
+        assert known.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_batches_close_by_size(spark):
+    rows = spark.range(6, numPartitions=1)
+    texts = map_rows(rows, lambda found: ((i, "x" * (50 if i == 2 else 1)) for (i,) in found), "id long, text string", batch_bytes=40)
+    sizes = texts.mapInArrow(lambda batches: (b.select(["id"]) for b in batches), "id long")
+    assert sorted(r.id for r in sizes.collect()) == list(range(6))
+
+
 def test_blocks_round_trip():
     draw = np.random.default_rng(2)
     for high in (1, 2, 300, 60_000, 2**32):
