@@ -10,6 +10,7 @@ vocabulary lacks, all take that character's span.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -96,7 +97,7 @@ class CharacterMap:
 class PieceEncoder:
     """Encodes and decodes texts with one model, keeping the source span of every piece.
 
-    It remembers the pieces of up to ``words`` words, some 15 MB by default.
+    It remembers the pieces of up to ``words`` words, some 15 MB by default, and of the last text.
     """
 
     def __init__(self, model: bytes, words: int = 1 << 16):
@@ -117,7 +118,7 @@ class PieceEncoder:
         #: pieces never cross the start of a word, so words can be encoded one by one
         self.by_word = any(b is not None for b in spelled) and not any(SPACE in p.lstrip(SPACE) for p in pieces)
         self.known: dict[str, bytes] = {}
-        self.most = words
+        self.held, self.most = 0, words
 
     def normalise(self, text: str) -> tuple[str, np.ndarray, np.ndarray]:
         """Normalised text, and the source characters (first, last + 1) of each of its characters."""
@@ -143,11 +144,14 @@ class PieceEncoder:
             words = _WORD_STARTS.split(normal)
         else:
             words = normal.replace(SPACE, "\0" + SPACE).split("\0")
-        if len(self.known) > self.most:
+        if self.held > self.most:
             self.known.clear()
+            self.held = 0
         if new := list(set(words).difference(self.known)):
             for word, ids in zip(new, self.plain.encode(new, num_threads=1)):
-                self.known[word] = np.array(ids, "<u4").tobytes()
+                self.known[word] = array("I", ids).tobytes()
+            # a word counts once for every hundred characters begun
+            self.held += len(new) + sum(map(len, new)) // 100
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
     def _pieces(self, normal: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -160,9 +164,6 @@ class PieceEncoder:
         lengths = self.lengths[ids]
         return ids, lengths, lengths > 0
 
-    def ids(self, text: str) -> np.ndarray:
-        return self._pieces(self.normalise(text)[0])[0]
-
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids, and the first and last + 1 byte of the original text that each piece stands for."""
         text = text or ""

@@ -14,6 +14,8 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -92,42 +94,93 @@ def piece_tokens(encoder: PieceEncoder) -> list[bytes]:
     return [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(names)]
 
 
+class AlignedWord(NamedTuple):
+    """Tokens of both tokenizers, their links (pairs of ids in one number each, as bytes) and their groups as text."""
+
+    n_a: int
+    n_b: int
+    links: bytes
+    groups: bytes
+
+
 class TextAligner:
-    """Aligns texts with one pair of tokenizers."""
+    """Aligns texts with one pair of tokenizers.
+
+    Both tokenizers end a token where a word ends, so texts are put together from aligned words. The words that a
+    batch of texts adds are aligned in one go, as if they were one text, and up to ``words`` of them are remembered.
+    """
 
-    def __init__(self, byte_tokenizer: str, piece_model: bytes):
-        self.a = TextEncoder(byte_tokenizer, words=1 << 17, plain_specials=True)
+    def __init__(self, byte_tokenizer: str, piece_model: bytes, words: int = 1 << 18):
+        self.a = TextEncoder(byte_tokenizer, words=1 << 10, plain_specials=True)
         self.b = PieceEncoder(piece_model)
         self.bytes_a, self.bytes_b = byte_level_tokens(self.a), piece_tokens(self.b)
         self.sizes_a, self.sizes_b = (np.array([*map(len, x)], np.int64) for x in (self.bytes_a, self.bytes_b))
-        #: how each token is written: A within a group, A at its end, then the same for B
+        #: pieces with a line break would tie the words around it together
+        self.by_word = self.a.by_word and self.b.by_word and sum(b"\n" in x for x in self.bytes_b) == 1
+        #: how ids are written: A within a group and at its end, B within a group, at its end and at the end of a word
         n, m = len(self.bytes_a), len(self.bytes_b)
-        self.written = [f"{i}{mark}".encode() for mark, count in ((",", n), ("|", n), (",", m), (";", m)) for i in range(count)]
-
-    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
-        """Ids of both tokenizers, or None if the text is empty or either doesn't spell it."""
-        if not text:
+        marks = ((",", n), ("|", n), (",", m), (";", m), ("\n", m))
+        self.written = [f"{i}{mark}".encode() for mark, count in marks for i in range(count)]
+        self.known: dict[str, AlignedWord | None] = {}
+        self.held, self.most = 0, words
+
+    def align_texts(self, texts: list[str | None]) -> list[AlignedWord | None]:
+        """One result for each text; None if it is empty or a tokenizer doesn't spell it again byte for byte."""
+        split = self.a.split if self.by_word else lambda text: [text]
+        parts = [[*filter(None, split(" " + text))] if text else [] for text in texts]
+        if self.held > self.most:
+            self.known.clear()
+            self.held = 0
+        if new := list(set().union(*parts).difference(self.known)):
+            self.learn(new)
+            # a word counts once for every hundred characters begun
+            self.held += len(new) + sum(map(len, new)) // 100
+        return [self.joined([*map(self.known.__getitem__, words)]) for words in parts]
+
+    @staticmethod
+    def joined(words: list[AlignedWord | None]) -> AlignedWord | None:
+        if not words or None in words:
             return None
-        spaced = " " + text
-        a, b, raw = self.a.encode(spaced), self.b.ids(text), spaced.encode()
-        spelled = (b"".join(map(spell.__getitem__, ids.tolist())) for spell, ids in ((self.bytes_a, a), (self.bytes_b, b)))
-        return (a, b) if all(x == raw for x in spelled) else None
-
-    def align(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        return align(np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b]))
-
-    def write_groups(self, a: np.ndarray, b: np.ndarray, upto_a: np.ndarray, upto_b: np.ndarray) -> bytes:
-        """Groups as text: A ids, a bar and B ids, in order; ``1,2|3;4|5,6`` for two groups."""
+        n_a, n_b, links, groups = zip(*words)
+        return AlignedWord(sum(n_a), sum(n_b), b"".join(links), b";".join(groups))
+
+    def learn(self, words: list[str]) -> None:
+        """Align new words."""
+        coded = [self.a.ids_of(word) for word in words]
+        pieces = self.b.plain.encode([word.replace(" ", SPACE) for word in words], num_threads=1)
+        a, b = np.frombuffer(b"".join(coded), "<u4").astype(np.int64), np.fromiter(chain.from_iterable(pieces), np.int64)
+        raw = "".join(words).encode()
+        if any(b"".join(map(spell.__getitem__, ids.tolist())) != raw for spell, ids in ((self.bytes_a, a), (self.bytes_b, b))):
+            # halves are tried until each word that can't be spelled stands alone
+            if len(words) == 1:
+                self.known[words[0]] = None
+                return
+            self.learn(words[: len(words) // 2])
+            self.learn(words[len(words) // 2 :])
+            return
+        upto_a, upto_b, links_a, links_b = align(np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b]))
+        n_a, n_b = [len(x) // 4 for x in coded], [*map(len, pieces)]
+        groups = self.write_groups(a, b, upto_a, upto_b, np.cumsum(n_b)).split(b"\n")
+        stops = (8 * np.searchsorted(links_a, np.cumsum(n_a))).tolist()
+        links = (a[links_a] << 32 | b[links_b]).tobytes()
+        own = [links[start:stop] for start, stop in zip([0, *stops], stops)]
+        self.known.update(zip(words, map(AlignedWord, n_a, n_b, own, groups)))
+
+    def write_groups(
+        self, a: np.ndarray, b: np.ndarray, upto_a: np.ndarray, upto_b: np.ndarray, words: np.ndarray
+    ) -> bytes:
+        """Groups as text: A ids, a bar and B ids, in order; ``1,2|3;4|5,6`` for two groups, and a line for each word."""
         n, m = len(self.bytes_a), len(self.bytes_b)
-        marks_a, marks_b = a.astype(np.int64), b.astype(np.int64) + 2 * n
+        marks_a, marks_b = a.copy(), b + 2 * n
         marks_a[upto_a - 1] += n
         marks_b[upto_b - 1] += m
+        marks_b[words - 1] += m
         # a group's A ids stand after all B ids of the groups before it, and its B ids after its A ids
         sizes_a, sizes_b = np.diff(upto_a, prepend=0), np.diff(upto_b, prepend=0)
         out = np.empty(len(a) + len(b), np.int64)
         out[np.arange(len(a)) + np.repeat(upto_b - sizes_b, sizes_a)] = marks_a
         out[np.arange(len(b)) + np.repeat(upto_a, sizes_b)] = marks_b
-        return b"".join(map(self.written.__getitem__, out.tolist()))[:-1]
+        return b"".join(map(self.written.__getitem__, out.tolist()))
 
 
 @cache
@@ -204,18 +257,16 @@ def align_tokenizers(
         aligner, block = text_aligner(byte_tokenizer, model), Block()
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                for key, text in zip(*(column.to_pylist() for column in batch.slice(at, 500).columns)):
-                    ids = aligner.encode(text)
-                    if ids is None:
+            for at in range(0, batch.num_rows, 100):
+                keys, texts = (column.to_pylist() for column in batch.slice(at, 100).columns)
+                for key, found in zip(keys, aligner.align_texts(texts)):
+                    if found is None:
                         block.add((key, 0, 0, 0, 0, "", ""), np.empty(0, np.int64))
                         continue
-                    a, b = ids
-                    upto_a, upto_b, links_a, links_b = aligner.align(a, b)
-                    groups = aligner.write_groups(a, b, upto_a, upto_b)
+                    links, groups = np.frombuffer(found.links, np.int64), found.groups
                     kept = groups.decode() if keep_groups else None
-                    row = (key, len(a), len(b), len(upto_a), len(links_a), hashlib.sha256(groups).hexdigest(), kept)
-                    block.add(row, a[links_a].astype(np.int64) << 32 | b[links_b])
+                    digest = hashlib.sha256(groups).hexdigest()
+                    block.add((key, found.n_a, found.n_b, groups.count(b"|"), len(links), digest, kept), links)
                     if block.held >= block_links:
                         yield from block.batches(number, arrow)
                         number, block = number + 1, Block()

@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -27,6 +28,8 @@ from hitpath.llm.common import file_system, map_rows, saved, shared_folder
 BLOCK = 1024
 PERCENTILE = 95
 HEADER = np.dtype([("minimum", "<u4"), ("width", "u1"), ("ids", "<u2"), ("exceptions", "<u2")])
+#: Longer words, such as texts without spaces, are encoded anew each time.
+LONGEST_KNOWN = 100
 _CHUNKS = re.compile(r"(?<=\S)(?= \S)")
 
 
@@ -62,9 +65,11 @@ def unpack_block(data: bytes, at: int = 0) -> tuple[np.ndarray, int]:
 
 
 def singly_spaced(text: str) -> bool:
-    """True if every gap between words is one space or one line break, with at most one more character around."""
-    body = text.strip()
-    return len(text) - len(body) <= 1 and " ".join(body.split()) == body.replace("\n", " ") and "\0" not in text
+    """True if every gap between words is one space or one line break, and no more than one character stands on either side."""
+    left = text.lstrip()
+    body = left.rstrip()
+    around = max(len(text) - len(left), len(left) - len(body))
+    return around <= 1 and " ".join(body.split()) == body.replace("\n", " ") and "\0" not in text
 
 
 class TextEncoder(dict):
@@ -96,28 +101,38 @@ class TextEncoder(dict):
         printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
         others = (b for b in range(256) if b not in printable)
         self.letters = {b: 256 + i for i, b in enumerate(others)}
+        self.space = chr(self.letters[32])
 
-    def __missing__(self, word: str) -> bytes:
+    def ids_of(self, word: str) -> bytes:
+        """Ids of a word that :meth:`split` returned, as bytes."""
         if word.removeprefix(" ").isalpha():
-            pieces = self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))
-            ids = b"".join([piece.id.to_bytes(4, "little") for piece in pieces])
-        elif word[-1:] in (".", ",") and word[:-1].removeprefix(" ").isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
-        else:
-            ids = np.array(self.library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = ids
+            if word.isascii():
+                spelled = word.replace(" ", self.space)
+            else:
+                spelled = word.encode().decode("latin-1").translate(self.letters)
+            return array("I", [piece.id for piece in self.model.tokenize(spelled)]).tobytes()
+        if word[-1:] in (".", ",") and word[:-1].removeprefix(" ").isalpha():
+            return self[word[:-1]] + self[word[-1]]
+        return np.array(self.library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.ids_of(word)
+        if len(word) <= LONGEST_KNOWN:
+            self[word] = ids
         return ids
 
-    def encode(self, text: str) -> np.ndarray:
+    def split(self, text: str) -> list[str]:
+        """The text in parts whose ids don't depend on one another; some may be empty."""
         if not self.by_word:
-            return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4")
+            return [text]
         if singly_spaced(text):
-            words = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-        else:
-            words = _CHUNKS.split(text)
+            return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+        return _CHUNKS.split(text)
+
+    def encode(self, text: str) -> np.ndarray:
         if len(self) > self.most:
             self.clear()
-        return np.frombuffer(b"".join([self[word] for word in words]), "<u4")
+        return np.frombuffer(b"".join([self[word] for word in self.split(text)]), "<u4")
 
 
 @cache
