@@ -57,7 +57,10 @@ def shuffled_documents(docs: DataFrame, id_col: str, text_col: str, source_col:
         F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), F.col(id_col).cast("string"), text).alias("order"),
     )
-    rows = saved(rows.withColumn("bucket", F.shiftrightunsigned("order", 48)), "document-sizes")
+    rows = saved(rows, "document-sizes")
+    # about as many buckets as rows in a bucket, so that neither kind of window grows large
+    bits = (rows.count().bit_length() + 1) // 2
+    rows = rows.withColumn("bucket", F.shiftrightunsigned("order", 64 - bits) if bits else F.lit(0))
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = rows.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
     buckets = buckets.select(
