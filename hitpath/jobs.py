@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 
 from hitpath.operators import hits as hit_ops
 from hitpath.operators.journey import user_journey as _user_journey
-from hitpath.plans import conversion, locations, orders, quality, visitors, visits
+from hitpath.plans import conversion, locations, order_links, orders, quality, visitors, visits
 from hitpath.sources import ingest
 from hitpath.sources.folders import checkpoint_root
-from hitpath.sources.tables import SESSIONS_SCHEMA, Tables, table_path
+from hitpath.sources.tables import SESSIONS_SCHEMA, CatalogTables, Tables, register_tables, table_path
 from hitpath.streaming import merge, streams
 from hitpath.streaming.changelog import Changelog
 
@@ -299,6 +299,24 @@ def order_to_backend_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     return orders.order_to_backend_lag(t.sessions, t.backend_orders)
 
 
+def link_unmatched_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order confirmations and backend orders without a common id, paired by place and time."""
+    t = _t(spark, base_dir)
+    return order_links.link_unmatched_orders(t.sessions, t.backend_orders, max_lag_s=60)
+
+
+def order_address_trail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where the app's point, the customer's address and the drop-off of an order part."""
+    t = _t(spark, base_dir)
+    return order_links.order_address_trail(t.sessions, t.backend_orders)
+
+
+def address_change_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order outcomes of visitors who changed their address within a visit, and of those who did not."""
+    t = _t(spark, base_dir)
+    return order_links.address_change_impact(t.sessions, t.backend_orders)
+
+
 # --- visitors -------------------------------------------------------------------
 
 
@@ -368,6 +386,17 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/hitpath/{job}/{uuid.uuid4().hex}"
 
 
+def app_order_ledger(spark: SparkSession, base_dir: str | CatalogTables) -> DataFrame:
+    """Every app order with its visit and backend outcome, written as a catalog table.
+
+    The inputs are read from the catalog too; a folder's tables are registered in a database of their own first.
+    """
+    tables = base_dir
+    if not isinstance(tables, CatalogTables):
+        tables = register_tables(spark, base_dir, ["app_sessions", "backend_orders"], f"hitpath_{uuid.uuid4().hex}")
+    return order_links.write_order_ledger(tables)
+
+
 def ingest_backend_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean backend orders table: declared schema, no NULL ids (quarantined), no copies."""
     run_dir = ingest.ingest_backend_orders(spark, table_path(base_dir, "backend_orders"), work_dir(spark, "ingest"))

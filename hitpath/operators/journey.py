@@ -42,6 +42,9 @@ PAIR_COLUMNS = [
 
 SCOPES = ("session", "visitor")
 
+#: Rows of one visitor and step that stay together when the pairs of a large visitor are made.
+BLOCK_ROWS = 1000
+
 
 def funnel_hits(hit_dims: DataFrame, stages: Mapping[str, str] = FUNNEL_STAGES) -> DataFrame:
     """Located hits on a funnel screen (raw screen tested before any ranking)."""
@@ -112,7 +115,33 @@ def _session_step_pairs(journey: DataFrame, how: str) -> DataFrame:
     )
 
 
-def step_pairs(journey: DataFrame, scope: str = "session", how: str = "inner") -> DataFrame:
+def _visitor_step_pairs(journey: DataFrame, block_rows: int) -> DataFrame:
+    """Visitor-scope pairs, with the pairs of a large (visitor, step) spread over many tasks.
+
+    The rows on both sides of such a key are dealt into blocks of about ``block_rows``. Every block of one side meets
+    every block of the other under a key of its own, so no key makes many more than ``block_rows`` squared pairs, and each
+    row is repeated once for each block of the other side. Most keys have one block a side.
+    """
+    key = ["fullvisitorid", "step"]
+    following = _successors(journey, "visitor")
+    rows = journey.groupBy(*key).agg(F.count("*").alias("n"), F.lit(0).cast("bigint").alias("m"))
+    nexts = following.groupBy(*key).agg(F.lit(0).cast("bigint").alias("n"), F.count("*").alias("m"))
+    blocks = lambda name: F.ceil(F.sum(name) / block_rows).alias(name)
+    large = rows.unionAll(nexts).groupBy(*key).agg(blocks("n"), blocks("m")).where("n > 0 and m > 0 and n + m > 2")
+
+    def dealt(side: DataFrame, own: str, other: str, columns: list[str]) -> DataFrame:
+        """``side`` with a block number of its own and one for each block of the other side."""
+        cut = side.join(large, key, "left")
+        own_block = F.pmod(F.xxhash64(*columns), F.coalesce(own, F.lit(1)))
+        all_others = F.sequence(F.lit(0).cast("bigint"), F.coalesce(other, F.lit(1)) - 1)
+        return cut.withColumn(f"_{own}", own_block).withColumn(f"_{other}", F.explode(all_others)).drop("n", "m")
+
+    left = dealt(journey, "n", "m", ["visitId", "visitStartTime", "time", "locationLon", "locationLat", "transactionid"])
+    right = dealt(following, "m", "n", ["next_time", "next_locationLon", "next_locationLat"])
+    return left.join(right, [*key, "_n", "_m"]).drop("_n", "_m")
+
+
+def step_pairs(journey: DataFrame, scope: str = "session", how: str = "inner", block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Pair each journey row with every row of the next step.
 
     ``scope="session"`` pairs within one session key. ``scope="visitor"``
@@ -125,6 +154,8 @@ def step_pairs(journey: DataFrame, scope: str = "session", how: str = "inner") -
         raise ValueError(f"scope must be one of {SCOPES}")
     if scope == "session":
         return _session_step_pairs(journey, how)
+    if how == "inner":
+        return _visitor_step_pairs(journey, block_rows)
     return journey.join(_successors(journey, scope), ["fullvisitorid", "step"], how)
 
 

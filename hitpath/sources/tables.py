@@ -7,6 +7,8 @@ filters into the scan of whatever job consumes it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -173,5 +175,19 @@ class CatalogTables(Tables):
     def __init__(self, spark: SparkSession, database: str | None = None):
         super().__init__(spark, database or "")
 
+    def qualified(self, name: str) -> str:
+        """``name`` as the catalog knows it."""
+        return f"{self.base_dir}.{name}" if self.base_dir else name
+
     def _read(self, name: str) -> DataFrame:
-        return read_catalog_table(self.spark, f"{self.base_dir}.{name}" if self.base_dir else name)
+        return read_catalog_table(self.spark, self.qualified(name))
+
+
+def register_tables(spark: SparkSession, base_dir: str, names: Sequence[str], database: str) -> CatalogTables:
+    """Register tables of a folder in a new catalog database, without copying their files."""
+    spark.sql(f"CREATE DATABASE {database}")
+    for name in names:
+        spark.catalog.createTable(
+            f"{database}.{name}", path=table_path(base_dir, name), source="parquet", schema=SCHEMAS[name]
+        )
+    return CatalogTables(spark, database)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from hitpath import jobs
-from hitpath.plans import conversion_sql, locations_sql, orders_sql, quality_sql, visitors_sql, visits_sql
+from hitpath.plans import conversion_sql, locations_sql, order_links_sql, orders_sql, quality_sql, visitors_sql, visits_sql
 
 from conftest import assert_same_rows, data_dir, duck_for, duck_rows, spark_rows
 
@@ -71,6 +71,10 @@ CASES = {
     "customer_dropoff_mismatch": (jobs.customer_dropoff_mismatch, orders_sql.CUSTOMER_DROPOFF_MISMATCH),
     "order_id_source_mismatch": (jobs.order_id_source_mismatch, orders_sql.ORDER_ID_SOURCE_MISMATCH),
     "order_to_backend_lag": (jobs.order_to_backend_lag, orders_sql.ORDER_TO_BACKEND_LAG),
+    "app_order_ledger": (jobs.app_order_ledger, order_links_sql.APP_ORDER_LEDGER),
+    "link_unmatched_orders": (jobs.link_unmatched_orders, order_links_sql.LINK_UNMATCHED_ORDERS),
+    "order_address_trail": (jobs.order_address_trail, order_links_sql.ORDER_ADDRESS_TRAIL),
+    "address_change_impact": (jobs.address_change_impact, order_links_sql.ADDRESS_CHANGE_IMPACT),
     "session_details": (jobs.session_details, visitors_sql.SESSION_DETAILS_SQL),
     "latest_session": (jobs.latest_session, visitors_sql.LATEST_SESSION),
     "visitor_summary": (jobs.visitor_summary, visitors_sql.VISITOR_SUMMARY),
