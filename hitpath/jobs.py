@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from hitpath.operators import hits as hit_ops
 from hitpath.operators.journey import user_journey as _user_journey
-from hitpath.plans import conversion, locations, order_links, orders, quality, visitors, visits
+from hitpath.plans import conversion, locations, order_links, orders, paths, quality, visitors, visits
 from hitpath.sources import ingest
 from hitpath.sources.folders import checkpoint_root
 from hitpath.sources.tables import SESSIONS_SCHEMA, CatalogTables, Tables, register_tables, table_path
-from hitpath.streaming import merge, streams
+from hitpath.streaming import day_sketches, merge, streams
 from hitpath.streaming.changelog import Changelog
 
 
@@ -210,6 +210,24 @@ def funnel_order_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     return conversion.funnel_order_reach(_t(spark, base_dir).sessions)
 
 
+def time_to_confirmation_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of visits still without a confirmation after each minute, visits that end before included."""
+    return paths.time_to_confirmation_curve(_t(spark, base_dir).sessions)
+
+
+def order_chance_by_screen(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chance to reach order confirmation from each screen before the visit ends."""
+    moves = paths.screen_moves(_t(spark, base_dir).sessions)
+    return paths.order_chance(moves, work_dir(spark, "order_chance_by_screen"))
+
+
+def abandoned_checkout_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Screen sequences found in at least an eighth of the visits that leave at checkout."""
+    out = f"{work_dir(spark, 'abandoned_checkout_sequences')}/paths"
+    paths.abandoned_paths(_t(spark, base_dir).sessions).write.parquet(out)
+    return paths.frequent_sequences(spark.read.parquet(out), min_share=0.125)
+
+
 # --- orders ---------------------------------------------------------------------
 
 
@@ -482,3 +500,29 @@ def stream_visitor_summary(spark: SparkSession, base_dir: str, out: str | None =
         "update",
     )
     return streams.read_visitor_summary(spark, latest, status)
+
+
+def stream_overdue_orders(spark: SparkSession, base_dir: str, out: str | None = None, wait_s: int = 20) -> DataFrame:
+    """App orders that the backend didn't receive within ``wait_s`` seconds."""
+    out = out or work_dir(spark, "stream_overdue_orders")
+    confirmed = _run_stream(
+        streams.confirmed_order_stream(streams.session_stream(spark, base_dir)),
+        f"{out}/confirmed",
+        streams.CONFIRMED_ORDER_SCHEMA,
+        "update",
+    )
+    received = _run_stream(
+        streams.received_order_stream(streams.backend_stream(spark, base_dir)),
+        f"{out}/received",
+        streams.RECEIVED_ORDER_SCHEMA,
+        "update",
+    )
+    return streams.read_overdue_orders(spark, confirmed, received, wait_s)
+
+
+def visitors_over_day_ranges(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Distinct visitors of every week and every four weeks, from stored sketches per day."""
+    out = out or work_dir(spark, "visitors_over_day_ranges")
+    sessions = streams.session_stream(spark, base_dir)
+    day_sketches.sketch_stream(sessions, f"{out}/sketches", f"{out}/checkpoint").awaitTermination()
+    return day_sketches.visitors_over_ranges(spark, f"{out}/sketches", range_days=(7, 28))

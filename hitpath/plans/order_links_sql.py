@@ -77,3 +77,15 @@ SELECT address_changed, count(DISTINCT v.fullvisitorid) AS visitors, count(DISTI
 FROM visitors v LEFT JOIN orders o USING (fullvisitorid)
 GROUP BY address_changed
 """
+
+OVERDUE_ORDERS = with_ctes(HIT_DIMENSIONS) + """,
+orders AS (
+    SELECT fullvisitorid, transactionid, min(visitStartTime * 1000000 + time * 1000) AS shown
+    FROM hit_dims WHERE transactionid IS NOT NULL AND time IS NOT NULL GROUP BY ALL
+)
+SELECT fullvisitorid, transactionid, make_timestamp(shown) AS confirmed_at, make_timestamp(shown + 20000000) AS due_at
+FROM orders o
+WHERE shown + 20000000 < (SELECT max(epoch_us(createdAt)) FROM backend_orders)
+  AND NOT EXISTS (SELECT 1 FROM backend_orders b
+                  WHERE b.frontendOrderId = o.transactionid AND epoch_us(b.createdAt) <= o.shown + 20000000)
+"""

@@ -210,6 +210,58 @@ def order_status_stream(backend: DataFrame) -> DataFrame:
     )
 
 
+# --- overdue orders -------------------------------------------------------------------
+
+CONFIRMED_ORDER_SCHEMA = T.StructType(
+    [
+        T.StructField("fullvisitorid", T.StringType()),
+        T.StructField("transactionid", T.StringType()),
+        T.StructField("confirmed_at", T.TimestampType()),
+    ]
+)
+
+RECEIVED_ORDER_SCHEMA = T.StructType(
+    [
+        T.StructField("transactionid", T.StringType()),
+        T.StructField("first_received", T.TimestampType()),
+        T.StructField("last_received", T.TimestampType()),
+    ]
+)
+
+
+def confirmed_order_stream(sessions: DataFrame) -> DataFrame:
+    """Running earliest instant at which the app showed each visitor's order id."""
+    hits = hit_dimensions(sessions).where(F.col("transactionid").isNotNull() & F.col("time").isNotNull())
+    instant = F.timestamp_micros(F.col("visitStartTime") * 1_000_000 + F.col("time") * 1_000)
+    return hits.groupBy("fullvisitorid", "transactionid").agg(F.min(instant).alias("confirmed_at"))
+
+
+def received_order_stream(backend: DataFrame) -> DataFrame:
+    """Running first and last receipt per app order id; orders without one share a row, which moves the clock too."""
+    return backend.groupBy(F.col("frontendOrderId").alias("transactionid")).agg(
+        F.min("createdAt").alias("first_received"), F.max("createdAt").alias("last_received")
+    )
+
+
+def read_overdue_orders(spark: SparkSession, confirmed: Changelog, received: Changelog, wait_s: int) -> DataFrame:
+    """Orders that the backend hadn't received ``wait_s`` seconds after the app showed them.
+
+    The clock stands at the latest receipt of any order. A late row on either side corrects the answer, and an
+    order stands in it once however often its rows arrive.
+    """
+    receipts = received.read_latest(spark, ["transactionid"])
+    clock = receipts.agg(F.max("last_received")).first()[0]
+    known = receipts.where(F.col("transactionid").isNotNull()).select("transactionid", "first_received")
+    orders = confirmed.read_latest(spark, ["fullvisitorid", "transactionid"])
+    orders = orders.withColumn("due_at", F.timestamp_micros(F.unix_micros("confirmed_at") + wait_s * 1_000_000))
+    in_time = F.coalesce(F.col("first_received") <= F.col("due_at"), F.lit(False))
+    return (
+        orders.join(known, "transactionid", "left")
+        .where(~in_time & (F.col("due_at") < F.lit(clock)))
+        .select("fullvisitorid", "transactionid", "confirmed_at", "due_at")
+    )
+
+
 # --- address change alerts ------------------------------------------------------
 
 ALERT_SCHEMA = T.StructType(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from hitpath import jobs
-from hitpath.plans import conversion_sql, locations_sql, order_links_sql, orders_sql, quality_sql, visitors_sql, visits_sql
+from hitpath.plans import conversion_sql, locations_sql, order_links_sql, orders_sql, paths_sql, quality_sql, visitors_sql, visits_sql
 
 from conftest import assert_same_rows, data_dir, duck_for, duck_rows, spark_rows
 
@@ -75,6 +75,10 @@ CASES = {
     "link_unmatched_orders": (jobs.link_unmatched_orders, order_links_sql.LINK_UNMATCHED_ORDERS),
     "order_address_trail": (jobs.order_address_trail, order_links_sql.ORDER_ADDRESS_TRAIL),
     "address_change_impact": (jobs.address_change_impact, order_links_sql.ADDRESS_CHANGE_IMPACT),
+    "stream_overdue_orders": (jobs.stream_overdue_orders, order_links_sql.OVERDUE_ORDERS),
+    "time_to_confirmation_curve": (jobs.time_to_confirmation_curve, paths_sql.TIME_TO_CONFIRMATION_CURVE),
+    "order_chance_by_screen": (jobs.order_chance_by_screen, paths_sql.ORDER_CHANCE_BY_SCREEN),
+    "abandoned_checkout_sequences": (jobs.abandoned_checkout_sequences, paths_sql.ABANDONED_CHECKOUT_SEQUENCES),
     "session_details": (jobs.session_details, visitors_sql.SESSION_DETAILS_SQL),
     "latest_session": (jobs.latest_session, visitors_sql.LATEST_SESSION),
     "visitor_summary": (jobs.visitor_summary, visitors_sql.VISITOR_SUMMARY),
