@@ -5,14 +5,15 @@ matches a template when it holds at least ``threshold`` of the template's distin
 words are ordered by their document frequency in the whole corpus, rarest first, so that
 
 * prefix filter: a block without any of a template's rarest words can't reach the threshold,
-* length filter: a block with fewer words than the threshold asks for is skipped,
-* positional filter: a block whose rarest shared word stands too late in the order is skipped.
+* length filter: a text with fewer words than the threshold asks for is skipped,
+* positional filter: a block is dropped where too few template words stand in it to reach the threshold.
 
-Blocks are runs of words twice as long as the template, one starting every template length, so
-every notice lies whole in some block, however its lines are wrapped.
+A block is any run of words twice as long as the template. Only blocks that start with a template word need
+a look, and two pointers that move over the places of template words see all of them in one pass. An index from the rarest
+words to the templates names the few templates that a text can match at all.
 
-Some notices differ in one word only. A matching block is ``decisive`` when it also holds a word that similar
-notices lack, and the version that the label names.
+Some notices differ in one word only, and some hold all words of another. A matching block is ``decisive`` when it also
+holds a word that similar notices lack, and the version that the label names, and isn't a longer notice that contains this one.
 """
 
 from __future__ import annotations
@@ -34,6 +35,12 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+_GNU = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public "
+    "License as published by the Free Software Foundation"
+)
+_THIRD = ", either version 3 of the License"
+
 #: (label, notice) pairs: customary wordings of public license notices.
 NOTICES = [
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -41,8 +48,12 @@ NOTICES = [
     ("apache-2", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance "
                  "with the License"),
     ("gpl-3", "This work is licensed under the GNU General Public License, version 3"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-            "General Public License as published by the Free Software Foundation"),
+    ("gpl", _GNU.format("General")),
+    ("lgpl", _GNU.format("Lesser General")),
+    ("agpl", _GNU.format("Affero General")),
+    ("gpl-3", _GNU.format("General") + _THIRD),
+    ("lgpl", _GNU.format("Lesser General") + _THIRD),
+    ("agpl", _GNU.format("Affero General") + _THIRD),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License"),
@@ -50,6 +61,9 @@ NOTICES = [
     ("cc-by-sa", "This work is licensed under a Creative Commons Attribution ShareAlike 4.0 International License"),
 ]
 
+#: Words for the licensed thing, which notices exchange freely.
+GENERIC_WORDS = {b"program", b"library", b"software", b"work", b"file"}
+
 #: Words that a version number follows.
 VERSION_WORDS = {b"version", b"v", b"license", b"licence"}
 
@@ -71,43 +85,49 @@ class Template:
         self.versions = {w for w in plain_words(label) if w.isdigit() and w in self.order}
         #: for each similar notice, the words that it lacks
         self.own: list[set[bytes]] = []
+        #: for each notice that holds all words of this one, the words that it adds
+        self.added: list[set[bytes]] = []
 
     def set_apart(self, others: list[Template]) -> None:
         """Note what tells this notice from those whose full text would match it too."""
         for other in others:
-            own = self.order.keys() - other.order.keys()
-            if other.label != self.label and own and len(self.order) - len(own) >= self.need:
-                self.own.append(own)
+            own, added = self.order.keys() - other.order.keys(), other.order.keys() - self.order.keys()
+            if other.label == self.label or len(self.order) - len(own) < self.need:
+                continue
+            if own - GENERIC_WORDS:
+                self.own.append(own - GENERIC_WORDS)
+            elif added - GENERIC_WORDS:
+                self.added.append(added - GENERIC_WORDS)
 
     def decisive(self, words: list[bytes]) -> bool:
         """Whether the words can't be a similar notice or another version; words may be split, as in "share alike"."""
         pairs = list(pairwise(words))
         held = {*words, *(a + b for a, b in pairs)}
         versions = {b for a, b in pairs if a in VERSION_WORDS} | {w[1:] for w in words if w[:1] == b"v"}
-        return self.versions <= versions and not any(held.isdisjoint(own) for own in self.own)
+        named = self.versions <= versions and not any(held.isdisjoint(own) for own in self.own)
+        return named and not any(added <= held for added in self.added)
 
     def blocks(self, words: list[bytes]) -> Iterator[tuple[str, int, int, float, bool]]:
         """(label, first word, last word, containment, decisive) of the matching stretches, overlapping blocks merged."""
-        if len(words) < self.need or self.prefix.isdisjoint(words):
-            return
-        places: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for at, word in enumerate(words):
-            if (rank := self.order.get(word)) is not None:
-                for block in {max(0, at // self.length - 1), at // self.length}:
-                    places[block].append((at, rank))
-        last: tuple | None = None
-        for block in sorted(places):
-            ranks = {rank for _, rank in places[block]}
-            if len(self.order) - min(ranks) < self.need or len(ranks) < self.need:
-                continue
-            held = words[block * self.length : (block + 2) * self.length]
-            found = (places[block][0][0], places[block][-1][0], len(ranks) / len(self.order), self.decisive(held))
-            if last and found[0] <= last[1]:
-                last = (min(last[0], found[0]), max(last[1], found[1]), max(last[2], found[2]), last[3] or found[3])
-            else:
-                if last:
-                    yield self.label, *last
-                last = found
+        places = [(at, self.order[word]) for at, word in enumerate(words) if word in self.order]
+        held = [0] * len(self.order)
+        distinct, stop, last = 0, 0, None
+        for start, (at, rank) in enumerate(places):
+            while stop < len(places) and places[stop][0] < at + 2 * self.length:
+                distinct += not held[places[stop][1]]
+                held[places[stop][1]] += 1
+                stop += 1
+            if distinct >= self.need:
+                end = places[stop - 1][0]
+                found = (at, end, distinct / len(self.order), self.decisive(words[at : at + 2 * self.length]))
+                if last and at <= last[1]:
+                    last = (last[0], end, max(last[2], found[2]), last[3] or found[3])
+                else:
+                    if last:
+                        yield self.label, *last
+                    last = found
+            held[rank] -= 1
+            distinct -= not held[rank]
         if last:
             yield self.label, *last
 
@@ -157,15 +177,21 @@ def scan_licenses(
     templates = [Template(label, notice, frequency, threshold) for label, notice in notices]
     for template in templates:
         template.set_apart(templates)
+    rarest: dict[bytes, list[int]] = defaultdict(list)
+    for number, template in enumerate(templates):
+        for word in template.prefix:
+            rarest[word].append(number)
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, text in rows:
             words = plain_words(text)
             named = [{"label": label, "first_word": at} for label, at in phrase_places(words, phrases)]
+            possible = sorted({number for word in rarest.keys() & words for number in rarest[word]})
             blocks = [
                 dict(zip(("label", "first_word", "last_word", "containment", "decisive"), block))
-                for template in templates
-                for block in template.blocks(words)
+                for number in possible
+                if len(words) >= templates[number].need
+                for block in templates[number].blocks(words)
             ]
             yield key, len(words), named, blocks
 

@@ -140,7 +140,7 @@ def plain_blocks(words, label, notice, frequency, threshold):
     """Every block by its definition, without filters."""
     own = PLAIN_WORD.findall(lower(notice))
     hits = set()
-    for start in range(0, max(1, len(words)), len(own)):
+    for start in range(max(1, len(words))):
         block = range(start, min(len(words), start + 2 * len(own)))
         shared = {words[i] for i in block} & set(own)
         if len(shared) >= threshold * len(set(own)) - 1e-9:
@@ -177,6 +177,10 @@ def test_notice_blocks_match_unfiltered_search(spark):
 def test_similar_notices_get_their_own_labels(spark, tmp_path):
     creative = "This work is licensed under a Creative Commons Attribution{} 4.0 International License"
     gnu = "This work is licensed under the GNU General Public License, {}"
+    free = (
+        "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+        "as published by the Free Software Foundation"
+    )
     texts = {
         creative.format(" NonCommercial"): "cc-by-nc",
         creative.format("-Non-Commercial"): "cc-by-nc",
@@ -187,6 +191,11 @@ def test_similar_notices_get_their_own_labels(spark, tmp_path):
         gnu.format("version 3"): "gpl-3",
         gnu.format("v3"): "gpl-3",
         gnu.format("version 2"): "",
+        free.format("program", "General"): "gpl",
+        free.format("program", "General") + ", either version 2 of the License": "gpl",
+        free.format("program", "General") + ", either version 3 of the License": "gpl-3",
+        free.format("library", "Lesser General") + ", either version 3 of the License": "lgpl",
+        free.format("program", "Affero General") + ", either version 3 of the License": "agpl",
     }
     rows = list(enumerate(texts))
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
@@ -194,6 +203,15 @@ def test_similar_notices_get_their_own_labels(spark, tmp_path):
     assert {text: got[i] for i, text in rows} == texts
 
 
+def test_edited_notices_are_found_at_every_offset(spark):
+    edited = (
+        "This work by Jane is licensed under a Creative Commons Attribution NonCommercial 3.1 International License"
+    )
+    docs = spark.createDataFrame([(n, "lorem " * n + edited + " ipsum" * 40) for n in range(60)], "doc_id long, text string")
+    for r in license_scan.scan_licenses(docs).collect():
+        assert any(b.label == "cc-by-nc" and b.first_word == r.doc_id for b in r.blocks), r.doc_id
+
+
 # --- benchmark windows -----------------------------------------------------------------
 
 
