@@ -9,9 +9,9 @@ find every partner. Sets that share a word form a bucket.
 
 Buckets can be large, so their pairs are never written out. Every set is first compared with its buckets'
 leaders, the sets with the most shared words, which ties a group of copies to its original. Only sets that
-remain apart from their leader's component are then compared with the other members, behind a second
-parity sketch of fixed size whose Hamming distance must not exceed the difference the threshold allows.
-Every candidate is verified on the full sets.
+remain apart from their leader's component are then compared with the other members. Both comparisons stand behind
+further parity sketches, a short one and for large sets one that grows with the set, whose Hamming distance must not
+exceed the difference the threshold allows. Every candidate that remains is verified on the full sets.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 class Shingles:
     """Hashed shingle sets; each distinct word is hashed once."""
 
-    def __init__(self, size: int, words: int = 1_000_000):
+    def __init__(self, size: int, words: int = 1 << 17):
         self.size, self.most, self.known = size, words, {}
 
     def of(self, text: str | None) -> np.ndarray:
@@ -94,12 +94,18 @@ def bucket_keys(tokens: np.ndarray, threshold: Fraction) -> np.ndarray:
     return np.concatenate(out).view(np.int64)
 
 
-def parity_sketch(tokens: np.ndarray) -> np.ndarray:
-    """A fixed number of bits, each the parity of the tokens that fall on it."""
-    odd = np.bincount((tokens & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
+def parity_sketch(tokens: np.ndarray, words: int = SKETCH_WORDS) -> np.ndarray:
+    """``words`` 64-bit words, a power of two, with each bit the parity of the tokens that fall on it."""
+    odd = np.bincount((tokens & np.uint64(64 * words - 1)).astype(np.int64), minlength=64 * words) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def wide_sketch(tokens: np.ndarray) -> np.ndarray | None:
+    """A sketch of at least two bits a token, or None for sets that the fixed sketch tells apart as well."""
+    words = 1 << (len(tokens) // 32).bit_length()
+    return parity_sketch(tokens, words) if words > SKETCH_WORDS else None
+
+
 def set_digest(tokens: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(tokens.tobytes(), digest_size=8).digest(), "little", signed=True)
 
@@ -114,12 +120,12 @@ def sketch_documents(docs: DataFrame, id_col: str, text_col: str, size: int, thr
             tokens = shingles.of(text)
             digest = set_digest(tokens) if len(tokens) else None
             if digest is None or digest in seen:
-                yield key, len(tokens), digest, None, None
+                yield key, len(tokens), digest, None, None, None
             else:
                 seen.add(digest)
-                yield key, len(tokens), digest, bucket_keys(tokens, threshold), parity_sketch(tokens)
+                yield key, len(tokens), digest, bucket_keys(tokens, threshold), parity_sketch(tokens), wide_sketch(tokens)
 
-    schema = f"id {kind}, n long, digest long, keys array<long>, sketch array<long>"
+    schema = f"id {kind}, n long, digest long, keys array<long>, sketch array<long>, wide array<long>"
     return saved(map_rows(docs.select(id_col, text_col), run, schema, batch=500), "sketches")
 
 
@@ -160,6 +166,26 @@ def verified(pairs: DataFrame, docs: DataFrame, text_col: str, size: int, thresh
     return both.where(shared * down >= union * up).select("a", "b")
 
 
+def plausible(pairs: DataFrame, sketches: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of digests (``a``, ``b``) whose sketches don't rule out a link.
+
+    Large sets have a wide sketch too, whose length grows with the set; the longer one of two is folded to the
+    other's length.
+    """
+    fields = ["n", "sketch", "wide"]
+    one = sketches.select(F.col("digest").alias("a"), *fields)
+    two = sketches.select(F.col("digest").alias("b"), *(F.col(c).alias(f"{c}_b") for c in fields))
+    both = pairs.join(one, "a").join(two, "b").where(within_difference(threshold))
+    length = F.least(F.size("wide"), F.size("wide_b"))
+    xor = lambda x, y: x.bitwiseXOR(y)
+    fold = lambda x: F.when(F.size(x) > length, F.zip_with(F.slice(x, 1, length), F.slice(x, length + 1, length), xor)).otherwise(F.col(x))
+    apart = F.aggregate(F.zip_with(fold("wide"), fold("wide_b"), xor), F.lit(0), lambda n, x: n + F.bit_count(x))
+    up, down = threshold.numerator, threshold.denominator
+    near = apart * (down + up) <= (F.col("n") + F.col("n_b")) * (down - up)
+    alike = F.col("wide").isNull() | F.col("wide_b").isNull() | (F.greatest(F.size("wide"), F.size("wide_b")) > 2 * length) | near
+    return both.where(alike).select("a", "b")
+
+
 def within_difference(threshold: Fraction) -> Column:
     """True where two sketched sets can still reach the threshold."""
     up, down = threshold.numerator, threshold.denominator
@@ -192,7 +218,9 @@ def find_components(
         "leaders",
     )
     pairs = buckets.join(leaders, "key").where("digest <> leader")
-    pairs = saved(pairs.select(F.col("digest").alias("a"), F.col("leader").alias("b")).distinct(), "leader-pairs")
+    pairs = pairs.select(F.col("digest").alias("a"), F.col("leader").alias("b")).distinct()
+    sketches = table.where("keys is not null").select("digest", "n", "sketch", "wide").dropDuplicates(["digest"])
+    pairs = saved(plausible(pairs, sketches, threshold), "leader-pairs")
     links = saved(verified(pairs, docs, text_col, size, threshold), "leader-links")
     roots = connected_components(links)
 
@@ -206,9 +234,9 @@ def find_components(
     placed = saved(placed.select("key", "digest", "root", "apart"), "placed")
     open_keys = placed.where("apart").select("key").distinct()
     open_rows = placed.join(open_keys, "key", "left_semi")
-    sketches = table.where("keys is not null").select("digest", "n", "sketch")
-    sketches = sketches.join(open_rows.select("digest").distinct(), "digest", "left_semi").dropDuplicates(["digest"])
-    open_rows = saved(open_rows.join(sketches, "digest"), "open-buckets")
+    short = table.where("keys is not null").select("digest", "n", "sketch")
+    short = short.join(open_rows.select("digest").distinct(), "digest", "left_semi").dropDuplicates(["digest"])
+    open_rows = saved(open_rows.join(short, "digest"), "open-buckets")
     others = open_rows.select("key", *(F.col(c).alias(f"{c}_b") for c in ("digest", "root", "apart", "n", "sketch")))
     rest = (
         open_rows.where("apart")
@@ -216,7 +244,8 @@ def find_components(
         .where((F.col("root") != F.col("root_b")) & (~F.col("apart_b") | (F.col("digest") < F.col("digest_b"))))
         .where(within_difference(threshold))
     )
-    rest = saved(rest.select(F.col("digest").alias("a"), F.col("digest_b").alias("b")).distinct(), "other-pairs")
+    rest = rest.select(F.col("digest").alias("a"), F.col("digest_b").alias("b")).distinct()
+    rest = saved(plausible(rest, sketches, threshold), "other-pairs")
     more = verified(rest, docs, text_col, size, threshold)
     roots = connected_components(links.unionAll(more))
 

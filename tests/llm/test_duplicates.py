@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from fractions import Fraction
 
 import pytest
 from conftest import data_dir
@@ -188,3 +189,18 @@ def test_longest_rise():
         for i, v in enumerate(values):
             lengths.append(1 + max((lengths[j] for j in range(i) if values[j] < v), default=0))
         assert len(best) == max(lengths)
+
+
+def test_sketches_rule_out_most_pairs_of_large_similar_texts(spark):
+    draw = random.Random(8)
+    shared = [str(draw.random()) for _ in range(4000)]
+    # made-up texts that share half of their words in a row, and one near copy
+    texts = [" ".join(shared[:2000] + [str(draw.random()) for _ in range(2000)]) for _ in range(30)]
+    texts.append(texts[0] + " end")
+    threshold = Fraction("0.8")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    table = near_duplicates.sketch_documents(docs, "doc_id", "text", 5, threshold)
+    digest = {r.id: r.digest for r in table.collect()}
+    pairs = [(digest[i], digest[j]) for i in digest for j in digest if i < j]
+    left = near_duplicates.plausible(spark.createDataFrame(pairs, "a long, b long"), table, threshold).collect()
+    assert {tuple(r) for r in left} == {(digest[0], digest[30])}
