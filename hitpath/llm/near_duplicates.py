@@ -129,10 +129,9 @@ def sketch_documents(docs: DataFrame, id_col: str, text_col: str, size: int, thr
     return saved(map_rows(docs.select(id_col, text_col), run, schema, batch=500), "sketches")
 
 
-def digest_filter(pairs: DataFrame) -> np.ndarray:
-    """A bit map of fixed size that marks the digests in ``pairs``."""
-    digests = pairs.select(F.explode(F.array("a", "b")).alias("digest"))
-    marks = digests.select((F.pmod("digest", F.lit(FILTER_BITS)) + 1).alias("bit")).distinct()
+def bit_map(values: DataFrame, column: str) -> np.ndarray:
+    """A bit map of fixed size that marks the numbers in ``column``."""
+    marks = values.select((F.pmod(column, F.lit(FILTER_BITS)) + 1).alias("bit")).distinct()
     groups = marks.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
     )
@@ -142,9 +141,31 @@ def digest_filter(pairs: DataFrame) -> np.ndarray:
     return out
 
 
+def shared_keys(table: DataFrame) -> DataFrame:
+    """(``digest``, ``key``) of every key that several sets have.
+
+    Most keys have one set. A bit map of the others, which passes few keys too many, keeps them from being moved again.
+    """
+    keys = table.where("keys is not null").select("digest", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low < high")
+    shared = saved(shared.select("key"), "shared-keys")
+    marked = table.sparkSession.sparkContext.broadcast(bit_map(shared, "key"))
+
+    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
+        marks = marked.value
+        for digest, own in rows:
+            own = np.array(own, np.int64)
+            bits = own % FILTER_BITS
+            yield digest, own[(marks[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)]
+
+    kept = map_rows(table.where("keys is not null").select("digest", "keys"), run, "digest long, keys array<long>")
+    return kept.select("digest", F.explode("keys").alias("key")).join(shared, "key").distinct()
+
+
 def verified(pairs: DataFrame, docs: DataFrame, text_col: str, size: int, threshold: Fraction) -> DataFrame:
     """The pairs of digests (``a``, ``b``) whose full sets reach the threshold."""
-    marked = docs.sparkSession.sparkContext.broadcast(digest_filter(pairs))
+    digests = pairs.select(F.explode(F.array("a", "b")).alias("digest"))
+    marked = docs.sparkSession.sparkContext.broadcast(bit_map(digests, "digest"))
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
         shingles, seen, marks = Shingles(size), set(), marked.value
@@ -208,9 +229,7 @@ def find_components(
     """
     threshold = Fraction(str(threshold))
     table = sketch_documents(docs, id_col, text_col, size, threshold)
-    keys = table.where("keys is not null").select("digest", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low < high")
-    buckets = saved(keys.join(shared.select("key"), "key").distinct(), "buckets")
+    buckets = saved(shared_keys(table), "buckets")
 
     weight = buckets.groupBy("digest").agg(F.count("*").alias("weight"))
     leaders = saved(
