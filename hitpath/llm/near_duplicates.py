@@ -24,6 +24,7 @@ from fractions import Fraction
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from hitpath.llm.common import map_rows, saved, space_words
 from hitpath.llm.components import connected_components
@@ -43,27 +44,17 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class Shingles:
-    """Hashed shingle sets; each distinct word is hashed once."""
-
-    def __init__(self, size: int, words: int = 1 << 17):
-        self.size, self.most, self.known = size, words, {}
-
-    def of(self, text: str | None) -> np.ndarray:
-        """Sorted distinct hashes of the shingles; a shorter text is one shingle, an empty one has none."""
-        words = space_words(text)
-        if not words:
-            return np.empty(0, np.uint64)
-        if len(self.known) > self.most:
-            self.known.clear()
-        for word in set(words).difference(self.known):
-            self.known[word] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
-        hashes = np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
-        size = min(self.size, len(words))
-        out = np.full(len(words) - size + 1, size, np.uint64)
-        for i in range(size):
-            out = mixed(out * _MIX + hashes[i : len(words) - size + 1 + i])
-        return np.unique(out)
+def shingle_hashes(text: str | None, size: int) -> np.ndarray:
+    """Sorted distinct hashes of the shingles; a shorter text is one shingle, an empty one has none."""
+    words = space_words(text)
+    if not words:
+        return np.empty(0, np.uint64)
+    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    size = min(size, len(words))
+    out = np.full(len(words) - size + 1, size, np.uint64)
+    for i in range(size):
+        out = mixed(out * _MIX + hashes[i : len(words) - size + 1 + i])
+    return np.unique(out)
 
 
 def band_of(n: int) -> int:
@@ -115,9 +106,9 @@ def sketch_documents(docs: DataFrame, id_col: str, text_col: str, size: int, thr
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        shingles, seen = Shingles(size), set()
+        seen = set()
         for key, text in rows:
-            tokens = shingles.of(text)
+            tokens = shingle_hashes(text, size)
             digest = set_digest(tokens) if len(tokens) else None
             if digest is None or digest in seen:
                 yield key, len(tokens), digest, None, None, None
@@ -168,9 +159,9 @@ def verified(pairs: DataFrame, docs: DataFrame, text_col: str, size: int, thresh
     marked = docs.sparkSession.sparkContext.broadcast(bit_map(digests, "digest"))
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        shingles, seen, marks = Shingles(size), set(), marked.value
+        seen, marks = set(), marked.value
         for (text,) in rows:
-            tokens = shingles.of(text)
+            tokens = shingle_hashes(text, size)
             if len(tokens) and (digest := set_digest(tokens)) not in seen:
                 bit = digest % FILTER_BITS
                 if marks[bit >> 3] >> (bit & 7) & 1:
