@@ -13,6 +13,7 @@ import hashlib
 import uuid
 import zlib
 from collections.abc import Iterator
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ FILE_BYTES = 1 << 30
 #: Ranges closer together than this are read at once, up to READ_BYTES.
 GAP_BYTES = 64 << 10
 READ_BYTES = 8 << 20
+#: Archive bytes that one task reads, in clusters with no more cores than such tasks.
+TASK_BYTES = 128 << 20
 
 
 def digest_of(payload: bytes) -> str:
@@ -30,15 +33,25 @@ def digest_of(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def record_id(page: object, digest: str) -> str:
+    """A record's URI, which holds the page's id, so that a revisit's reference tells the page too."""
+    return f"<urn:uuid:{uuid.uuid4()}>" if page is None else f"<urn:page:{quote(str(page), safe='')}:{digest}>"
+
+
+def page_of(uri: str | None) -> str | None:
+    """The page id, as text, in a record's URI; null where it has none."""
+    return unquote(uri.split(":")[2]) if uri and uri.startswith("<urn:page:") else None
+
+
 def record(page: object, url: str | None, payload: bytes, digest: str, refers_to: object = None) -> bytes:
-    """One compressed archive record; a revisit names the page with the same payload and leaves it out."""
+    """One compressed archive record; a revisit names the record with the same payload and leaves it out."""
     revisit = refers_to is not None
     answer = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = answer if revisit else answer + payload
     head = [
         "WARC/1.1",
         f"WARC-Type: {'revisit' if revisit else 'response'}",
-        f"WARC-Record-ID: <urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{page} {url} {digest}')}>",
+        f"WARC-Record-ID: {record_id(page, digest)}",
         f"WARC-Target-URI: {'%20'.join((url or f'urn:page:{page}').split())}",
         "WARC-Date: 1970-01-01T00:00:00Z",
         f"WARC-Payload-Digest: sha1:{digest}",
@@ -47,7 +60,7 @@ def record(page: object, url: str | None, payload: bytes, digest: str, refers_to
     ]
     if revisit:
         head += ["WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
-        head += [f"WARC-Refers-To: <urn:page:{refers_to}>"]
+        head += [f"WARC-Refers-To: {record_id(refers_to, digest)}"]
     return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n", 3, mtime=0)
 
 
@@ -128,12 +141,22 @@ def joined_ranges(records: list, gap: int = GAP_BYTES, most: int = READ_BYTES) -
 
 
 def read_archives(index: DataFrame, id_col: str = "page_id") -> DataFrame:
-    """Read the records of the given index rows: id, record_type, refers_to, payload (null for revisits) and
-    the length and digest of the full payload. The digest of a stored payload is computed anew."""
+    """Read the records that the given index rows point to: id, record_type, refers_to, payload (null for revisits)
+    and the length and digest of the full payload.
+
+    All of it comes from the archives; the index only says where records lie. The digest of a stored payload is
+    computed anew. An index without rows gives none.
+    """
+    spark = index.sparkSession
     kind = index.schema[id_col].dataType.simpleString()
-    row = F.struct("offset", "length", F.col(id_col).alias("id"), "refers_to")
-    stretches = index.groupBy("file", F.floor(F.col("offset") / READ_BYTES).alias("stretch")).agg(
-        F.sort_array(F.collect_list(row)).alias("records")
+    places = index.select("file", F.floor(F.col("offset") / READ_BYTES).alias("stretch"), "offset", "length")
+    size = places.agg(F.sum("length")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, size // TASK_BYTES)
+    # a stated number of tasks, because Spark would size them by the index, which is far smaller than the archives
+    stretches = (
+        places.repartition(tasks, "file", "stretch")
+        .groupBy("file", "stretch")
+        .agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("records"))
     )
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -146,10 +169,19 @@ def read_archives(index: DataFrame, id_col: str = "page_id") -> DataFrame:
                     for r in group:
                         start = r["offset"] - low
                         headers, size, payload = parse_record(zlib.decompress(data[start : start + r["length"]], 31))
-                        stored = headers["WARC-Type"] == "response"
-                        digest = digest_of(payload) if stored else headers["WARC-Payload-Digest"][5:]
-                        text = payload.decode() if stored else None
-                        yield r["id"], headers["WARC-Type"], r["refers_to"], text, len(payload) if stored else size, digest
-
-    schema = f"`{id_col}` {kind}, record_type string, refers_to {kind}, payload string, payload_bytes long, payload_digest string"
-    return map_rows(stretches.select("file", "records"), run, schema, batch=200)
+                        page, other = page_of(headers["WARC-Record-ID"]), page_of(headers.get("WARC-Refers-To"))
+                        if headers["WARC-Type"] == "response":
+                            yield page, "response", other, payload.decode(), len(payload), digest_of(payload)
+                        else:
+                            yield page, "revisit", other, None, size, headers["WARC-Payload-Digest"][5:]
+
+    schema = "id string, record_type string, refers_to string, payload string, payload_bytes long, payload_digest string"
+    found = map_rows(stretches.select("file", "records"), run, schema, batch=200)
+    return found.select(
+        F.col("id").cast(kind).alias(id_col),
+        "record_type",
+        F.col("refers_to").cast(kind).alias("refers_to"),
+        "payload",
+        "payload_bytes",
+        "payload_digest",
+    )

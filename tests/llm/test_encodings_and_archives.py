@@ -196,6 +196,15 @@ def test_archives_of_odd_pages(spark):
     assert web_archive.read_archives(web_archive.write_archives(df.where("false"))).count() == 0
 
 
+def test_revisits_name_the_record_that_holds_their_payload(spark):
+    pages = spark.createDataFrame([("a:1/é", "same"), ("b 2", "same"), ("", "other")], "page_id string, html string")
+    index = web_archive.write_archives(pages.withColumn("url", F.lit(None).cast("string")))
+    # references come from the archives, whatever the index says
+    got = web_archive.read_archives(index.withColumn("refers_to", F.lit("wrong"))).collect()
+    assert sorted((r.page_id, r.refers_to) for r in got if r.record_type == "revisit") == [("b 2", "a:1/é")]
+    assert sorted(r.page_id for r in got) == ["", "a:1/é", "b 2"]
+
+
 def test_an_archive_is_a_run_of_gzip_members(spark):
     df = spark.createDataFrame([(i, f"http://x.example/{i}", f"page {i}") for i in range(5)], "page_id int, url string, html string")
     for r in web_archive.write_archives(df).select("file").distinct().collect():
