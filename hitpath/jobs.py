@@ -335,6 +335,12 @@ def address_change_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     return order_links.address_change_impact(t.sessions, t.backend_orders)
 
 
+def visitor_delivery_places(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The places each visitor's orders are delivered to, as groups of drop-offs within 50 m of each other."""
+    t = _t(spark, base_dir)
+    return order_links.visitor_delivery_places(t.sessions, t.backend_orders, radius_m=50)
+
+
 # --- visitors -------------------------------------------------------------------
 
 

@@ -89,3 +89,27 @@ WHERE shown + 20000000 < (SELECT max(epoch_us(createdAt)) FROM backend_orders)
   AND NOT EXISTS (SELECT 1 FROM backend_orders b
                   WHERE b.frontendOrderId = o.transactionid AND epoch_us(b.createdAt) <= o.shown + 20000000)
 """
+
+VISITOR_DELIVERY_PLACES = with_ctes(ORDER_IDS).replace("WITH", "WITH RECURSIVE", 1) + f""",
+deliveries AS (
+    SELECT DISTINCT o.fullvisitorid, b.backendOrderId, b.createdAt,
+           {{'lon': b.geopointDropoff.lon, 'lat': b.geopointDropoff.lat}} AS p
+    FROM order_ids o JOIN backend_orders b ON b.frontendOrderId = o.transactionid
+    WHERE b.geopointDropoff.lon + b.geopointDropoff.lat IS NOT NULL
+),
+points AS (SELECT DISTINCT fullvisitorid, p FROM deliveries),
+links AS (
+    SELECT a.fullvisitorid, a.p AS a, b.p AS b
+    FROM points a JOIN points b ON a.fullvisitorid = b.fullvisitorid AND {distance_sql('a.p', 'b.p')} <= 50
+),
+reached AS (
+    SELECT * FROM links
+    UNION
+    SELECT r.fullvisitorid, r.a, l.b FROM reached r JOIN links l ON l.fullvisitorid = r.fullvisitorid AND l.a = r.b
+),
+places AS (SELECT fullvisitorid, a AS p, min(b) AS place FROM reached GROUP BY ALL)
+SELECT fullvisitorid, place.lon AS place_lon, place.lat AS place_lat, count(*) AS deliveries,
+       min(createdAt) AS first_created, max(createdAt) AS last_created
+FROM deliveries JOIN places USING (fullvisitorid, p)
+GROUP BY ALL
+"""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import math
+import random
 
 import pytest
 from conftest import assert_same_rows, data_dir, duck_for, duck_rows, spark_rows
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hitpath import jobs
 from hitpath.operators.journey import step_pairs, user_journey
+from hitpath.operators.places import group_near_points
 from hitpath.plans import order_links, order_links_sql, paths
 from hitpath.sources.tables import BACKEND_ORDERS_SCHEMA, SESSIONS_SCHEMA, Tables, register_tables
 from hitpath.streaming import day_sketches
@@ -64,6 +67,34 @@ def test_links_are_found_at_both_ends_of_the_lag(spark):
     assert "NestedLoop" not in found._jdf.queryExecution().toString() and "Cartesian" not in found._jdf.queryExecution().toString()
 
 
+def test_near_points_are_grouped_across_every_border(spark):
+    rng = random.Random(5)
+    points = {("chain", i * 0.0004, 0.0) for i in range(40)} | {("date line", 180.0, 10.0), ("date line", -179.9997, 10.0)}
+    points |= {("pole", lon, 89.9999) for lon in (0.0, 90.0, 180.0)} | {("far", 0.0, 0.0), ("far", 0.0, 0.1)}
+    points |= {("cloud", 8 + rng.random() / 100, 50 + rng.random() / 100) for _ in range(250)}
+
+    def metres(a, b):
+        (lon, lat), (lon2, lat2) = (map(math.radians, p[1:]) for p in (a, b))
+        half = math.sin((lat2 - lat) / 2) ** 2 + math.cos(lat) * math.cos(lat2) * math.sin((lon2 - lon) / 2) ** 2
+        return 2 * 6371008.8 * math.asin(math.sqrt(half))
+
+    want, left = {}, set(points)
+    while left:
+        todo = [left.pop()]
+        group = set(todo)
+        while todo:
+            at = todo.pop()
+            near = {p for p in left if p[0] == at[0] and metres(at, p) <= 50}
+            left -= near
+            group |= near
+            todo += near
+        want |= dict.fromkeys(group, min(group)[1:])
+    df = spark.createDataFrame([(v, (lon, lat)) for v, lon, lat in points], "v string, point struct<lon: double, lat: double>")
+    got = {(r.v, *r.point): tuple(r.place) for r in group_near_points(df, "v", 50).collect()}
+    assert got == want
+    assert group_near_points(df.where("false"), "v", 50).count() == 0
+
+
 def test_a_repeated_ledger_run_leaves_one_ledger(spark):
     tables = register_tables(spark, data_dir("sf0.001"), ["app_sessions", "backend_orders"], "ledger_reruns")
     want = duck_rows(duck_for(data_dir("sf0.001")), order_links_sql.APP_ORDER_LEDGER)
