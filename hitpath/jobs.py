@@ -82,6 +82,11 @@ def time_between_visits(spark: SparkSession, base_dir: str) -> DataFrame:
     return visits.time_between_visits(_t(spark, base_dir).sessions)
 
 
+def rebuild_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visits cut anew from each visitor's hits, wherever more than half an hour lies between two."""
+    return visits.rebuild_visits(_t(spark, base_dir).sessions, pause_s=1800)
+
+
 def visitor_weekly_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     return visits.visitor_weekly_retention(_t(spark, base_dir).sessions)
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitpath.functions import dimensions as dim
+from hitpath.functions.funnel import CONFIRMATION_SCREEN
 from hitpath.functions.timeparts import utc_day_of_epoch_seconds
 from hitpath.operators.hits import SESSION_KEY, VISIT_KEY
 from hitpath.operators.sessions import distinct_rows, hit_count, hit_view
@@ -190,6 +191,46 @@ def time_between_visits(sessions: DataFrame, bucket_s: int = 3600) -> DataFrame:
     )
 
 
+def rebuild_visits(sessions: DataFrame, pause_s: int = 1800) -> DataFrame:
+    """Visits cut anew from each visitor's hits: one begins at every hit more than ``pause_s`` seconds after the last.
+
+    Hits of one stretch of ``pause_s`` seconds always belong together, so they are summed per visitor and stretch
+    first, and only stretches are put in order, however many hits or stored visits a visitor has. Hits without a time
+    and rows without a visitor are left out; copies of a row count once.
+    """
+    pause = pause_s * 1000
+    known = F.filter(hit_view(["time", "customDimensions"]), lambda h: h["time"].isNotNull())
+    confirms = lambda h: F.coalesce(
+        dim.first_dimension(h["customDimensions"], dim.SCREEN) == F.lit(CONFIRMATION_SCREEN), F.lit(False)
+    )
+    times = F.transform(known, lambda h: F.struct(h["time"].alias("time"), confirms(h).alias("confirmed")))
+    rows = distinct_rows(sessions.where(F.col("fullvisitorid").isNotNull()), [times.alias("times")])
+    hits = rows.select(*SESSION_KEY, F.inline("times")).withColumn("at", F.col("visitStartTime") * 1000 + F.col("time"))
+    parts = (
+        hits.groupBy(*SESSION_KEY, F.floor(F.col("at") / max(pause, 1)).alias("stretch"))
+        .agg(F.min("at").alias("lo"), F.max("at").alias("hi"), F.count("*").alias("n"), F.bool_or("confirmed").alias("confirmed"))
+    )
+    in_order = Window.partitionBy("fullvisitorid").orderBy("stretch")
+    begins = F.coalesce(F.col("lo") - F.lag("hi").over(in_order) > pause, F.lit(True))
+    numbers = (
+        parts.groupBy("fullvisitorid", "stretch")
+        .agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+        .withColumn("begins", begins.cast("bigint"))
+        .select("fullvisitorid", "stretch", F.sum("begins").over(in_order).alias("visit_number"))
+    )
+    return (
+        parts.join(numbers, ["fullvisitorid", "stretch"])
+        .groupBy("fullvisitorid", "visit_number")
+        .agg(
+            F.timestamp_millis(F.min("lo")).alias("started_at"),
+            F.timestamp_millis(F.max("hi")).alias("ended_at"),
+            F.sum("n").alias("hits"),
+            F.count_distinct(F.struct("visitId", "visitStartTime")).alias("stored_visits"),
+            F.bool_or("confirmed").alias("confirmed"),
+        )
+    )
+
+
 def utc_week_start(day: Column) -> Column:
     """Monday that starts the week of a date (computed on the date, so the time zone does not matter)."""
     return F.date_sub(day, F.pmod(F.dayofweek(day) + F.lit(5), F.lit(7)))

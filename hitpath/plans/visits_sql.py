@@ -144,3 +144,22 @@ WITH weeks AS (
 SELECT k.cohort_week, k.weeks_since, k.visitors, s.cohort_visitors, k.visitors / s.cohort_visitors AS retention
 FROM counts k JOIN sizes s USING (cohort_week)
 """
+
+REBUILT_VISITS = """
+WITH hits AS (
+    SELECT fullvisitorid, visitId, visitStartTime, visitStartTime * 1000 + h.time AS instant,
+           coalesce(list_filter(h.customDimensions, lambda d: d.index = 11)[1].value = 'order_confirmation', false) AS confirmed
+    FROM (SELECT fullvisitorid, visitId, visitStartTime, unnest(hit) AS h FROM (SELECT DISTINCT * FROM app_sessions))
+    WHERE h.time IS NOT NULL
+),
+paused AS (
+    SELECT *, instant - lag(instant) OVER (PARTITION BY fullvisitorid ORDER BY instant) > 1800000 AS pause FROM hits
+),
+numbered AS (
+    SELECT *, 1 + count(*) FILTER (pause) OVER (PARTITION BY fullvisitorid ORDER BY instant) AS visit_number FROM paused
+)
+SELECT fullvisitorid, visit_number, make_timestamp(min(instant) * 1000) AS started_at, make_timestamp(max(instant) * 1000) AS ended_at,
+       count(*) AS hits, count(DISTINCT (visitId, visitStartTime)) AS stored_visits, bool_or(confirmed) AS confirmed
+FROM numbered
+GROUP BY ALL
+"""

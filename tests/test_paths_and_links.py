@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hitpath import jobs
 from hitpath.operators.journey import step_pairs, user_journey
 from hitpath.operators.places import group_near_points
-from hitpath.plans import order_links, order_links_sql, paths
+from hitpath.plans import order_links, order_links_sql, paths, visits
 from hitpath.sources.tables import BACKEND_ORDERS_SCHEMA, SESSIONS_SCHEMA, Tables, register_tables
 from hitpath.streaming import day_sketches
 
@@ -67,6 +67,14 @@ def test_links_are_found_at_both_ends_of_the_lag(spark):
     assert "NestedLoop" not in found._jdf.queryExecution().toString() and "Cartesian" not in found._jdf.queryExecution().toString()
 
 
+def test_visits_are_cut_only_at_longer_pauses(spark):
+    confirmed = (1_800_000, "order_confirmation", None, None, None)
+    rows = [visit("v", 1000, (0, "home", None, None, None), confirmed, (None, "home", None, None, None))] * 2
+    rows += [visit("v", 2801, (1_799_000, "home", None, None, None)), visit("v", 4600, (1_800_001, "home", None, None, None))]
+    got = visits.rebuild_visits(spark.createDataFrame(rows, SESSIONS_SCHEMA), pause_s=1800).orderBy("visit_number")
+    assert [(r.visit_number, r.hits, r.stored_visits, r.confirmed) for r in got.collect()] == [(1, 3, 2, True), (2, 1, 1, False)]
+
+
 def test_near_points_are_grouped_across_every_border(spark):
     rng = random.Random(5)
     points = {("chain", i * 0.0004, 0.0) for i in range(40)} | {("date line", 180.0, 10.0), ("date line", -179.9997, 10.0)}

@@ -75,6 +75,7 @@ CASES = {
     "link_unmatched_orders": (jobs.link_unmatched_orders, order_links_sql.LINK_UNMATCHED_ORDERS),
     "order_address_trail": (jobs.order_address_trail, order_links_sql.ORDER_ADDRESS_TRAIL),
     "address_change_impact": (jobs.address_change_impact, order_links_sql.ADDRESS_CHANGE_IMPACT),
+    "rebuild_visits": (jobs.rebuild_visits, visits_sql.REBUILT_VISITS),
     "visitor_delivery_places": (jobs.visitor_delivery_places, order_links_sql.VISITOR_DELIVERY_PLACES),
     "stream_overdue_orders": (jobs.stream_overdue_orders, order_links_sql.OVERDUE_ORDERS),
     "time_to_confirmation_curve": (jobs.time_to_confirmation_curve, paths_sql.TIME_TO_CONFIRMATION_CURVE),
