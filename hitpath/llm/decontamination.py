@@ -1,9 +1,10 @@
 """Benchmark contamination through a positional inverted index of the training documents.
 
 The index is partitioned by documents: a shard holds about a million words of whole documents, with the
-positions of every term in ascending order. Benchmark items are cut into windows of consecutive words.
-A window is looked up in a shard by intersecting the position lists of its terms, each shifted by the
-term's place in the window, from the rarest term on; most windows end at a term the shard lacks. Terms
+positions of every term in ascending order. Benchmark items are cut into windows of consecutive words, saved
+as files of bounded size that tasks read one after the other, so neither the driver nor a task holds a whole benchmark.
+Only windows whose terms a shard all has are looked up. A window is looked up in a shard by intersecting the position lists of its terms, each shifted by the
+term's place in the window, from the rarest term on. Terms
 found exactly in place are a phrase match; with ``slop``, terms a few words off are a proximity match.
 """
 
@@ -12,16 +13,19 @@ from __future__ import annotations
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitpath.llm.common import map_rows, plain_words, saved
+from hitpath.llm.common import file_system, map_rows, plain_words, saved, shared_folder
 
 SHARD_WORDS = 1_000_000
-#: Benchmark text that one pass over the index looks for; larger benchmarks take several passes.
+#: Benchmark text that one task cuts into windows, and windows in one file.
 BLOCK_CHARACTERS = 4_000_000
+BLOCK_WINDOWS = 250_000
 
 
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -58,28 +62,53 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return saved(map_rows(docs.select(id_col, text_col), run, schema, batch=1), "positional-index")
 
 
+def save_windows(benchmark: DataFrame, size: int) -> list[str]:
+    """Save each item's distinct windows, as (item, words joined by blanks), and name the files.
+
+    ``benchmark`` has two columns, the item's id and its text.
+    """
+
+    def run(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for item, text in rows:
+            words = plain_words(text)
+            starts = range(max(1, len(words) - size + 1) if words else 0)
+            for window in {b" ".join(words[at : at + size]) for at in starts}:
+                yield item, window.decode()
+
+    item, text = benchmark.columns
+    characters = benchmark.agg(F.sum(F.char_length(text))).first()[0] or 0
+    schema = f"item {benchmark.schema[item].dataType.simpleString()}, window string"
+    path = shared_folder(benchmark.sparkSession, "benchmark-windows")
+    windows = map_rows(benchmark.repartition(1 + characters // BLOCK_CHARACTERS), run, schema)
+    windows.write.option("maxRecordsPerFile", BLOCK_WINDOWS).parquet(path)
+    return sorted(benchmark.sparkSession.read.schema(windows.schema).parquet(path).inputFiles())
+
+
 class Windows:
-    """The distinct word windows of a block of benchmark items, as rows of term numbers."""
+    """Distinct windows as rows of term numbers; shorter windows are filled up with -1."""
 
-    def __init__(self, items: Iterable[tuple], size: int):
-        self.items: dict[tuple, set] = defaultdict(set)
+    def __init__(self, rows: Iterable[tuple]):
+        items: dict[str, set] = defaultdict(set)
+        for item, window in rows:
+            items[window].add(item)
+        self.items = list(items.values())
         self.terms: dict[str, int] = {}
-        for item, text in items:
-            words = [self.terms.setdefault(w.decode(), len(self.terms)) for w in plain_words(text)]
-            for at in range(max(1, len(words) - size + 1) if words else 0):
-                self.items[tuple(words[at : at + size])].add(item)
-        self.windows = list(self.items)
-        self.size = size
+        numbers = [[self.terms.setdefault(w, len(self.terms)) for w in window.split(" ")] for window in items]
+        self.numbers = np.full((len(numbers), max(map(len, numbers), default=0)), -1, np.int32)
+        for row, window in zip(self.numbers, numbers):
+            row[: len(window)] = window
 
     def search(self, names: list[str], stops: np.ndarray, postings: np.ndarray, slop: int) -> Iterator[tuple]:
         """(items, window length, first positions, which are exact) of the windows that occur in a shard."""
         lists: dict[int, np.ndarray] = {}
+        held = np.zeros(len(self.terms) + 1, bool)
+        held[-1] = True  # what fills up short windows
         for i, name in enumerate(names):
             if (term := self.terms.get(name)) is not None:
                 lists[term] = postings[stops[i - 1] if i else 0 : stops[i]]
-        for window in self.windows:
-            if not all(term in lists for term in window):
-                continue
+                held[term] = True
+        for number in np.flatnonzero(held[self.numbers].all(axis=1)).tolist():
+            window = [term for term in self.numbers[number].tolist() if term >= 0]
             order = sorted(range(len(window)), key=lambda i: len(lists[window[i]]))
             starts = lists[window[order[0]]] - order[0]
             exact = np.ones(len(starts), bool)
@@ -93,24 +122,34 @@ class Windows:
                 if not len(starts):
                     break
             if len(starts):
-                yield self.items[window], len(window), starts, exact
+                yield self.items[number], len(window), starts, exact
 
 
-def search_index(index: DataFrame, windows: Windows, item_kind: str, slop: int) -> DataFrame:
+@lru_cache(maxsize=1)
+def read_windows(path: str) -> Windows:
+    """One file of windows; a worker keeps the last one, which serves all shards if there is no other."""
+    system, name = file_system(path)
+    with system.open_input_file(name) as file:
+        return Windows(zip(*(column.to_pylist() for column in pq.ParquetFile(file).read().columns)))
+
+
+def search_index(index: DataFrame, files: list[str], item_kind: str, slop: int) -> DataFrame:
     """Matches per document: merged word ranges of phrase matches, and the items of either kind of match."""
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for shard, ids, ends, names, stops, steps in rows:
+        for shard, ends, names, stops, steps in rows:
             ends = np.frombuffer(ends, "<i4").astype(np.int64)
+            stops = np.frombuffer(stops, "<i4")
             postings = np.cumsum(np.frombuffer(steps, "<i4"), dtype=np.int64)
             ranges, exactly, nearly = defaultdict(list), defaultdict(set), defaultdict(set)
-            for items, length, starts, exact in windows.search(names, np.frombuffer(stops, "<i4"), postings, slop):
-                owners = np.searchsorted(ends, np.maximum(starts, 0), side="right")
-                inside = (starts >= 0) & (starts + length <= ends[np.minimum(owners, len(ends) - 1)])
-                for owner, start, whole in zip(owners[inside].tolist(), starts[inside].tolist(), exact[inside]):
-                    (exactly if whole else nearly)[owner] |= items
-                    if whole:
-                        ranges[owner].append((start, start + length))
+            for path in files:
+                for items, length, starts, exact in read_windows(path).search(names, stops, postings, slop):
+                    owners = np.searchsorted(ends, np.maximum(starts, 0), side="right")
+                    inside = (starts >= 0) & (starts + length <= ends[np.minimum(owners, len(ends) - 1)])
+                    for owner, start, whole in zip(owners[inside].tolist(), starts[inside].tolist(), exact[inside]):
+                        (exactly if whole else nearly)[owner] |= items
+                        if whole:
+                            ranges[owner].append((start, start + length))
             for owner in exactly.keys() | nearly.keys():
                 merged: list[list[int]] = []
                 for start, end in sorted(ranges[owner]):
@@ -120,23 +159,11 @@ def search_index(index: DataFrame, windows: Windows, item_kind: str, slop: int)
                         merged.append([start, end])
                 first = int(ends[owner - 1]) if owner else 0
                 spans = [{"first": a - first, "last": b - first - 1} for a, b in merged]
-                yield shard, owner, spans, list(exactly[owner]), list(nearly[owner])
+                yield shard, owner, spans, list(exactly[owner]), list(nearly[owner] - exactly[owner])
 
     spans = "array<struct<first: long, last: long>>"
     schema = f"shard string, number long, spans {spans}, items array<{item_kind}>, near_items array<{item_kind}>"
-    return map_rows(index, run, schema)
-
-
-def benchmark_blocks(benchmark: DataFrame, size: int, characters: int = BLOCK_CHARACTERS) -> Iterator[Windows]:
-    """The benchmark's windows in blocks of bounded text, read one after the other."""
-    items, held = [], 0
-    for item, text in benchmark.toLocalIterator():
-        items.append((item, text))
-        held += len(text or "")
-        if held >= characters:
-            yield Windows(items, size)
-            items, held = [], 0
-    yield Windows(items, size)
+    return map_rows(index.select("shard", "ends", "terms", "stops", "steps"), run, schema)
 
 
 def find_contamination(
@@ -158,26 +185,8 @@ def find_contamination(
     """
     index = build_index(docs, id_col, text_col)
     kind = benchmark.schema[item_col].dataType.simpleString()
-    wanted = benchmark.select(F.col(item_col), F.col(item_text_col))
-    passes = [search_index(index, block, kind, slop) for block in benchmark_blocks(wanted, window)]
-    hits = passes[0]
-    for more in passes[1:]:
-        hits = hits.unionAll(more)
-    together = lambda name: F.flatten(F.collect_list(name))
-    hits = hits.groupBy("shard", "number").agg(
-        F.array_sort(together("spans")).alias("spans"),
-        F.array_distinct(together("items")).alias("items"),
-        F.array_distinct(together("near_items")).alias("near"),
-    )
-    covered = F.aggregate(
-        "spans",
-        F.struct(F.lit(-1).cast("long").alias("last"), F.lit(0).cast("long").alias("n")),
-        lambda done, s: F.struct(
-            F.greatest(done["last"], s["last"]).alias("last"),
-            (done["n"] + F.greatest(F.lit(0), s["last"] - F.greatest(done["last"], s["first"] - 1))).alias("n"),
-        ),
-        lambda done: done["n"],
-    )
+    files = save_windows(benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")), window)
+    hits = search_index(index, files, kind, slop)
 
     def listed(rows: Iterator[tuple]) -> Iterator[tuple]:
         for shard, ids, ends in rows:
@@ -191,8 +200,8 @@ def find_contamination(
     return every.join(hits, ["shard", "number"], "left").select(
         F.col("id").alias(id_col),
         "n_words",
-        F.coalesce(covered, F.lit(0)).alias("n_hit"),
+        F.coalesce(F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1), F.lit(0)).alias("n_hit"),
         empty("spans").alias("spans"),
         empty("items").alias("items"),
-        F.array_except(empty("near"), empty("items")).alias("near_items"),
+        empty("near_items").alias("near_items"),
     )

@@ -251,6 +251,7 @@ def test_benchmark_windows_in_small_shards_and_blocks(spark, odd_docs, no_docs,
     items = [(1, "quick brown fox"), (2, None), (3, ""), (4, "word"), (None, "one"), (6, "a b " * 9), (6, "a b " * 9), (7, "dog the quick")]
     benchmark = spark.createDataFrame([(k, t, 0) for k, t in items], "item_id long, text string, doc_id int")
     monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", 12)
+    monkeypatch.setattr(decontamination, "BLOCK_WINDOWS", 1)
     check_contamination(odd_docs, benchmark)
     assert decontamination.find_contamination(no_docs, benchmark).count() == 0
     got = decontamination.find_contamination(odd_docs, benchmark.where("false")).collect()
