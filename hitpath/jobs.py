@@ -13,6 +13,7 @@ they use a new folder under ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from hitpath.plans import conversion, locations, order_links, orders, paths, qua
 from hitpath.sources import ingest
 from hitpath.sources.folders import checkpoint_root
 from hitpath.sources.tables import SESSIONS_SCHEMA, CatalogTables, Tables, register_tables, table_path
-from hitpath.streaming import day_sketches, merge, streams
+from hitpath.streaming import address_history, day_sketches, hits_table, merge, streams
 from hitpath.streaming.changelog import Changelog
 
 
@@ -455,6 +456,26 @@ def upsert_visitor_summaries(spark: SparkSession, base_dir: str, out: str | None
     return merge.summaries(spark, f"{out}/table", t.backend_orders)
 
 
+def _load_session_files(spark: SparkSession, base_dir: str, out: str, load: Callable) -> str:
+    """Pass each new session file, in arrival order, to ``load`` with the table's folder, which is returned."""
+    files = streams.table_stream(spark, base_dir, "app_sessions", SESSIONS_SCHEMA, max_files_per_trigger=1)
+    writer = files.writeStream.foreachBatch(lambda batch, batch_id: load(spark, batch, f"{out}/table", batch_id))
+    writer.option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    return f"{out}/table"
+
+
+def ingest_sessions(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Load session files one by one into a clean table of hits stored by day."""
+    out = out or work_dir(spark, "ingest_sessions")
+    return hits_table.read_hits(spark, _load_session_files(spark, base_dir, out, hits_table.load_batch))
+
+
+def visitor_address_history(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
+    """Merge session files one by one into the history of each visitor's delivery location."""
+    out = out or work_dir(spark, "visitor_address_history")
+    return address_history.read_history(spark, _load_session_files(spark, base_dir, out, address_history.merge_batch))
+
+
 def _run_stream(df: DataFrame, out: str, schema, mode: str) -> Changelog:
     log = Changelog(f"{out}/log", schema)
     streams.start(df, log, f"{out}/checkpoint", mode).awaitTermination()

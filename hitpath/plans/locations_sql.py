@@ -94,3 +94,24 @@ SELECT city, count(*) AS visits, count(*) FILTER (WHERE changed) AS changed_visi
 FROM visits
 GROUP BY city
 """
+
+VISITOR_ADDRESS_HISTORY = with_ctes(
+    HIT_DIMENSIONS,
+    """
+moments AS (
+    SELECT DISTINCT fullvisitorid, visitStartTime * 1000 + time AS moment, locationLon, locationLat
+    FROM hit_dims
+    WHERE fullvisitorid IS NOT NULL AND time IS NOT NULL AND locationLon IS NOT NULL AND locationLat IS NOT NULL
+),
+seen AS (
+    SELECT *, lag(locationLon) OVER w AS lon_before, lag(locationLat) OVER w AS lat_before
+    FROM moments
+    WINDOW w AS (PARTITION BY fullvisitorid ORDER BY moment, locationLon, locationLat)
+)""",
+) + """
+SELECT fullvisitorid, row_number() OVER w AS period, locationLon, locationLat,
+       epoch_ms(moment) AS valid_from, epoch_ms(lead(moment) OVER w) AS valid_to
+FROM seen
+WHERE lon_before IS NULL OR locationLon <> lon_before OR locationLat <> lat_before
+WINDOW w AS (PARTITION BY fullvisitorid ORDER BY moment, locationLon, locationLat)
+"""

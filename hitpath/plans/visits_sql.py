@@ -163,3 +163,18 @@ SELECT fullvisitorid, visit_number, make_timestamp(min(instant) * 1000) AS start
 FROM numbered
 GROUP BY ALL
 """
+
+INGESTED_HITS = """
+WITH hits AS (
+    SELECT fullvisitorid, visitId, visitStartTime, operatingSystem, unnest(hit) AS h
+    FROM (SELECT DISTINCT * FROM app_sessions)
+)
+SELECT CAST(DATE '1970-01-01' + CAST(visitStartTime // 86400 AS INTEGER) AS DATE) AS day,
+       fullvisitorid, visitId, visitStartTime, operatingSystem, h.hitNumber AS hitNumber, h.time AS time,
+       list_filter(h.customDimensions, lambda d: d.index = 11)[1].value AS screen,
+       TRY_CAST(trim(list_filter(h.customDimensions, lambda d: d.index = 18)[1].value) AS DOUBLE) AS locationLon,
+       TRY_CAST(trim(list_filter(h.customDimensions, lambda d: d.index = 19)[1].value) AS DOUBLE) AS locationLat,
+       list_filter(h.customDimensions, lambda d: d.index = 36)[1].value AS transactionid
+FROM hits
+WHERE h IS NOT NULL
+"""

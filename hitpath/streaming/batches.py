@@ -8,6 +8,7 @@ attempt per batch. A half-written attempt is ignored, and the batch that follows
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -22,9 +23,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found))
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``df`` as one attempt at batch ``batch_id``."""
-    df.write.parquet(f"{path}/{BATCH}={batch_id}/{ATTEMPT}={uuid.uuid4().hex}")
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` as one attempt at batch ``batch_id``, in folders by the values of ``partition_by`` if given."""
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(f"{path}/{BATCH}={batch_id}/{ATTEMPT}={uuid.uuid4().hex}")
 
 
 def complete_batches(spark: SparkSession, path: str) -> dict[int, str]:

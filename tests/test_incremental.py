@@ -19,7 +19,7 @@ from hitpath import jobs
 from hitpath.plans import orders_sql, visitors_sql, visits_sql, locations_sql
 from hitpath.sources import ingest
 from hitpath.sources.tables import BACKEND_ORDERS_SCHEMA, SESSIONS_SCHEMA, Tables, table_path
-from hitpath.streaming import merge, streams
+from hitpath.streaming import address_history, hits_table, merge, streams
 from hitpath.streaming.changelog import Changelog
 
 from conftest import assert_same_rows, data_dir, duck_for, duck_rows, spark_rows
@@ -33,6 +33,8 @@ FINAL_EQUALS_BATCH = {
     "stream_visitor_summary": (jobs.stream_visitor_summary, visitors_sql.VISITOR_SUMMARY),
     "upsert_visitor_summaries": (jobs.upsert_visitor_summaries, visitors_sql.VISITOR_SUMMARY),
     "validate_lookup_requests": (jobs.validate_lookup_requests, visitors_sql.VALIDATE_LOOKUP_REQUESTS),
+    "ingest_sessions": (jobs.ingest_sessions, visits_sql.INGESTED_HITS),
+    "visitor_address_history": (jobs.visitor_address_history, locations_sql.VISITOR_ADDRESS_HISTORY),
     "ingest_backend_orders": (jobs.ingest_backend_orders, orders_sql.INGESTED_BACKEND_ORDERS),
 }
 
@@ -137,3 +139,50 @@ def test_ingest_quarantines_rows_without_id_and_reruns_identically(spark):
     assert a == b
     assert len(a) == base.select("backendOrderId").distinct().count()
     assert spark.read.parquet(f"{first}/quarantine").count() == 1
+
+
+@pytest.mark.parametrize("name", ["ingest_sessions", "visitor_address_history"])
+def test_late_and_repeated_session_files_change_nothing_twice(spark, name):
+    job, sql = FINAL_EQUALS_BATCH[name]
+    folder = data_dir("odd")
+    staging, landing, work = (tempfile.mkdtemp(prefix="sessions-", dir="/tmp") for _ in range(3))
+    files = land_in_files(table_path(folder, "app_sessions"), staging, 4)
+    os.mkdir(f"{landing}/app_sessions.parquet")
+    for arrived in ([files[3], files[0]], [files[2], files[1], files[3]]):  # the last file arrives first, and again
+        for path in arrived:
+            number = len(os.listdir(f"{landing}/app_sessions.parquet"))
+            shutil.copyfile(path, f"{landing}/app_sessions.parquet/arrival-{number}.parquet")
+        rows = spark_rows(job(spark, landing, work))
+    assert_same_rows(rows, duck_rows(duck_for(folder), sql))
+
+
+def test_address_periods_worked_out_by_hand(spark):
+    hour = 3_600_000
+    home, work = (5.0, 52.0), (4.0, 51.0)
+    moments = [("a", 0, *home), ("a", 10, *home), ("a", 3 * hour, *home), ("a", 3 * hour + 5, *work), ("a", 9 * hour, *home)]
+    moments += [("b", 7, *home), ("b", 7, *work)]  # two points at one moment: the smaller longitude comes first
+    found = address_history.address_periods(spark.createDataFrame(moments, address_history.POINTS_SCHEMA))
+    rows = found.select("fullvisitorid", "period", "locationLon", F.unix_millis("valid_from"), F.unix_millis("valid_to"))
+    assert sorted(map(tuple, rows.collect())) == [
+        ("a", 1, 5.0, 0, 3 * hour + 5),
+        ("a", 2, 4.0, 3 * hour + 5, 9 * hour),
+        ("a", 3, 5.0, 9 * hour, None),
+        ("b", 1, 4.0, 7, 7),
+        ("b", 2, 5.0, 7, None),
+    ]
+    asked = spark.createDataFrame([("a", 3 * hour + 4), ("a", 3 * hour + 5), ("a", 10 * hour), ("b", 6)], "fullvisitorid string, ms long")
+    asked = asked.withColumn("at", F.timestamp_millis("ms"))
+    points = address_history.location_at(found, asked).select("fullvisitorid", "ms", "locationLon").collect()
+    assert sorted(map(tuple, points)) == [("a", 3 * hour + 4, 5.0), ("a", 3 * hour + 5, 4.0), ("a", 10 * hour, 5.0), ("b", 6, None)]
+
+
+def test_a_repeated_load_reads_only_its_days_and_adds_nothing(spark):
+    table = tempfile.mkdtemp(prefix="hits-", dir="/tmp")
+    sessions = Tables(spark, data_dir("odd")).sessions
+    for batch in (0, 1, 1):
+        hits_table.load_batch(spark, sessions, table, batch)
+    hits = hits_table.read_hits(spark, table)
+    assert hits.count() == hits_table.clean_visits(sessions).select(F.explode("hits")).count()
+    day = hits.agg(F.min("day")).first()[0]
+    files = {r[0] for r in hits.where(F.col("day") == day).select(F.input_file_name()).distinct().collect()}
+    assert files and all(f"day={day}" in f for f in files)
