@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from hitpath.operators import hits as hit_ops
 from hitpath.operators.journey import user_journey as _user_journey
+from hitpath.operators.sessions import with_hit_fields
 from hitpath.plans import conversion, locations, order_links, orders, paths, quality, visitors, visits
 from hitpath.sources import ingest
 from hitpath.sources.folders import checkpoint_root
@@ -405,6 +406,9 @@ def top_search_terms(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- jobs that write: ingestion, quarantine, merges and streams ---------------
 
+#: Session files merged at once, in bytes: enough to keep many cores busy, and each merge has a fixed price.
+MERGE_BYTES = 512 * 1024 * 1024
+
 
 def work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the session's checkpoint folder.
@@ -443,12 +447,14 @@ def validate_lookup_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return classified
 
 
-def upsert_visitor_summaries(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
-    """Merge session files one by one, in arrival order, into the per-visitor summary table."""
+def upsert_visitor_summaries(
+    spark: SparkSession, base_dir: str, out: str | None = None, merge_bytes: int = MERGE_BYTES
+) -> DataFrame:
+    """Merge session files, in arrival order and up to ``merge_bytes`` at once, into the per-visitor summary table."""
     t = _t(spark, base_dir)
     out = out or work_dir(spark, "upsert_visitor_summaries")
     query = merge.merge_stream(
-        streams.table_stream(spark, base_dir, "app_sessions", SESSIONS_SCHEMA, max_files_per_trigger=1),
+        streams.table_stream(spark, base_dir, "app_sessions", SESSIONS_SCHEMA, merge_bytes),
         f"{out}/table",
         f"{out}/checkpoint",
     )
@@ -456,24 +462,36 @@ def upsert_visitor_summaries(spark: SparkSession, base_dir: str, out: str | None
     return merge.summaries(spark, f"{out}/table", t.backend_orders)
 
 
-def _load_session_files(spark: SparkSession, base_dir: str, out: str, load: Callable) -> str:
-    """Pass each new session file, in arrival order, to ``load`` with the table's folder, which is returned."""
-    files = streams.table_stream(spark, base_dir, "app_sessions", SESSIONS_SCHEMA, max_files_per_trigger=1)
+def _load_session_files(
+    spark: SparkSession, base_dir: str, out: str, load: Callable, merge_bytes: int, hit_fields: list[str] | None = None
+) -> str:
+    """Pass new session files, in arrival order, to ``load`` with the table's folder, which is returned.
+
+    Only ``hit_fields`` of the hits are read, or all fields.
+    """
+    files = streams.table_stream(spark, base_dir, "app_sessions", SESSIONS_SCHEMA, merge_bytes)
+    files = with_hit_fields(files, hit_fields) if hit_fields else files
     writer = files.writeStream.foreachBatch(lambda batch, batch_id: load(spark, batch, f"{out}/table", batch_id))
     writer.option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start().awaitTermination()
     return f"{out}/table"
 
 
-def ingest_sessions(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
-    """Load session files one by one into a clean table of hits stored by day."""
+def ingest_sessions(
+    spark: SparkSession, base_dir: str, out: str | None = None, merge_bytes: int = MERGE_BYTES
+) -> DataFrame:
+    """Load session files, up to ``merge_bytes`` at once, into a clean table of hits stored by day."""
     out = out or work_dir(spark, "ingest_sessions")
-    return hits_table.read_hits(spark, _load_session_files(spark, base_dir, out, hits_table.load_batch))
+    return hits_table.read_hits(spark, _load_session_files(spark, base_dir, out, hits_table.load_batch, merge_bytes))
 
 
-def visitor_address_history(spark: SparkSession, base_dir: str, out: str | None = None) -> DataFrame:
-    """Merge session files one by one into the history of each visitor's delivery location."""
+def visitor_address_history(
+    spark: SparkSession, base_dir: str, out: str | None = None, merge_bytes: int = MERGE_BYTES
+) -> DataFrame:
+    """Merge session files, up to ``merge_bytes`` at once, into the history of each visitor's delivery location."""
     out = out or work_dir(spark, "visitor_address_history")
-    return address_history.read_history(spark, _load_session_files(spark, base_dir, out, address_history.merge_batch))
+    fields = ["time", "customDimensions"]
+    table = _load_session_files(spark, base_dir, out, address_history.merge_batch, merge_bytes, fields)
+    return address_history.read_history(spark, table)
 
 
 def _run_stream(df: DataFrame, out: str, schema, mode: str) -> Changelog:

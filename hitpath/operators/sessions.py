@@ -21,6 +21,14 @@ def hit_view(fields: Sequence[str]) -> Column:
     return F.arrays_zip(*[F.col(f"hit.{f}").alias(f) for f in fields])
 
 
+def with_hit_fields(sessions: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Session rows whose hits have only ``fields``.
+
+    A stream hands whole micro-batches to ``foreachBatch``, so what they don't need must be left out before.
+    """
+    return sessions.withColumn("hit", hit_view(fields))
+
+
 def hit_count(hits: Column | str = "hit") -> Column:
     """Number of hits of a row; 0 when the array is NULL."""
     c = F.col(hits) if isinstance(hits, str) else hits

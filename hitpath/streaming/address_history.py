@@ -47,49 +47,71 @@ def located_moments(sessions: DataFrame) -> DataFrame:
     return hits.dropna().distinct()
 
 
-def address_periods(moments: DataFrame, stretch_ms: int = STRETCH_MS) -> DataFrame:
-    """Periods of each visitor, numbered in time order, from distinct located moments.
+def stretch_starts(moments: DataFrame, stretch_ms: int = STRETCH_MS) -> DataFrame:
+    """Moments that open a period within their ``stretch`` of ``stretch_ms``, numbered there, with the start after them.
 
-    Moments at one instant are ordered by longitude, then latitude. A visitor's moments are ordered within stretches
-    of ``stretch_ms``, and only one row per stretch is ordered over the visitor's whole time, so a visitor with very
-    many hits is spread over tasks.
+    Moments at one instant are ordered by longitude, then latitude. Copies of a moment change nothing.
     """
+    inside = Window.partitionBy("fullvisitorid", "stretch").orderBy("at", "locationLon", "locationLat")
     point = F.struct("locationLon", "locationLat")
+    moments = moments.withColumn("stretch", F.floor(F.col("at") / stretch_ms)).withColumn("before", F.lag(point).over(inside))
+    starts = moments.where(F.col("before").isNull() | (F.col("before") != point)).drop("before")
+    return starts.withColumn("nth", F.row_number().over(inside)).withColumn("next_at", F.lead("at").over(inside))
+
+
+def join_stretches(starts: DataFrame) -> DataFrame:
+    """Periods of each visitor from the starts within stretches: a stretch may go on at the point where the last one ended.
+
+    Only one row per stretch is ordered over a visitor's whole time, so a visitor with very many hits is spread over tasks.
+    """
     key = ["fullvisitorid", "stretch"]
-    inside = Window.partitionBy(*key).orderBy("at", "locationLon", "locationLat")
     across = Window.partitionBy("fullvisitorid").orderBy("stretch")
-
-    moments = moments.withColumn("stretch", F.floor(F.col("at") / stretch_ms))
-    last = moments.groupBy(*key).agg(F.max(F.struct("at", "locationLon", "locationLat")).alias("last"))
-    carried = F.lag(F.struct("last.locationLon", "last.locationLat")).over(across)
-    before = F.coalesce(F.lag(point).over(inside), F.col("carried"))
-    starts = (
-        moments.join(last.select(*key, carried.alias("carried")), key)
-        .withColumn("before", before)
-        .where(F.col("before").isNull() | (F.col("before") != point))
+    backwards = Window.partitionBy("fullvisitorid").orderBy(F.desc("stretch"))
+    before = Window.unboundedPreceding, -1
+
+    of_first = lambda name: F.max(F.when(F.col("nth") == 1, F.col(name)))
+    of_last = lambda name: F.max(F.when(F.col("next_at").isNull(), F.col(name)))
+    stretches = starts.groupBy(*key).agg(
+        F.count("*").alias("n"),
+        of_first("at").alias("first_at"),
+        of_first("next_at").alias("second_at"),
+        *[of_first(name).alias(f"first_{name}") for name in ("locationLon", "locationLat")],
+        *[of_last(name).alias(f"last_{name}") for name in ("locationLon", "locationLat")],
     )
-
-    stretches = starts.groupBy(*key).agg(F.count("*").alias("n"), F.min("at").alias("first"))
-    earlier = F.sum("n").over(across.rowsBetween(Window.unboundedPreceding, -1))
-    stretches = stretches.select(*key, F.coalesce(earlier, F.lit(0)).alias("earlier"), F.lead("first").over(across).alias("next"))
-    until = F.coalesce(F.lead("at").over(inside), F.col("next"))
-    return starts.join(stretches, key).select(
+    same = [F.lag(f"last_{name}").over(across) == F.col(f"first_{name}") for name in ("locationLon", "locationLat")]
+    stretches = stretches.withColumn("goes_on", F.coalesce(same[0] & same[1], F.lit(False)).cast("int"))
+    opens_at = F.when(F.col("goes_on") == 1, F.col("second_at")).otherwise(F.col("first_at"))
+    stretches = stretches.withColumn("opens_at", opens_at).select(
+        *key,
+        "goes_on",
+        F.coalesce(F.sum(F.col("n") - F.col("goes_on")).over(across.rowsBetween(*before)), F.lit(0)).alias("earlier"),
+        F.last("opens_at", ignorenulls=True).over(backwards.rowsBetween(*before)).alias("later_at"),
+    )
+    return starts.join(stretches, key).where(F.col("nth") > F.col("goes_on")).select(
         "fullvisitorid",
-        (F.col("earlier") + F.row_number().over(inside)).alias("period"),
+        (F.col("earlier") + F.col("nth") - F.col("goes_on")).alias("period"),
         "locationLon",
         "locationLat",
         F.timestamp_millis("at").alias("valid_from"),
-        F.timestamp_millis(until).alias("valid_to"),
+        F.timestamp_millis(F.coalesce("next_at", "later_at")).alias("valid_to"),
     )
 
 
+def address_periods(moments: DataFrame, stretch_ms: int = STRETCH_MS) -> DataFrame:
+    """Periods of each visitor, numbered in time order, from located moments."""
+    return join_stretches(stretch_starts(moments, stretch_ms))
+
+
 def merge_batch(spark: SparkSession, sessions: DataFrame, table_dir: str, batch_id: int) -> None:
     """Merge one batch of session rows into the history; repeating a batch changes nothing."""
     write_batch(located_moments(sessions), f"{table_dir}/moments", batch_id)
-    moments = read_batches(spark, f"{table_dir}/moments", POINTS_SCHEMA).where(F.col(BATCH) <= batch_id)
-    seen = moments.where(F.col(BATCH) == batch_id).select("fullvisitorid").distinct()
-    moments = moments.drop(BATCH).join(seen, "fullvisitorid", "left_semi").distinct()
-    write_batch(address_periods(moments), f"{table_dir}/history", batch_id)
+    stored = read_batches(spark, f"{table_dir}/moments", POINTS_SCHEMA)
+    new = stored.where(F.col(BATCH) == batch_id).drop(BATCH)
+    earlier = stored.where(F.col(BATCH) < batch_id).drop(BATCH)
+    earlier = earlier.join(new.select("fullvisitorid").distinct(), "fullvisitorid", "left_semi")
+    starts = stretch_starts(new.unionByName(earlier)).persist()
+    write_batch(join_stretches(starts), f"{table_dir}/history", batch_id)
+    starts.unpersist()
 
 
 def read_history(spark: SparkSession, table_dir: str) -> DataFrame:

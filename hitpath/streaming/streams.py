@@ -48,13 +48,19 @@ def parquet_stream(
     schema: T.StructType,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files landing in ``folder`` (optionally only names matching ``file_glob``)."""
+    """Stream the Parquet files landing in ``folder`` (optionally only names matching ``file_glob``).
+
+    A micro-batch takes at most ``max_files_per_trigger`` files, or files of ``max_bytes_per_trigger`` together.
+    """
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(folder)
 
 
@@ -63,7 +69,7 @@ def table_stream(
     base_dir: str,
     name: str,
     schema: T.StructType,
-    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream table ``name`` of ``base_dir``, stored either as a folder of files or as one file."""
     path = table_path(base_dir, name)
@@ -71,9 +77,9 @@ def table_stream(
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     if path_exists(spark, path) and p.getFileSystem(conf).getFileStatus(p).isDirectory():
-        return parquet_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
+        return parquet_stream(spark, path, schema, max_bytes_per_trigger=max_bytes_per_trigger)
     return parquet_stream(
-        spark, base_dir.rstrip("/"), schema, file_glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger
+        spark, base_dir.rstrip("/"), schema, file_glob=f"{name}.parquet", max_bytes_per_trigger=max_bytes_per_trigger
     )
 
 

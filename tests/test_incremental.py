@@ -156,6 +156,21 @@ def test_late_and_repeated_session_files_change_nothing_twice(spark, name):
     assert_same_rows(rows, duck_rows(duck_for(folder), sql))
 
 
+@pytest.mark.parametrize("name", ["ingest_sessions", "upsert_visitor_summaries", "visitor_address_history"])
+def test_small_session_files_are_merged_together(spark, name):
+    job, sql = FINAL_EQUALS_BATCH[name]
+    landing = tempfile.mkdtemp(prefix="sessions-", dir="/tmp")
+    os.mkdir(f"{landing}/app_sessions.parquet")
+    land_in_files(table_path(data_dir("odd"), "app_sessions"), f"{landing}/app_sessions.parquet", 3)
+    shutil.copyfile(table_path(data_dir("odd"), "backend_orders"), f"{landing}/backend_orders.parquet")
+    want = duck_rows(duck_for(data_dir("odd")), sql)
+    for options, merges in (({}, 1), ({"merge_bytes": 1}, 3)):
+        work = tempfile.mkdtemp(prefix="work-", dir="/tmp")
+        assert_same_rows(spark_rows(job(spark, landing, work, **options)), want)
+        commits = [name for name in os.listdir(f"{work}/checkpoint/commits") if name.isdigit()]
+        assert len(commits) == merges
+
+
 def test_address_periods_worked_out_by_hand(spark):
     hour = 3_600_000
     home, work = (5.0, 52.0), (4.0, 51.0)
