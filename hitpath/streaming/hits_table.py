@@ -42,22 +42,31 @@ STORED_SCHEMA = T.StructType([*HITS_SCHEMA.fields, T.StructField(ROW, T.StringTy
 def clean_visits(sessions: DataFrame) -> DataFrame:
     """Each distinct session row once, with its day, fingerprint and typed ``hits``; rows without a hit are left out."""
     value = lambda hit, index: dim.first_dimension(hit["customDimensions"], index)
-    typed = lambda hit: F.struct(
+    # texts are looked up before they are parsed, as parsing uses its text several times
+    found = lambda hit: F.struct(
         hit["hitNumber"].alias("hitNumber"),
         hit["time"].alias("time"),
         value(hit, dim.SCREEN).alias("screen"),
-        dim.parse_coordinate(value(hit, dim.LONGITUDE)).alias("locationLon"),
-        dim.parse_coordinate(value(hit, dim.LATITUDE)).alias("locationLat"),
+        F.trim(value(hit, dim.LONGITUDE)).alias("locationLon"),
+        F.trim(value(hit, dim.LATITUDE)).alias("locationLat"),
         value(hit, dim.ORDER_ID).alias("transactionid"),
     )
-    hits = F.transform(F.filter("hit", lambda hit: hit.isNotNull()), typed)
-    rows = sessions.select(
+    typed = lambda hit: F.struct(
+        hit["hitNumber"].alias("hitNumber"),
+        hit["time"].alias("time"),
+        hit["screen"].alias("screen"),
+        dim.parse_coordinate(hit["locationLon"]).alias("locationLon"),
+        dim.parse_coordinate(hit["locationLat"]).alias("locationLat"),
+        hit["transactionid"].alias("transactionid"),
+    )
+    hits = F.transform(F.transform(F.filter("hit", lambda hit: hit.isNotNull()), found), typed)
+    rows = sessions.where(F.exists("hit", lambda hit: hit.isNotNull())).select(
         utc_day_of_epoch_seconds(F.col("visitStartTime")).alias("day"),
         *VISIT_FIELDS,
         row_fingerprint(sessions.columns).alias(ROW),
         hits.alias("hits"),
     )
-    return rows.where(F.size("hits") > 0).dropDuplicates([ROW])
+    return rows.dropDuplicates([ROW])
 
 
 def load_batch(spark: SparkSession, sessions: DataFrame, table_dir: str, batch_id: int) -> None:
@@ -65,13 +74,14 @@ def load_batch(spark: SparkSession, sessions: DataFrame, table_dir: str, batch_i
 
     The driver gets the list of days in the batch, with which the table's other days are passed over.
     """
-    day = utc_day_of_epoch_seconds(F.col("visitStartTime")).cast("string")
-    days = [r.day for r in sessions.select(day.alias("day")).distinct().collect()]
+    visits = clean_visits(sessions).persist()
+    days = [r.day for r in visits.select(F.col("day").cast("string")).distinct().collect()]
     same_days = F.col("day").cast("string").isin([d for d in days if d is not None]) | F.col("day").isNull()
     loaded = read_batches(spark, table_dir, STORED_SCHEMA).where((F.col(BATCH) < batch_id) & same_days)
-    new = clean_visits(sessions).join(loaded.select(ROW).distinct(), ROW, "left_anti")
+    new = visits.join(loaded.select(ROW).distinct(), ROW, "left_anti")
     hits = new.select("day", *VISIT_FIELDS, F.inline("hits"), ROW)
     write_batch(hits.hint("rebalance", "day"), table_dir, batch_id, partition_by=["day"])
+    visits.unpersist()
 
 
 def read_hits(spark: SparkSession, table_dir: str) -> DataFrame:
