@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hitpath.operators.joins import left_join_nonnull_keys
+from hitpath.operators.sessions import with_hit_fields
 from hitpath.plans.orders import backend_order_status
 from hitpath.plans.visitors import latest_session_details
 from hitpath.streaming.batches import BATCH, complete_batches, read_batches, write_batch
@@ -76,5 +77,5 @@ def merge_stream(sessions_stream: DataFrame, table_dir: str, checkpoint: str, tr
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_batch(spark, batch, table_dir, batch_id)
 
-    writer = sessions_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    writer = with_hit_fields(sessions_stream, ["customDimensions"]).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
