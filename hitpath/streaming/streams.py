@@ -14,15 +14,13 @@ on local disk instead of the executor heap.
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hitpath.functions import dimensions as dim
-from hitpath.functions.funnel import stage_of
+from hitpath.functions.funnel import change_flag, stage_of
 from hitpath.functions.rows import row_fingerprint
 from hitpath.functions.timeparts import utc_day_of_epoch_seconds
 from hitpath.operators.hits import SESSION_KEY, hit_dimensions
@@ -30,15 +28,9 @@ from hitpath.operators.joins import left_join_nonnull_keys
 from hitpath.operators.journey import funnel_hits
 from hitpath.operators.sessions import hit_count
 from hitpath.sources.tables import BACKEND_ORDERS_SCHEMA, SESSIONS_SCHEMA, table_path
-from hitpath.streaming import visit_state
 from hitpath.streaming.batches import path_exists
 from hitpath.streaming.changelog import Changelog
 
-# The per-visit state function runs in Python workers, which may not have this
-# package installed; ship its module by value with the function.
-cloudpickle.register_pickle_by_value(visit_state)
-
-
 # --- sources ------------------------------------------------------------------
 
 
@@ -304,38 +296,40 @@ LOCATION_CHANGE_LOG_SCHEMA = T.StructType(
     ]
 )
 
-_JOURNEY_STATE = T.StructType(
-    [
-        T.StructField("time", T.ArrayType(T.LongType())),
-        T.StructField("screen", T.ArrayType(T.StringType())),
-        T.StructField("lon", T.ArrayType(T.DoubleType())),
-        T.StructField("lat", T.ArrayType(T.DoubleType())),
-        T.StructField("txid", T.ArrayType(T.StringType())),
-    ]
-)
-
 
 def location_change_stream(sessions: DataFrame) -> DataFrame:
     """Location-change flags per visit, re-derived whenever more rows of the visit arrive.
 
-    Journey rows are extracted row by row in the JVM; per visit, the rows seen
-    so far are kept in state and ranked again with every arrival, so late
-    rows renumber the steps and no stale pair survives.
+    The journey rows of each visit seen so far are kept in state and put in order again with every arrival, so late
+    rows renumber the steps and no stale pair survives. A visit without pairs gives one row with a NULL
+    ``change_flag``, which replaces pairs that it had before.
     """
-    journey = funnel_hits(hit_dimensions(sessions)).select(
-        *SESSION_KEY,
+    row = F.struct(
         "time",
         stage_of(F.col("screen")).alias("screen"),
         F.col("locationLon").alias("lon"),
         F.col("locationLat").alias("lat"),
         F.col("transactionid").alias("txid"),
     )
-    return journey.groupBy(*SESSION_KEY).applyInPandasWithState(
-        visit_state.replay_visit,
-        LOCATION_CHANGE_LOG_SCHEMA,
-        _JOURNEY_STATE,
-        "update",
-        GroupStateTimeout.NoTimeout,
+    visits = funnel_hits(hit_dimensions(sessions)).groupBy(*SESSION_KEY).agg(F.collect_list(row).alias("rows"))
+    visits = visits.withColumn("rows", F.array_sort("rows"))
+
+    # Equal times share a step and leave a gap after it, so a row has a next step only if it is alone at its time.
+    rows = F.col("rows")
+    opens = lambda i: (i == 0) | ~F.get(rows, i)["time"].eqNullSafe(F.get(rows, i - 1)["time"])
+    places = F.sequence(F.lit(0), F.size(rows) - 1)
+    visits = visits.withColumn("firsts", F.filter(places, opens))
+    firsts = F.col("firsts")
+    end = lambda k: F.coalesce(F.get(firsts, k + 1), F.size(rows))
+    following = lambda first, k: F.slice(rows, end(k) + 1, F.when(end(k) - first == 1, end(k + 1) - end(k)).otherwise(0))
+    steps = F.transform(firsts, lambda first, k: F.struct(F.get(rows, first).alias("a"), following(first, k).alias("nexts")))
+    visits = visits.select(*SESSION_KEY, F.filter(steps, lambda s: F.size(s["nexts"]) > 0).alias("steps"))
+
+    pairs = visits.select(*SESSION_KEY, F.explode_outer("steps").alias("step"))
+    pairs = pairs.select(*SESSION_KEY, F.col("step.a").alias("a"), F.explode_outer("step.nexts").alias("b"))
+    flag = change_flag(F.col("a.lon"), F.col("a.lat"), F.col("b.lon"), F.col("b.lat"))
+    return pairs.select(
+        *SESSION_KEY, "a.screen", F.when(F.col("a").isNotNull(), flag).alias("change_flag"), F.col("a.txid").alias("transactionid")
     )
 
 

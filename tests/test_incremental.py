@@ -108,6 +108,24 @@ def test_location_changes_stream_replaces_pairs_when_late_rows_arrive(spark):
     assert_same_rows(spark_rows(streams.read_location_changes(spark, log)), want)
 
 
+def test_location_changes_stream_pairs_tied_times_without_python_workers(spark):
+    landing, work = (tempfile.mkdtemp(prefix="ties-", dir="/tmp") for _ in range(2))
+    hit = "named_struct('time', {}L, 'customDimensions', array({}))"
+    entry = "named_struct('index', {}L, 'value', '{}')"
+    at = lambda time, lon: hit.format(time, ", ".join(entry.format(*e) for e in ((11, "home"), (18, lon), (19, 52))))
+    # Made up for the test: times 0, 10, 10, 20, 30 are steps 1, 2, 2, 4, 5; one visit has a single step.
+    visits = {1: [at(10, 5), at(0, 5), at(10, 6), at(30, 7), at(20, 7)], 2: [at(0, 5)]}
+    for visit, hits in visits.items():
+        row = spark.range(1).selectExpr("'a' fullvisitorid", f"{visit}L visitId", "9L visitStartTime", f"array({', '.join(hits)}) hit")
+        row.write.mode("append").parquet(f"{landing}/sessions")
+    stream = streams.location_change_stream(streams.parquet_stream(spark, f"{landing}/sessions", row.schema))
+    assert "Pandas" not in stream._jdf.queryExecution().logical().toString()
+    log = Changelog(f"{work}/log", streams.LOCATION_CHANGE_LOG_SCHEMA)
+    streams.start(stream, log, f"{work}/checkpoint", "update").awaitTermination()
+    found = streams.read_location_changes(spark, log).select("visitId", "change_flag").collect()
+    assert sorted(map(tuple, found)) == [(1, "Changed"), (1, "Unchanged"), (1, "Unchanged")]
+
+
 def test_merges_keep_later_visits_and_are_idempotent(spark):
     folder = data_dir("odd")
     sessions = Tables(spark, folder).sessions
