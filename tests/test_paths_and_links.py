@@ -168,3 +168,13 @@ def test_day_sketches_answer_ranges_without_the_sessions(spark, tmp_path):
     for (last, n), visitors in found.items():
         exact = len(set().union(*(v for day, v in seen.items() if 0 <= (last - day).days < n)))
         assert abs(visitors - exact) <= 0.02 * exact
+
+
+def test_places_join_cubes_whose_smallest_points_are_too_far_apart(spark):
+    from hitpath.operators.places import group_near_points
+
+    # metres from the first point: 0, 22, 57, 70 and 1,112; only 22 and 57 link the two pairs
+    lons = [0.00001, 0.00021, 0.00052, 0.00064, 0.01001]
+    points = spark.createDataFrame([("a", (lon, 0.0)) for lon in lons], "owner string, point struct<lon: double, lat: double>")
+    found = group_near_points(points, "owner", 50).select("point.lon", "place.lon").collect()
+    assert sorted(map(tuple, found)) == [(lon, lons[0]) for lon in lons[:4]] + [(lons[4], lons[4])]
