@@ -9,23 +9,30 @@ again, so a lost executor repeats one stage's tasks at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitpath.llm import decontamination, line_dedup, near_duplicates, piece_encoding, quality_classifier, queries
-from hitpath.llm.common import saved
+from hitpath.llm.common import saved_alone
 
 
-def without(docs: DataFrame, ids: DataFrame, job: str) -> DataFrame:
-    """``docs`` less the given ids, which are saved first so that Spark knows their size. Null ids stay."""
-    return docs.join(saved(ids.select("doc_id").distinct(), job), "doc_id", "left_anti").select(docs.columns)
+def without(docs: DataFrame, find: Callable[[], DataFrame], job: str) -> DataFrame:
+    """``docs`` less the ids that ``find`` returns, which are saved first so that Spark knows their size. Null ids stay."""
+    ids = saved_alone(lambda: find().select("doc_id").distinct(), job)
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     labels = queries.table(spark, base_dir, "labels")
-    scores = quality_classifier.score_quality(docs, labels, queries.fold("doc_id") != 0)
-    return without(docs, scores.where(F.col("score") < queries.GOOD_SCORE), "rejected")
+
+    def rejected() -> DataFrame:
+        scores = quality_classifier.score_quality(docs, labels, queries.fold("doc_id") != 0)
+        return scores.where(F.col("score") < queries.GOOD_SCORE)
+
+    return without(docs, rejected, "rejected")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -36,14 +43,21 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates.find_components(docs, size=5, threshold="0.8")
-    return without(docs, groups.where("component_id <> doc_id"), "near-duplicates")
+
+    def copies() -> DataFrame:
+        return near_duplicates.find_components(docs, size=5, threshold="0.8").where("component_id <> doc_id")
+
+    return without(docs, copies, "near-duplicates")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that hold ten words in a row of a benchmark item."""
-    found = decontamination.find_contamination(docs, queries.table(spark, base_dir, "benchmark"), slop=0)
-    return without(docs, found.where("n_hit > 0"), "contaminated")
+    benchmark = queries.table(spark, base_dir, "benchmark")
+
+    def contaminated() -> DataFrame:
+        return decontamination.find_contamination(docs, benchmark, slop=0).where("n_hit > 0")
+
+    return without(docs, contaminated, "contaminated")
 
 
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -62,8 +76,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``base_dir``."""
-    docs = queries.table(spark, base_dir, "documents")
-    for name, stage in STAGES:
-        docs = saved(stage(spark, docs, base_dir), name.replace(" ", "-"))
-    return docs
+    """Apply all stages to the documents in ``base_dir``. A stage's result is removed once the next one is saved."""
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return queries.table(spark, base_dir, "documents")
+        name, stage = STAGES[stages - 1]
+        return saved_alone(lambda: stage(spark, after(stages - 1), base_dir), name.replace(" ", "-"))
+
+    return after(len(STAGES))

@@ -37,4 +37,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         moved = links.join(left, "a").join(right, "b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b"))
         links = saved(moved.where("a <> b").distinct(), "links")
         turn += 1
-    return saved(roots, "roots")
+    return roots

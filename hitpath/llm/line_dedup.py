@@ -19,10 +19,10 @@ from collections import defaultdict
 from collections.abc import Iterator
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitpath.llm.common import map_rows, saved
+from hitpath.llm.common import bit_map_parts, map_rows, saved, saved_alone, with_mark
 
 
 def line_hash(line: str) -> int | None:
@@ -109,17 +109,9 @@ def repeated_lines(new: list, sizes: list[int], old: list, old_runs: list[int],
     return sorted(found | {i for i in solid if new[i] in long})
 
 
-def deduplicate_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 10
-) -> DataFrame:
-    """``docs`` with repeated passages deleted, and ``removed_lines`` and ``removed_words`` counts.
-
-    A passage stays in the document with the smallest id that holds it. Rows that share an id count as one
-    document and don't lose lines to one another. Null texts stay null, and rows with a null id keep their text.
-    All columns are kept; ones named like the two counts are replaced.
-    """
+def lines_to_delete(docs: DataFrame, id_col: str, text_col: str, mark: Column, min_words: int) -> DataFrame:
+    """Per text with repeated lines: ``id``, ``text_id`` (its ``mark``), a flag for each line, and two counts."""
     kind = docs.schema[id_col].dataType.simpleString()
-    mark = F.xxhash64(F.col(text_col))
 
     def split(rows: Iterator[tuple]) -> Iterator[tuple]:
         for key, text_id, text in rows:
@@ -153,7 +145,20 @@ def deduplicate_lines(
             yield key, text_id, [i not in words for i in range(n)], len(words), sum(words.values())
 
     schema = f"id {kind}, text_id long, kept array<boolean>, removed_lines int, removed_words int"
-    gone = saved(map_rows(gone, flags, schema), "repeated-lines")
+    return map_rows(gone, flags, schema)
+
+
+def deduplicate_lines(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 10
+) -> DataFrame:
+    """``docs`` with repeated passages deleted, and ``removed_lines`` and ``removed_words`` counts.
+
+    A passage stays in the document with the smallest id that holds it. Rows that share an id count as one
+    document and don't lose lines to one another. Null texts stay null, and rows with a null id keep their text.
+    All columns are kept; ones named like the two counts are replaced.
+    """
+    mark = F.xxhash64(F.col(text_col))
+    gone = saved_alone(lambda: lines_to_delete(docs, id_col, text_col, mark, min_words), "repeated-lines")
 
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), mark.alias("text_id"))
     text = F.col(f"row.`{text_col}`")
@@ -161,7 +166,12 @@ def deduplicate_lines(
     lines = F.zip_with(F.split(text, "\n"), "kept", lambda line, kept: F.when(kept, line))
     cleaned = F.when(F.col("kept").isNull(), text).otherwise(F.array_join(lines, "\n"))
     counts = ["removed_lines", "removed_words"]
-    return rows.join(gone, ["id", "text_id"], "left").select(
+    # only texts that may lose lines are moved to their flags
+    number = F.xxhash64("id", "text_id")
+    rows = with_mark(rows, number, saved(bit_map_parts(gone, number), "changed-texts"))
+    moved = rows.where("marked").join(gone, ["id", "text_id"], "left")
+    rows = rows.where("not marked").unionByName(moved, allowMissingColumns=True)
+    return rows.select(
         *(cleaned.alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns if c.lower() not in counts),
         *(F.coalesce(c, F.lit(0)).alias(c) for c in counts),
     )

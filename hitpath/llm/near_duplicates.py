@@ -26,14 +26,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from hitpath.llm.common import map_rows, saved, space_words
+from hitpath.llm.common import FILTER_BITS, bit_map_parts, map_rows, saved, saved_alone, space_words, with_mark
 from hitpath.llm.components import connected_components
 
 #: Upper size of a band over its lower size.
 BAND = 1.5
 SKETCH_WORDS = 16
-#: Bits of the filter that keeps unneeded sets from being moved.
-FILTER_BITS = 1 << 26
+#: The part of a key that is counted; keys that agree in it alone are looked at for nothing.
+LOWER_BITS = (1 << 40) - 1
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -122,12 +122,8 @@ def sketch_documents(docs: DataFrame, id_col: str, text_col: str, size: int, thr
 
 def bit_map(values: DataFrame, column: str) -> np.ndarray:
     """A bit map of fixed size that marks the numbers in ``column``."""
-    marks = values.select((F.pmod(column, F.lit(FILTER_BITS)) + 1).alias("bit")).distinct()
-    groups = marks.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
-    )
     out = np.zeros(FILTER_BITS // 8, np.uint8)
-    for r in groups.toLocalIterator():
+    for r in bit_map_parts(values, column).toLocalIterator():
         out[(r.part - 1) * 4096 : r.part * 4096] = np.frombuffer(r.bits, np.uint8)
     return out
 
@@ -136,11 +132,14 @@ def shared_keys(table: DataFrame) -> DataFrame:
     """(``digest``, ``key``) of every key that several sets have.
 
     Most keys have one set. A bit map of the others, which passes few keys too many, keeps them from being moved again.
+    To find the others, one copy of each set is enough, and only the lower bits of its keys are moved and counted.
     """
-    keys = table.where("keys is not null").select("digest", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low < high")
-    shared = saved(shared.select("key"), "shared-keys")
-    marked = table.sparkSession.sparkContext.broadcast(bit_map(shared, "key"))
+    sets, copy = table.where("keys is not null"), F.xxhash64("id", "digest")
+    firsts = saved(bit_map_parts(sets.groupBy("digest").agg(F.min(copy).alias("copy")), "copy"), "first-copies")
+    lower = lambda keys: keys.withColumn("lower", F.col("key").bitwiseAND(F.lit(LOWER_BITS)))
+    keys = lower(with_mark(sets, copy, firsts).where("marked").select(F.explode("keys").alias("key")))
+    shared = saved(keys.groupBy("lower").count().where("count > 1").select("lower"), "shared-keys")
+    marked = table.sparkSession.sparkContext.broadcast(bit_map(shared, "lower"))
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
         marks = marked.value
@@ -149,8 +148,9 @@ def shared_keys(table: DataFrame) -> DataFrame:
             bits = own % FILTER_BITS
             yield digest, own[(marks[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)]
 
-    kept = map_rows(table.where("keys is not null").select("digest", "keys"), run, "digest long, keys array<long>")
-    return kept.select("digest", F.explode("keys").alias("key")).join(shared, "key").distinct()
+    kept = map_rows(sets.select("digest", "keys"), run, "digest long, keys array<long>")
+    kept = lower(kept.select("digest", F.explode("keys").alias("key")))
+    return kept.join(shared, "lower").distinct().select("digest", "key")
 
 
 def verified(pairs: DataFrame, docs: DataFrame, text_col: str, size: int, threshold: Fraction) -> DataFrame:
@@ -220,7 +220,7 @@ def find_components(
     """
     threshold = Fraction(str(threshold))
     table = sketch_documents(docs, id_col, text_col, size, threshold)
-    buckets = saved(shared_keys(table), "buckets")
+    buckets = saved_alone(lambda: shared_keys(table), "buckets")
 
     weight = buckets.groupBy("digest").agg(F.count("*").alias("weight"))
     leaders = saved(
@@ -232,7 +232,7 @@ def find_components(
     sketches = table.where("keys is not null").select("digest", "n", "sketch", "wide").dropDuplicates(["digest"])
     pairs = saved(plausible(pairs, sketches, threshold), "leader-pairs")
     links = saved(verified(pairs, docs, text_col, size, threshold), "leader-links")
-    roots = connected_components(links)
+    roots = saved_alone(lambda: connected_components(links), "leader-roots")
 
     # members that are still apart from their leader's component, against all other members
     root = F.coalesce("root", "digest")
@@ -257,7 +257,7 @@ def find_components(
     rest = rest.select(F.col("digest").alias("a"), F.col("digest_b").alias("b")).distinct()
     rest = saved(plausible(rest, sketches, threshold), "other-pairs")
     more = verified(rest, docs, text_col, size, threshold)
-    roots = connected_components(links.unionAll(more))
+    roots = saved_alone(lambda: connected_components(links.unionAll(more)), "all-roots")
 
     members = table.select("id", "n", "digest").join(roots.withColumnRenamed("node", "digest"), "digest", "left")
     members = members.withColumn("root", root)

@@ -7,8 +7,10 @@ import random
 import corpus_pipeline
 import pytest
 from conftest import data_dir
+from pyarrow.fs import FileSelector
 
 from hitpath.llm import queries
+from hitpath.llm.common import file_system, shared_folder
 
 
 def test_stages_keep_clean_documents_and_drop_the_rest(spark, tmp_path):
@@ -43,3 +45,12 @@ def test_stages_return_the_columns_of_documents(spark, name):
         found = stage(spark, docs, data_dir(name))
         assert found.dtypes == docs.dtypes
         assert 0 < found.count() <= docs.count()
+
+
+def test_only_the_result_stays_in_the_shared_folder(spark):
+    system, path = file_system(shared_folder(spark, "none").rpartition("/")[0])
+    tables = lambda: {f.base_name for f in system.get_file_info(FileSelector(path, allow_not_found=True))}
+    before = tables()
+    found = corpus_pipeline.run(spark, data_dir("sf0.001"))
+    (left,) = tables() - before
+    assert left.startswith("piece-encoding-") and found.count() > 0
