@@ -10,7 +10,6 @@ vocabulary lacks, all take that character's span.
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -22,6 +21,8 @@ from hitpath.llm.common import file_system, map_rows
 
 SPACE = "▁"
 _WORD_STARTS = re.compile(f"(?<=[^{SPACE}])(?={SPACE})")
+#: Characters that go to the library at a time, up to the next start of a word; its memory grows with them.
+PART_CHARS = 1000
 
 
 def read_fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -95,12 +96,9 @@ class CharacterMap:
 
 
 class PieceEncoder:
-    """Encodes and decodes texts with one model, keeping the source span of every piece.
+    """Encodes and decodes texts with one model, keeping the source span of every piece."""
 
-    It remembers the pieces of up to ``words`` words, some 15 MB by default, and of the last text.
-    """
-
-    def __init__(self, model: bytes, words: int = 1 << 16):
+    def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
         spec = dict(read_fields(dict(read_fields(model)).get(3, b"")))
@@ -115,14 +113,14 @@ class PieceEncoder:
         self.lengths = np.array(
             [len(p) if b is None else int(b & 0xC0 != 0x80) for b, p in zip(spelled, pieces)], np.int64
         )
-        #: pieces never cross the start of a word, so words can be encoded one by one
+        #: pieces never cross the start of a word, so a text can be encoded in parts that begin with one
         self.by_word = any(b is not None for b in spelled) and not any(SPACE in p.lstrip(SPACE) for p in pieces)
-        self.known: dict[str, bytes] = {}
-        self.held, self.most = 0, words
+        #: normalising only adds the first space, if at all
+        self.verbatim = not self.map.rules and not self.squeeze
 
     def normalise(self, text: str) -> tuple[str, np.ndarray, np.ndarray]:
         """Normalised text, and the source characters (first, last + 1) of each of its characters."""
-        if not self.map.rules and not self.squeeze:
+        if self.verbatim:
             out = text.replace(" ", SPACE)
             starts = np.arange(len(text))
             ends = starts + 1
@@ -140,26 +138,19 @@ class PieceEncoder:
         return out, starts, ends
 
     def _ids(self, normal: str) -> np.ndarray:
-        if SPACE * 2 in normal or "\0" in normal:
-            words = _WORD_STARTS.split(normal)
-        else:
-            words = normal.replace(SPACE, "\0" + SPACE).split("\0")
-        if self.held > self.most:
-            self.known.clear()
-            self.held = 0
-        if new := list(set(words).difference(self.known)):
-            for word, ids in zip(new, self.plain.encode(new, num_threads=1)):
-                self.known[word] = array("I", ids).tobytes()
-            # a word counts once for every hundred characters begun
-            self.held += len(new) + sum(map(len, new)) // 100
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+        parts, at = [], 0
+        while len(normal) - at > PART_CHARS and (cut := _WORD_STARTS.search(normal, at + PART_CHARS)):
+            parts.append(self.plain.encode(normal[at : cut.start()], return_type="numpy"))
+            at = cut.start()
+        parts.append(self.plain.encode(normal[at:], return_type="numpy"))
+        return np.concatenate(parts)
 
     def _pieces(self, normal: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids, the number of normalised characters that each adds, and which begin a character."""
         if not self.by_word:
             found = self.plain.encode(normal, out_type="immutable_proto").pieces
             lengths = np.array([len(p.surface) for p in found], np.int64)
-            return np.array([p.id for p in found], "<u4"), lengths, lengths > 0
+            return np.array([p.id for p in found], np.int32), lengths, lengths > 0
         ids = self._ids(normal)
         lengths = self.lengths[ids]
         return ids, lengths, lengths > 0
@@ -167,6 +158,13 @@ class PieceEncoder:
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids, and the first and last + 1 byte of the original text that each piece stands for."""
         text = text or ""
+        if self.verbatim and self.by_word and text.isascii():
+            # every character is one byte, and none is spelled by several pieces
+            added = SPACE if self.prefix and text else ""
+            ids = self._ids(added + text.replace(" ", SPACE))
+            lengths = self.lengths[ids]
+            stops = np.cumsum(lengths) - len(added)
+            return ids, np.maximum(stops - lengths, 0), stops
         normal, first, last = self.normalise(text)
         ids, lengths, head = self._pieces(normal)
         if not len(ids):
@@ -181,12 +179,12 @@ class PieceEncoder:
         return ids, at[first[starts]], at[last[stops - 1]]
 
     def decode(self, ids: np.ndarray) -> str:
-        return self.library.decode(ids.tolist())
+        return self.library.decode(ids)
 
 
 @cache
 def piece_encoder(model: bytes) -> PieceEncoder:
-    """One encoder per process, so that later tasks find the words of earlier ones."""
+    """One encoder per process, so that later tasks need not load the model again."""
     return PieceEncoder(model)
 
 
@@ -206,7 +204,7 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
         for key, text in rows:
             ids, starts, ends = encoder.encode(text)
             decoded = encoder.decode(ids)
-            yield key, ids.astype(np.int32), starts, ends, decoded, decoded == (text or "")
+            yield key, ids, starts, ends, decoded, decoded == (text or "")
 
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"`{id_col}` {kind}, ids array<int>, starts array<long>, ends array<long>, decoded string, lossless boolean"

@@ -69,6 +69,26 @@ def test_pieces_of_odd_texts_and_their_spans(odd_docs, no_docs):
     assert piece_encoding.encode_pieces(no_docs, path).count() == 0
 
 
+def test_long_texts_are_encoded_in_a_few_parts(monkeypatch):
+    with open(queries.tokenizer_path(queries.PIECE_MODEL), "rb") as file:
+        encoder = piece_encoding.PieceEncoder(file.read())
+    real, calls = encoder.plain, []
+
+    class Counted:
+        def encode(self, texts, **options):
+            calls.extend([texts] if isinstance(texts, str) else texts)
+            return real.encode(texts, **options)
+
+    monkeypatch.setattr(encoder, "plain", Counted())
+    # made-up texts: words that never repeat, runs of spaces, and no space at all
+    for text in (" ".join(f"w{i * 7919}" for i in range(2000)), ("a" + " " * 700) * 9, "é" * 5000, "x  é\n" * 900):
+        calls.clear()
+        ids, starts, ends = encoder.encode(text)
+        assert ids.tolist() == encoder.library.encode(text)
+        assert (ends[-1], int(starts[0])) == (len(text.encode()), 0)
+        assert len(calls) <= len(text) // piece_encoding.PART_CHARS + 1
+
+
 @pytest.mark.parametrize("rule", ["nfkc", "nmt_nfkc_cf"])
 def test_character_map_matches_the_librarys_normaliser(rule):
     off = {"add_dummy_prefix": False, "escape_whitespaces": False, "remove_extra_whitespaces": False}
