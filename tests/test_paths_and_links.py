@@ -55,6 +55,13 @@ def test_pairs_of_one_large_visitor_spread_over_keys(spark):
     assert sum(r["count"] for r in parts) == 3600 and max(r["count"] for r in parts) < 1000
 
 
+def test_pairs_of_one_large_visitor_are_made_by_many_tasks(spark):
+    visits = [visit("v", s, (0, "home", str(s), "1"), (5, "checkout", str(s), "1")) for s in range(1, 61)]
+    journey = user_journey(spark.createDataFrame(visits, SESSIONS_SCHEMA))
+    parts = step_pairs(journey, "visitor", block_rows=6).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in parts) == 3600 and max(r["count"] for r in parts) < 500
+
+
 def test_links_are_found_at_both_ends_of_the_lag(spark):
     place = ("2.5", " 1.5")
     visits = [visit("v", 1000, (t, "order_confirmation", *place, None)) for t in (0, 59_999, 60_000, 60_001)]
