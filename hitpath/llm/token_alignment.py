@@ -107,7 +107,8 @@ class TextAligner:
     """Aligns texts with one pair of tokenizers.
 
     Both tokenizers end a token where a word ends, so texts are put together from aligned words. The words that a
-    batch of texts adds are aligned in one go, as if they were one text, and up to ``words`` of them are remembered.
+    batch of texts adds are aligned in one go, as if they were one text, and remembered. After ``words`` of them a new
+    memory begins and the full one is kept until the next is full, so that words in use pass from one to the other.
     """
 
     def __init__(self, byte_tokenizer: str, piece_model: bytes, words: int = 1 << 18):
@@ -115,30 +116,52 @@ class TextAligner:
         self.b = PieceEncoder(piece_model)
         self.bytes_a, self.bytes_b = byte_level_tokens(self.a), piece_tokens(self.b)
         self.sizes_a, self.sizes_b = (np.array([*map(len, x)], np.int64) for x in (self.bytes_a, self.bytes_b))
+        names = [x.decode(errors="ignore") for x in self.bytes_b]
         #: pieces with a line break would tie the words around it together
         self.by_word = self.a.by_word and self.b.by_word and sum(b"\n" in x for x in self.bytes_b) == 1
+        #: marks that end a token of both tokenizers before them if they follow a letter
+        self.marks = [m for m in (".", ",") if self.by_word and not any(m in x and any(map(str.isalpha, x)) for x in names)]
         #: how ids are written: A within a group and at its end, B within a group, at its end and at the end of a word
         n, m = len(self.bytes_a), len(self.bytes_b)
         marks = ((",", n), ("|", n), (",", m), (";", m), ("\n", m))
         self.written = [f"{i}{mark}".encode() for mark, count in marks for i in range(count)]
-        self.known: dict[str, AlignedWord | None] = {}
-        self.held, self.most = 0, words
+        #: the fields of an ``AlignedWord`` for each word, or None
+        self.known: dict[str, tuple | None] = {}
+        self.older: dict[str, tuple | None] = {}
+        self.letters, self.most = 0, words
+
+    def forget(self) -> None:
+        """Free the memory of all words."""
+        self.known, self.older, self.letters = {}, {}, 0
+        self.a.clear()
 
     def align_texts(self, texts: list[str | None]) -> list[AlignedWord | None]:
         """One result for each text; None if it is empty or a tokenizer doesn't spell it again byte for byte."""
         split = self.a.split if self.by_word else lambda text: [text]
         parts = [[*filter(None, split(" " + text))] if text else [] for text in texts]
-        if self.held > self.most:
-            self.known.clear()
-            self.held = 0
-        if new := list(set().union(*parts).difference(self.known)):
-            self.learn(new)
-            # a word counts once for every hundred characters begun
-            self.held += len(new) + sum(map(len, new)) // 100
+        # long words count once more for every hundred characters
+        if len(self.known) + self.letters // 100 > self.most:
+            self.older, self.known, self.letters = self.known, {}, 0
+            self.a.clear()
+        new = self.unknown(set().union(*parts))
+        marked = [word for word in new if word[-1] in self.marks and word[:-1].removeprefix(" ").isalpha()]
+        if single := new.difference(marked) | self.unknown({part for word in marked for part in (word[:-1], word[-1])}):
+            self.learn(list(single))
+        for word in marked:
+            stem, mark = self.known[word[:-1]], self.known[word[-1]]
+            self.known[word] = stem and mark and (stem[0] + mark[0], stem[1] + mark[1], stem[2] + mark[2], stem[3] + b";" + mark[3])
         return [self.joined([*map(self.known.__getitem__, words)]) for words in parts]
 
+    def unknown(self, words: set[str]) -> set[str]:
+        """The words that are not remembered; those that only the older memory has pass to the present one."""
+        new = words.difference(self.known)
+        again = self.older.keys() & new
+        self.known.update((word, self.older[word]) for word in again)
+        self.letters += sum(map(len, new))
+        return new - again
+
     @staticmethod
-    def joined(words: list[AlignedWord | None]) -> AlignedWord | None:
+    def joined(words: list[tuple | None]) -> AlignedWord | None:
         if not words or None in words:
             return None
         n_a, n_b, links, groups = zip(*words)
@@ -164,7 +187,7 @@ class TextAligner:
         stops = (8 * np.searchsorted(links_a, np.cumsum(n_a))).tolist()
         links = (a[links_a] << 32 | b[links_b]).tobytes()
         own = [links[start:stop] for start, stop in zip([0, *stops], stops)]
-        self.known.update(zip(words, map(AlignedWord, n_a, n_b, own, groups)))
+        self.known.update(zip(words, zip(n_a, n_b, own, groups)))
 
     def write_groups(
         self, a: np.ndarray, b: np.ndarray, upto_a: np.ndarray, upto_b: np.ndarray, words: np.ndarray
@@ -185,7 +208,7 @@ class TextAligner:
 
 @cache
 def text_aligner(byte_tokenizer: str, piece_model: bytes) -> TextAligner:
-    """One aligner per process, so that later tasks find the words of earlier ones."""
+    """One aligner per process, so that later tasks need not load the models again."""
     return TextAligner(byte_tokenizer, piece_model)
 
 
@@ -270,6 +293,8 @@ def align_tokenizers(
                     if block.held >= block_links:
                         yield from block.batches(number, arrow)
                         number, block = number + 1, Block()
+        # the process outlives the task, and later stages need its memory
+        aligner.forget()
         if block.rows:
             yield from block.batches(number, arrow)
 

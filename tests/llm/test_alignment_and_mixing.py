@@ -104,6 +104,25 @@ def test_alignment_of_odd_texts_over_many_blocks(spark, odd_docs, no_docs):
     assert all(x.count() == 0 for x in token_alignment.align_tokenizers(no_docs, *files))
 
 
+def test_words_in_use_are_aligned_once_with_and_without_closing_marks():
+    files = (queries.tokenizer_path(name) for name in (queries.BYTE_TOKENIZER, queries.PIECE_MODEL))
+    byte_tokenizer, model = next(files), open(next(files), "rb").read()
+    aligner, learned = token_alignment.TextAligner(byte_tokenizer, model, words=40), Counter()
+    learn = aligner.learn
+    aligner.learn = lambda words: (learned.update(words), learn(words))
+    # made-up words: some in every text, some in one text only
+    rare = ["".join(chr(97 + int(c)) for c in str(n)) for n in range(1000, 1300)]
+    for at in range(0, len(rare), 10):
+        text = f"Été, the usual words. {' '.join(rare[at : at + 10])}, usual.\nthe x2, words), it's ½, the, été."
+        a, b, groups, links = plain_alignment(text)
+        (found,) = aligner.align_texts([text])
+        assert (found.n_a, found.n_b, found.groups.decode()) == (len(a), len(b), ";".join(groups))
+        assert sorted(np.frombuffer(found.links, np.int64).tolist()) == sorted(x << 32 | y for x, y in links)
+    assert {*learned.values()} == {1}
+    assert not {" usual.", " words.", " the,"} & {*learned}
+    assert len(aligner.known) + len(aligner.older) < 150
+
+
 def test_galloping_finds_the_ranks_of_uneven_lists():
     draw = np.random.default_rng(3)
     for few, many in ((1, 1), (1, 900), (40, 41), (60, 5000)):
